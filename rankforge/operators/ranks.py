@@ -38,6 +38,7 @@ def rank_statistics(
     nulls: str = "skip",
     partitions: int | None = None,
     bucket_rows: int | None = None,
+    with_size: bool = False,
 ) -> DataFrame:
     """The rank-th value of each column: ``(col_index int, col_name string, rank bigint, value double)``.
 
@@ -52,6 +53,8 @@ def rank_statistics(
         ranks = validate_ranks(ranks)
     cols = measure_columns(df, columns)
     if strategy == "per_column":
+        if with_size:
+            raise ValueError("with_size is not offered by the per_column strategy")
         parts = [
             _one_column(df, c, i, ranks, ascending, nulls, bucket_rows) for i, c in enumerate(cols)
         ]
@@ -62,14 +65,24 @@ def rank_statistics(
         cells = to_cells(df, cols, nulls=nulls)
         extra = {} if bucket_rows is None else {"bucket_rows": bucket_rows}
         out = select_ranks(
-            cells, ["col_index"], ranks, ascending=ascending, strategy=strategy, partitions=partitions, **extra
+            cells,
+            ["col_index"],
+            ranks,
+            ascending=ascending,
+            strategy=strategy,
+            partitions=partitions,
+            with_size=with_size,
+            **extra,
         )
-    return out.select(
+    cols_out = [
         F.col("col_index").cast("int").alias("col_index"),
         name_of_index(cols, F.col("col_index")).alias("col_name"),
         F.col("rank").cast("long").alias("rank"),
         F.col("value").cast("double").alias("value"),
-    )
+    ]
+    if with_size:
+        cols_out.append(F.col("n").cast("long").alias("n"))
+    return out.select(*cols_out)
 
 
 def _one_column(df, name, index, ranks, ascending, nulls, bucket_rows) -> DataFrame:

@@ -109,8 +109,12 @@ def select_ranks(
     strategy: str = "auto",
     partitions: int | None = None,
     bucket_rows: int = BUCKET_ROWS,
+    with_size: bool = False,
 ) -> DataFrame:
-    """Exact rank statistics per key; see the module docstring for the strategies."""
+    """Exact rank statistics per key; see the module docstring for the strategies.
+
+    With ``with_size`` the output carries ``n``, the key's size (total weight), as well.
+    """
     keys = list(keys)
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; choose one of {', '.join(STRATEGIES)}")
@@ -120,17 +124,25 @@ def select_ranks(
         partitions = _partition_count(cells, partitions)
     data = _prepare(cells, keys, value, weight)
     if not callable(ranks) and not ranks:
-        return _empty(data, keys)
-    weighted = weight is not None
+        out = _empty(data, keys)
+        return out.withColumn("n", F.lit(None).cast("long")) if with_size else out
+    out = _dispatch(data, keys, ranks, ascending, strategy, partitions, bucket_rows, weight is not None, with_size)
+    cols = [*keys, F.col("rank").cast("long").alias("rank"), F.col("value")]
+    if with_size:
+        cols.append(F.col("n").cast("long").alias("n"))
+    return out.select(*cols)
+
+
+def _dispatch(data, keys, ranks, ascending, strategy, partitions, bucket_rows, weighted, with_size) -> DataFrame:
     if strategy == "auto":
         small = not callable(ranks) and ranks[-1] <= WINDOW_LIMIT
         strategy = "window" if (small and not weighted) else "adaptive"
     if weighted and strategy in ("window", "secondary_sort", "grouped_array", "range_sort"):
         strategy = "distinct" if strategy != "range_sort" else "bucketed"
     if strategy == "window":
-        return _by_window(data, keys, ranks, ascending)
+        return _by_window(data, keys, ranks, ascending, with_size)
     if strategy == "secondary_sort":
-        return _by_window(_route_keys(data, keys, partitions), keys, ranks, ascending)
+        return _by_window(_route_keys(data, keys, partitions), keys, ranks, ascending, with_size)
     if strategy == "grouped_array":
         return _by_sorted_array(data, keys, ranks, ascending)
     if strategy == "range_sort":
@@ -163,23 +175,27 @@ def _route_keys(data: DataFrame, keys: Sequence[str], partitions: int) -> DataFr
     return data.repartition(partitions, *keys)
 
 
-def _by_window(data: DataFrame, keys: Sequence[str], ranks: RankSpec, ascending: bool) -> DataFrame:
+def _by_window(
+    data: DataFrame, keys: Sequence[str], ranks: RankSpec, ascending: bool, with_size: bool = False
+) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(_order(F.col("value"), ascending))
     ranked = data.withColumn("rank", F.row_number().over(w))
+    # The key's size needs the whole key, which rules out the map-side top-k limit.
+    size = F.count(F.lit(1)).over(Window.partitionBy(*keys)) if (with_size or callable(ranks)) else F.lit(None)
+    ranked = ranked.withColumn("n", size.cast("long"))
     if callable(ranks):
-        n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-        ranked = ranked.where(F.array_contains(rank_array(ranks, n), F.col("rank").cast("long")))
+        ranked = ranked.where(F.array_contains(rank_array(ranks, F.col("n")), F.col("rank").cast("long")))
     else:
         ranked = ranked.where(F.col("rank") <= ranks[-1]).where(F.col("rank").isin(ranks))
-    return ranked.select(*keys, F.col("rank").cast("long").alias("rank"), "value")
+    return ranked.select(*keys, F.col("rank").cast("long").alias("rank"), "value", "n")
 
 
 def _by_sorted_array(data: DataFrame, keys: Sequence[str], ranks: RankSpec, ascending: bool) -> DataFrame:
     grouped = data.groupBy(*keys).agg(F.sort_array(F.collect_list("value"), asc=ascending).alias("vals"))
     n = F.size("vals").cast("long")
     hits = F.filter(rank_array(ranks, n), lambda r: r <= n)
-    return grouped.select(*keys, "vals", F.explode(hits).alias("rank")).select(
-        *keys, "rank", F.element_at("vals", F.col("rank").cast("int")).alias("value")
+    return grouped.select(*keys, "vals", n.alias("n"), F.explode(hits).alias("rank")).select(
+        *keys, "rank", F.element_at("vals", F.col("rank").cast("int")).alias("value"), "n"
     )
 
 
@@ -194,7 +210,7 @@ def _by_running_sum(freq: DataFrame, keys: Sequence[str], ranks: RankSpec, ascen
     located = freq.select(*keys, "value", "freq", cum.alias("cum"), n.alias("n"))
     before = F.col("cum") - F.col("freq")
     hits = F.filter(rank_array(ranks, F.col("n")), lambda r: (r > before) & (r <= F.col("cum")))
-    return located.select(*keys, "value", F.explode(hits).alias("rank")).select(*keys, "rank", "value")
+    return located.select(*keys, "value", "n", F.explode(hits).alias("rank")).select(*keys, "rank", "value", "n")
 
 
 def _key_sizes(freq: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -236,9 +252,12 @@ def _by_ranges(
     before = F.col("cum") - F.col("cnt")
     hits = F.filter(rank_array(ranks, F.col("n")), lambda r: (r > before) & (r <= F.col("cum")))
     targets = (
-        located.select(*keys, "bucket", before.alias("offset"), F.explode(hits).alias("rank"))
+        located.select(*keys, "bucket", "n", before.alias("offset"), F.explode(hits).alias("rank"))
         .groupBy(*keys, "bucket")
-        .agg(F.collect_list(F.struct("rank", (F.col("rank") - F.col("offset")).alias("local"))).alias("wanted"))
+        .agg(
+            F.collect_list(F.struct("rank", (F.col("rank") - F.col("offset")).alias("local"))).alias("wanted"),
+            F.first("n").alias("n"),
+        )
     )
     # One row per (key, bucket holding a rank): at most keys x buckets rows, so it is broadcast.
     picked = bucketed.join(F.broadcast(targets), [*keys, "bucket"], "inner")
@@ -247,11 +266,11 @@ def _by_ranges(
         .orderBy(_order(F.col("value"), ascending))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    inner = picked.select(*keys, "value", "freq", "wanted", F.sum("freq").over(w2).alias("cum"))
+    inner = picked.select(*keys, "value", "freq", "wanted", "n", F.sum("freq").over(w2).alias("cum"))
     before2 = F.col("cum") - F.col("freq")
     got = F.filter("wanted", lambda t: (t["local"] > before2) & (t["local"] <= F.col("cum")))
-    return inner.select(*keys, "value", F.explode(got).alias("t")).select(
-        *keys, F.col("t.rank").alias("rank"), "value"
+    return inner.select(*keys, "value", "n", F.explode(got).alias("t")).select(
+        *keys, F.col("t.rank").alias("rank"), "value", "n"
     )
 
 
