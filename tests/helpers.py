@@ -1,6 +1,7 @@
 """Comparison of Spark results with DuckDB over the same Parquet tables."""
 
 import datetime as dt
+import decimal
 import math
 from pathlib import Path
 
@@ -30,6 +31,8 @@ def duck(folder):
 
 
 def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
