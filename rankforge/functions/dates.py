@@ -19,10 +19,12 @@ MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 def parse_mdy(text: Column) -> Column:
     """The date written in ``text`` as month/day/year, or null when it is not one."""
     trimmed = trim_space(text)
-    month = F.regexp_extract(trimmed, MDY_PATTERN, 1).cast("int")
-    day = F.regexp_extract(trimmed, MDY_PATTERN, 2).cast("int")
-    year = F.regexp_extract(trimmed, MDY_PATTERN, 3).cast("int")
     matches = trimmed.rlike(MDY_PATTERN)
+
+    def part(i):
+        return F.when(matches, F.regexp_extract(trimmed, MDY_PATTERN, i).cast("int"))
+
+    month, day, year = part(1), part(2), part(3)
     month_ok = matches & month.between(1, 12)
     first = F.when(month_ok, F.make_date(year, month, F.lit(1)))
     day_ok = month_ok & (day >= 1) & (day <= F.dayofmonth(F.last_day(first)))
