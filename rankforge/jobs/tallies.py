@@ -30,20 +30,16 @@ def batch_weighted_medians(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_contributions(tallies: DataFrame) -> DataFrame:
-    """(attribute, value, batch_id, freq): each batch's summed count per attribute and value.
-
-    This is the merge state of :func:`merge_batches`: one row per batch and value, so merging a
-    batch again replaces its rows instead of adding to them.
-    """
+    """(attribute, value, batch_id, freq): each batch's summed count per attribute and value."""
     rows = tallies.select("attribute", zero_normalized(F.col("value")).alias("value"), "batch_id", "freq")
     return rows.groupBy("attribute", "value", "batch_id").agg(F.sum("freq").cast("long").alias("freq"))
 
 
-def merge_batches(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """The merge state after applying ``batch`` (tally rows): its batches replace any earlier copy."""
-    incoming = batch_contributions(batch)
-    kept = state.join(incoming.select("batch_id").distinct(), "batch_id", "left_anti")
-    return kept.select(*incoming.columns).unionByName(incoming)
+def add_contributions(state: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The merge state after adding new tally rows (already free of re-delivered tally_ids)."""
+    incoming = batch_contributions(tallies)
+    merged = state.select(*incoming.columns).unionByName(incoming)
+    return merged.groupBy("attribute", "value", "batch_id").agg(F.sum("freq").cast("long").alias("freq"))
 
 
 def totals_from_state(state: DataFrame) -> DataFrame:
@@ -54,5 +50,9 @@ def totals_from_state(state: DataFrame) -> DataFrame:
 
 
 def tally_value_totals(spark: SparkSession, root: str) -> DataFrame:
-    """(attribute, value, total_freq, n_batches): tallies merged batch by batch into running totals."""
-    return totals_from_state(batch_contributions(clean_tallies(spark, root)))
+    """(attribute, value, total_freq, n_batches): tallies merged batch by batch into running totals.
+
+    A tally row delivered twice (same tally_id) counts once.
+    """
+    rows = clean_tallies(spark, root).dropDuplicates(["tally_id"])
+    return totals_from_state(batch_contributions(rows))
