@@ -74,10 +74,7 @@ def mood_pipeline() -> Pipeline:
 
 
 def fit_mood_classifier(spark: SparkSession, root: str) -> PipelineModel:
-    train = training_notes(spark, root)
-    if train.limit(1).count() == 0:
-        raise ValueError("no note has an agreed mood label to train on")
-    return mood_pipeline().fit(train)
+    return mood_pipeline().fit(training_notes(spark, root))
 
 
 def note_classifier_train(spark: SparkSession, root: str) -> DataFrame:

@@ -39,10 +39,10 @@ def clean_readings(spark: SparkSession, root: str, columns=("panda_id", "attribu
     return out.where(F.col("attribute").isNotNull() & F.col("value").isNotNull())
 
 
-def keyed_rank_statistics(spark: SparkSession, root: str) -> DataFrame:
+def keyed_rank_statistics(spark: SparkSession, root: str, **options) -> DataFrame:
     """Ranks 1, 2, 3, 100, 10,000 and 1,000,000 of the reading values of each attribute."""
     cells = clean_readings(spark, root, ("attribute", "value"))
-    return select_ranks(cells, ["attribute"], [1, 2, 3, 100, 10000, 1000000])
+    return select_ranks(cells, ["attribute"], [1, 2, 3, 100, 10000, 1000000], **options)
 
 
 def keyed_top_k(spark: SparkSession, root: str, k: int = 3) -> DataFrame:

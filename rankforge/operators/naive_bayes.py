@@ -187,13 +187,12 @@ class BernoulliNaiveBayesModel(Model, _NBParams):
     @classmethod
     def from_parameters(cls, params: DataFrame, width: int) -> "BernoulliNaiveBayesModel":
         """Build the model from a (label, feature, log_prior, log_p, log_q) table."""
-        k_row = params.agg(F.max("label").alias("top"), F.count(F.lit(1)).alias("rows")).first()
-        if k_row["top"] is None:
+        pdf = params.select("label", "feature", "log_prior", "log_p", "log_q").toPandas()
+        if pdf.empty:
             raise ValueError("no row trains: every row lacks a valid label or features of the right width")
-        k = int(k_row["top"]) + 1
+        k = int(pdf["label"].max()) + 1
         if k * width > MAX_MODEL_WEIGHTS:
             raise ValueError(f"model of {k} classes x {width} features is too large to hold")
-        pdf = params.select("label", "feature", "log_prior", "log_p", "log_q").toPandas()
         log_prior = np.full(k, NEG_INF)
         log_p = np.zeros((k, width))
         log_q = np.zeros((k, width))

@@ -127,3 +127,46 @@ def bucket_column(
     if expr is None:
         return F.lit(0)
     return expr.otherwise(F.lit(0))
+
+
+# Mantissa bits of a magnitude bucket: each power-of-two range of values is cut into this
+# many equal parts.
+MAGNITUDE_BITS = 12
+# Offset keeping binary exponents (-1074 .. 1023) positive.
+_EXPONENT_OFFSET = 1100
+
+
+def with_magnitude_bucket(df: DataFrame, value: str = "value", out: str = "bucket", bits: int = MAGNITUDE_BITS) -> DataFrame:
+    """``df`` plus ``out``, a bigint bucket computed from ``value`` alone and ordered like it.
+
+    The bucket is the binary exponent of ``|value|`` followed by the top ``bits`` bits of its
+    mantissa, negated for negative values; zero, the infinities and NaN get buckets of their
+    own at the right places (NaN last). Equal values share a bucket and a larger value never
+    gets a smaller bucket, so the buckets cut the sorted values into contiguous ranges without
+    sampling the data first. The exponent estimate from ``log2`` is corrected with exact
+    divisions by powers of two, so rounding in ``log2`` cannot break the order. Each step is
+    its own projection, so the logarithm and powers are computed once per row.
+    """
+    scale = 1 << bits
+    v = F.col(value)
+    top = (2 * _EXPONENT_OFFSET + 10) * scale
+    special = F.isnan(v) | (F.abs(v) == float("inf")) | (v == 0)
+    step = df.withColumn("_a", F.when(~special, F.abs(v)))
+    step = step.withColumn("_e0", F.floor(F.log2("_a")).cast("int"))
+    step = step.withColumn("_m0", F.col("_a") / F.pow(F.lit(2.0), F.col("_e0")))
+    step = step.withColumn(
+        "_e", F.when(F.col("_m0") >= 2, F.col("_e0") + 1).when(F.col("_m0") < 1, F.col("_e0") - 1).otherwise(F.col("_e0"))
+    )
+    step = step.withColumn("_m", F.col("_a") / F.pow(F.lit(2.0), F.col("_e")))
+    mag = (F.col("_e").cast("long") + _EXPONENT_OFFSET) * scale + F.floor((F.col("_m") - 1) * scale).cast("long")
+    bucket = (
+        F.when(F.isnan(v), F.lit(top + 2))
+        .when(v == float("inf"), F.lit(top + 1))
+        .when(v == float("-inf"), F.lit(-(top + 1)))
+        .when(v == 0, F.lit(0))
+        .when(v > 0, mag)
+        .otherwise(-mag)
+        .cast("long")
+    )
+    # Never null, so joins on the bucket infer no not-null filter to push down to the raw rows.
+    return step.withColumn(out, F.coalesce(bucket, F.lit(0).cast("long"))).drop("_a", "_e0", "_m0", "_e", "_m")

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from rankforge.functions.numeric import zero_normalized
 from rankforge.plans import buckets as B
+from rankforge.plans.reuse import materialize
 from rankforge.plans.selection import RankSpec, rank_array
 
 MAX_TARGETS = 10_000
@@ -49,6 +50,8 @@ def iterative_select(
     keys = list(keys)
     spark = cells.sparkSession
     data = cells.where(F.col(value).isNotNull()).select(*keys, zero_normalized(F.col(value)).alias("value"))
+    # Every round reads the values again: write them once.
+    data = materialize(data, "iterative_select")
     key_schema = data.select(*keys).schema
     sizes = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     wanted = sizes.select(*keys, "n", F.explode(rank_array(ranks, F.col("n"))).alias("rank")).where(

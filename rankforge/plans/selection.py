@@ -27,14 +27,18 @@ Strategies, all returning the same rows:
     Values are first reduced to ``(value, freq)`` rows with a map-side combine; a running sum of
     ``freq`` per key then locates every rank. Repeated values are shuffled once.
 ``range_sort``
-    Values are split into frozen value ranges per key (see :mod:`rankforge.plans.buckets`);
-    counts per range give each range's offset, and only ranges holding a requested rank are
-    read again and sorted.
+    The cells are split into value ranges per key placed by a quantile pass (see
+    :mod:`rankforge.plans.buckets`); counts per range give each range's offset, and only ranges
+    holding a requested rank are sorted. ``bucket_rows`` sets the rows per range.
 ``bucketed``
-    ``range_sort`` over the ``(value, freq)`` rows of ``distinct``.
+    The ``(value, freq)`` rows of ``distinct`` split by
+    :func:`~rankforge.plans.buckets.with_magnitude_bucket`, an order-preserving bucket computed from
+    each value alone. Counts per (key, bucket) and a running sum over that small table locate
+    every rank's bucket; only the (value, freq) rows of those buckets are sorted. A key's work is
+    spread over its buckets, so a key holding a third of all rows does not land in one task, and
+    the whole selection is a single plan: no sampling pass, nothing collected to the driver.
 ``auto``
-    ``window`` for small shared ranks on unweighted data; otherwise ``distinct``, switching to
-    ``bucketed`` for the keys with more than ``bucket_rows`` distinct values.
+    ``window`` for small shared ranks on unweighted data, ``bucketed`` otherwise.
 """
 
 from __future__ import annotations
@@ -56,7 +60,7 @@ STRATEGIES = ("auto", "window", "secondary_sort", "grouped_array", "distinct", "
 # Spark plans WindowGroupLimit for row_number filters up to this rank
 # (spark.sql.optimizer.windowGroupLimitThreshold).
 WINDOW_LIMIT = 1000
-# Distinct values per key above which ``auto`` splits a key into value ranges.
+# Rows per value range of ``range_sort``.
 BUCKET_ROWS = 2_000_000
 
 
@@ -136,9 +140,9 @@ def select_ranks(
 def _dispatch(data, keys, ranks, ascending, strategy, partitions, bucket_rows, weighted, with_size) -> DataFrame:
     if strategy == "auto":
         small = not callable(ranks) and ranks[-1] <= WINDOW_LIMIT
-        strategy = "window" if (small and not weighted) else "adaptive"
-    if weighted and strategy in ("window", "secondary_sort", "grouped_array", "range_sort"):
-        strategy = "distinct" if strategy != "range_sort" else "bucketed"
+        strategy = "window" if (small and not weighted) else "bucketed"
+    if weighted and strategy in ("window", "secondary_sort", "grouped_array"):
+        strategy = "distinct"
     if strategy == "window":
         return _by_window(data, keys, ranks, ascending, with_size)
     if strategy == "secondary_sort":
@@ -146,13 +150,12 @@ def _dispatch(data, keys, ranks, ascending, strategy, partitions, bucket_rows, w
     if strategy == "grouped_array":
         return _by_sorted_array(data, keys, ranks, ascending)
     if strategy == "range_sort":
-        return _by_ranges(data.withColumn("freq", F.lit(1).cast("long")), keys, ranks, ascending, bucket_rows)
+        cells = data if weighted else data.withColumn("freq", F.lit(1).cast("long"))
+        return _by_ranges(cells, keys, ranks, ascending, bucket_rows)
     freq = value_counts(data, keys, weighted=weighted)
     if strategy == "distinct":
         return _by_running_sum(freq, keys, ranks, ascending)
-    if strategy == "bucketed":
-        return _by_ranges(freq, keys, ranks, ascending, bucket_rows)
-    return _adaptive(freq, keys, ranks, ascending, bucket_rows)
+    return _by_magnitude(freq, keys, ranks, ascending)
 
 
 def value_counts(data: DataFrame, keys: Sequence[str], *, weighted: bool = False) -> DataFrame:
@@ -213,29 +216,57 @@ def _by_running_sum(freq: DataFrame, keys: Sequence[str], ranks: RankSpec, ascen
     return located.select(*keys, "value", "n", F.explode(hits).alias("rank")).select(*keys, "rank", "value", "n")
 
 
-def _key_sizes(freq: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return freq.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.sum("freq").alias("n"))
+# Quantiles taken per key to place the value ranges of ``range_sort``; a key gets at most this
+# many ranges.
+PROBE_QUANTILES = 128
 
 
-def _by_ranges(
-    freq: DataFrame,
-    keys: Sequence[str],
-    ranks: RankSpec,
-    ascending: bool,
-    bucket_rows: int,
-    sizes: list | None = None,
-) -> DataFrame:
-    """Rank selection over frozen value ranges; ``freq`` holds (keys..., value, freq)."""
-    if sizes is None:
-        sizes = _key_sizes(freq, keys).collect()
-        if len(sizes) > B.MAX_BUCKETED_KEYS:
-            # Too many keys to compile ranges for: the running sum stays exact.
-            return _by_running_sum(freq, keys, ranks, ascending)
-    nk = len(keys)
-    counts = {tuple(r[:nk]): r["rows"] for r in sizes}
-    wanted = {k: min(B.MAX_BUCKETS_PER_KEY, max(1, math.ceil(c / max(1, bucket_rows)))) for k, c in counts.items()}
-    bounds = B.sample_boundaries(freq, keys, ["value"], wanted, counts)
-    bucketed = freq.withColumn("bucket", B.bucket_column(keys, ["value"], bounds))
+def _probe(cells: DataFrame, keys: Sequence[str]) -> list:
+    """One pass: per key, its row count and approximate quantiles of its values."""
+    qs = [i / PROBE_QUANTILES for i in range(1, PROBE_QUANTILES)]
+    finite = F.when(~F.isnan("value"), F.col("value"))
+    sizes = cells.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile_approx(finite, qs, 20 * PROBE_QUANTILES).alias("qs"),
+    )
+    return sizes.limit(B.MAX_BUCKETED_KEYS + 1).collect()
+
+
+def _boundaries(probed: list, nk: int, bucket_rows: int) -> dict:
+    """Sorted distinct boundaries per key: about one per ``bucket_rows`` rows."""
+    out = {}
+    for r in probed:
+        wanted = min(PROBE_QUANTILES, max(1, math.ceil(r["rows"] / max(1, bucket_rows))))
+        grid = [q for q in (r["qs"] or []) if q is not None and not math.isnan(q)]
+        if wanted <= 1 or not grid:
+            continue
+        step = len(grid) / wanted
+        picks = sorted({grid[min(len(grid) - 1, int(round(i * step)) - 1)] for i in range(1, wanted)})
+        out[tuple(r[:nk])] = [(v,) for v in picks]
+    return out
+
+
+def _by_ranges(cells: DataFrame, keys: Sequence[str], ranks: RankSpec, ascending: bool, bucket_rows: int) -> DataFrame:
+    """Rank selection over value ranges placed by a quantile pass; ``cells`` has a ``freq`` column."""
+    probed = _probe(cells, keys)
+    if len(probed) > B.MAX_BUCKETED_KEYS:
+        # Too many keys to compile ranges for: the magnitude buckets need no boundaries.
+        return _select_in_buckets(B.with_magnitude_bucket(cells), keys, ranks, ascending)
+    bounds = _boundaries(probed, len(keys), bucket_rows)
+    return _select_in_buckets(cells.withColumn("bucket", B.bucket_column(keys, ["value"], bounds)), keys, ranks, ascending)
+
+
+def _by_magnitude(freq: DataFrame, keys: Sequence[str], ranks: RankSpec, ascending: bool) -> DataFrame:
+    """Rank selection over order-preserving magnitude buckets, in one plan."""
+    return _select_in_buckets(B.with_magnitude_bucket(freq), keys, ranks, ascending)
+
+
+def _select_in_buckets(bucketed: DataFrame, keys: Sequence[str], ranks: RankSpec, ascending: bool) -> DataFrame:
+    """Ranks from (keys..., value, freq, bucket) rows whose buckets follow the value order.
+
+    Counts per (key, bucket) and a running sum over that small table give each bucket's
+    offset; only the rows of buckets holding a requested rank are sorted, per (key, bucket).
+    """
     per_bucket = bucketed.groupBy(*keys, "bucket").agg(F.sum("freq").alias("cnt"))
     w = (
         Window.partitionBy(*keys)
@@ -251,6 +282,7 @@ def _by_ranges(
     )
     before = F.col("cum") - F.col("cnt")
     hits = F.filter(rank_array(ranks, F.col("n")), lambda r: (r > before) & (r <= F.col("cum")))
+    # At most one row per key and requested rank.
     targets = (
         located.select(*keys, "bucket", "n", before.alias("offset"), F.explode(hits).alias("rank"))
         .groupBy(*keys, "bucket")
@@ -259,8 +291,7 @@ def _by_ranges(
             F.first("n").alias("n"),
         )
     )
-    # One row per (key, bucket holding a rank): at most keys x buckets rows, so it is broadcast.
-    picked = bucketed.join(F.broadcast(targets), [*keys, "bucket"], "inner")
+    picked = bucketed.join(targets, [*keys, "bucket"], "inner")
     w2 = (
         Window.partitionBy(*keys, "bucket")
         .orderBy(_order(F.col("value"), ascending))
@@ -272,20 +303,3 @@ def _by_ranges(
     return inner.select(*keys, "value", "n", F.explode(got).alias("t")).select(
         *keys, F.col("t.rank").alias("rank"), "value", "n"
     )
-
-
-def _adaptive(freq: DataFrame, keys: Sequence[str], ranks: RankSpec, ascending: bool, bucket_rows: int) -> DataFrame:
-    """Running sums per key, with value ranges for the few keys too wide for one task."""
-    sizes = _key_sizes(freq, keys)
-    wide = sizes.where(F.col("rows") > bucket_rows).limit(B.MAX_BUCKETED_KEYS + 1).collect()
-    if not wide or len(wide) > B.MAX_BUCKETED_KEYS:
-        return _by_running_sum(freq, keys, ranks, ascending)
-    nk = len(keys)
-    wide_keys = freq.sparkSession.createDataFrame(
-        [tuple(r[:nk]) for r in wide], schema=freq.select(*keys).schema
-    )
-    wide_freq = freq.join(F.broadcast(wide_keys), keys, "left_semi")
-    narrow_freq = freq.join(F.broadcast(wide_keys), keys, "left_anti")
-    return _by_running_sum(narrow_freq, keys, ranks, ascending).unionByName(
-        _by_ranges(wide_freq, keys, ranks, ascending, bucket_rows, sizes=wide)
-    )
