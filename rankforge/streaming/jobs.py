@@ -67,6 +67,26 @@ def dedup_readings_result(spark: SparkSession, output: str) -> DataFrame:
     return read_log(spark, output, READINGS)
 
 
+# --- first arrivals shared by the reading streams -------------------------------------------
+
+SEEN_SCHEMA = T.StructType([T.StructField("reading_id", T.LongType())])
+
+
+def new_first_arrivals(spark: SparkSession, batch: DataFrame, seen_root: str, epoch: int, columns) -> DataFrame:
+    """This batch's first arrival of every reading_id not seen in an earlier batch.
+
+    Within the batch the copy with the earliest ``ingested_at`` wins; the stream delivers
+    files in arrival order, so a copy in an earlier batch arrived first. The batch's new ids
+    are recorded under ``seen_root`` as this batch's folder, so a replayed batch rewrites its
+    own record.
+    """
+    firsts = first_arrivals(batch, "reading_id", "ingested_at", ["reading_id", *columns])
+    seen = read_log(spark, seen_root, SEEN_SCHEMA, before=epoch)
+    fresh = firsts.join(seen, "reading_id", "left_anti").persist()
+    write_epoch(fresh.select("reading_id"), seen_root, epoch)
+    return fresh
+
+
 # --- top-k and small ranks per attribute ----------------------------------------------------
 
 TOPK_STATE = T.StructType(
@@ -95,33 +115,37 @@ def start_keyed_extremes(
 ):
     """Keep the ``k`` smallest (or largest) readings per attribute as versioned state.
 
-    The state holds at most ``k`` rows per attribute. A reading is identified by its
-    reading_id, and ties are broken by reading_id, so a repeat of a reading can neither enter
-    twice nor re-enter after being pushed out.
+    The state holds at most ``k`` rows per attribute; each batch adds its new first arrivals
+    and keeps the best ``k`` again, ties broken by reading_id. Seen reading_ids are kept under
+    ``output``/seen, so a repeat is never counted, whether or not its first copy is still in
+    the state.
     """
 
     order = F.col("value").asc() if ascending else F.col("value").desc()
+    state_root, seen_root = f"{output}/state", f"{output}/seen"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        state = read_state(spark, output, TOPK_STATE, before=epoch)
-        merged = state.unionByName(_clean_batch(batch)).dropDuplicates(["reading_id"])
+        fresh = new_first_arrivals(spark, batch, seen_root, epoch, ["attribute", "value"])
+        state = read_state(spark, state_root, TOPK_STATE, before=epoch)
+        merged = state.unionByName(_clean_batch(fresh))
         w = Window.partitionBy("attribute").orderBy(order, F.col("reading_id").asc())
         kept = merged.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
-        write_epoch(kept, output, epoch)
+        write_epoch(kept, state_root, epoch)
+        fresh.unpersist()
 
     return _start(stream_table(spark, source, "attribute_readings"), handle, checkpoint, available_now)
 
 
 def keyed_extremes_result(spark: SparkSession, output: str, ranks: list[int], ascending: bool) -> DataFrame:
     """(attribute, rank, value) of the requested ranks from the current state."""
-    state = read_state(spark, output, TOPK_STATE)
+    state = read_state(spark, f"{output}/state", TOPK_STATE)
     order = F.col("value").asc() if ascending else F.col("value").desc()
     w = Window.partitionBy("attribute").orderBy(order, F.col("reading_id").asc())
     ranked = state.withColumn("rank", F.row_number().over(w).cast("long"))
     return ranked.where(F.col("rank").isin(ranks)).select("attribute", "rank", "value")
 
 
-# --- value frequencies (Spark state store) --------------------------------------------------
+# --- value frequencies ----------------------------------------------------------------------
 
 FREQ_SCHEMA = T.StructType(
     [
@@ -133,29 +157,26 @@ FREQ_SCHEMA = T.StructType(
 
 
 def start_value_frequencies(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True):
-    """Running count per (attribute, value) over distinct reading_ids, in Spark's state store.
+    """Running count per (attribute, value) over the first arrival of every reading_id.
 
-    Repeats of a reading carry the same attribute and value, so keeping any one copy per
-    reading_id is exact. After every batch the changed counts are merged into ``output``.
+    Each batch counts its new first arrivals and adds them to the previous version of the
+    counts table; a replayed batch recomputes its version from the one before.
     """
-    stream = stream_table(spark, source, "attribute_readings").dropDuplicates(["reading_id"])
-    counts = (
-        _clean_batch(stream)
-        .groupBy("attribute", "value")
-        .agg(F.count(F.lit(1)).alias("freq"))
-    )
+    counts_root, seen_root = f"{output}/counts", f"{output}/seen"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        state = read_state(spark, output, FREQ_SCHEMA, before=epoch)
-        changed = batch.select("attribute", "value", "freq")
-        kept = state.join(changed.select("attribute", "value"), ["attribute", "value"], "left_anti")
-        write_epoch(kept.unionByName(changed), output, epoch)
+        fresh = new_first_arrivals(spark, batch, seen_root, epoch, ["attribute", "value"])
+        added = _clean_batch(fresh).groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("freq"))
+        state = read_state(spark, counts_root, FREQ_SCHEMA, before=epoch)
+        merged = state.unionByName(added).groupBy("attribute", "value").agg(F.sum("freq").cast("long").alias("freq"))
+        write_epoch(merged, counts_root, epoch)
+        fresh.unpersist()
 
-    return _start(counts, handle, checkpoint, available_now, mode="update")
+    return _start(stream_table(spark, source, "attribute_readings"), handle, checkpoint, available_now)
 
 
 def value_frequencies_result(spark: SparkSession, output: str) -> DataFrame:
-    return read_state(spark, output, FREQ_SCHEMA)
+    return read_state(spark, f"{output}/counts", FREQ_SCHEMA)
 
 
 # --- event-time medians ---------------------------------------------------------------------

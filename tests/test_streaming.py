@@ -118,3 +118,16 @@ def test_counts_and_tallies_resume(spark, folder):
         for s in srcs:
             shutil.rmtree(s)
         shutil.rmtree(work)
+
+
+def test_reading_streams_on_odd_rows(spark, data_root):
+    odd = f"{data_root}/odd"
+    from rankforge.plans.selection import select_ranks
+
+    assert_same_rows(Q.streaming_value_frequencies(spark, odd), reference_sql("attribute_value_frequencies"), odd)
+    assert_same_rows(Q.streaming_dedup_readings(spark, odd), reference_sql("readings_first_arrivals"), odd)
+    cells = readings.clean_readings(spark, odd, ("attribute", "value"))
+    _same(Q.streaming_keyed_top_k(spark, odd), select_ranks(cells, ["attribute"], [1, 2, 3, 4, 5], ascending=False))
+    _same(Q.streaming_rank_statistics(spark, odd), select_ranks(cells, ["attribute"], [1, 8, 1000]))
+    assert_same_rows(Q.streaming_tally_merge(spark, odd), reference_sql("tally_totals"), odd)
+    assert_same_rows(Q.streaming_nb_train(spark, odd), reference_sql("trait_model_parameters"), odd)
