@@ -10,13 +10,14 @@ class c whose feature j is active (stored value non-zero):
   ``log_prior(c) + sum_j [ln p(c, j) if j is active else ln(1 - p(c, j))]``,
   and the prediction is the highest-scoring class, the lowest class on ties.
 
-Training is aggregations only: class counts and (class, feature) counts of the exploded active
-entries, each with a partial aggregation before its shuffle. The parameter grid (K x F rows)
+Training is one aggregation: class counts and (class, feature) counts of the exploded active
+entries, with a partial aggregation before its shuffle. The parameter grid (K x F rows)
 is generated from the class table, never by joining two tables without a key. Scoring is
 narrow: the score is ``const(c) + sum over active j of w(c, j)`` with
-``const(c) = log_prior(c) + sum_j ln(1 - p(c, j))`` and ``w = ln p - ln(1 - p)``, evaluated per
-row in the JVM from the model's weights, so vectors are never densified and nothing is
-shuffled.
+``const(c) = log_prior(c) + sum_j ln(1 - p(c, j))`` and ``w = ln p - ln(1 - p)``. The weights
+(K x F numbers, bounded by the model, not the data) are broadcast once, and an Arrow-batched
+pandas UDF gathers the active weights of a whole batch with numpy, so vectors are never
+densified and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -32,10 +33,7 @@ from pyspark.sql import functions as F
 
 from rankforge.operators.text_features import active_indices, sparse_parts
 
-# Models with more weights than this are scored by an Arrow-batched pandas UDF over a broadcast
-# weight matrix instead of weights written into the plan.
-PLAN_WEIGHT_LIMIT = 65_536
-# Largest model (classes x features) that fit() brings to the driver.
+# Largest model (classes x features) that fit() brings to the driver and broadcasts for scoring.
 MAX_MODEL_WEIGHTS = 50_000_000
 
 NEG_INF = float("-inf")
@@ -117,12 +115,41 @@ def class_table(train: DataFrame, label: str) -> DataFrame:
     return table.select("label", "n", log_prior.alias("log_prior"))
 
 
-def model_parameters(train: DataFrame, label: str, features: str, width: int) -> DataFrame:
-    """(label, feature, log_prior, log_p, log_q): one row per class 0..K-1 and feature 0..width-1."""
-    classes = class_table(train, label)
-    m = class_feature_counts(train, label, features).withColumnRenamed("n", "m")
-    grid = classes.select("label", "n", "log_prior", F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("feature"))
-    joined = grid.join(m, ["label", "feature"], "left").withColumn("m", F.coalesce(F.col("m"), F.lit(0)))
+# Feature number of the rows of the statistics table that count a class's training rows.
+CLASS_ROW = -1
+
+
+def sufficient_statistics(train: DataFrame, label: str, features: str) -> DataFrame:
+    """(label int, feature int, n): the model's counts in one aggregation.
+
+    Each training row contributes one row per active feature and one row with feature
+    :data:`CLASS_ROW`, so n is m(c, j) for features and n(c) for the class rows. The result has
+    at most K x (F + 1) rows whatever the number of training rows.
+    """
+    dtype = train.schema[features].dataType
+    entries = F.concat(F.array(F.lit(CLASS_ROW)), active_indices(features, dtype))
+    rows = train.select(F.col(label).cast("int").alias("label"), F.explode(entries).alias("feature"))
+    return rows.groupBy("label", "feature").agg(F.count(F.lit(1)).alias("n"))
+
+
+def parameters_from_counts(counts: DataFrame, width: int) -> DataFrame:
+    """(label, feature, log_prior, log_p, log_q) for classes 0..K-1 and features 0..width-1.
+
+    ``counts`` is a :func:`sufficient_statistics` table (or a sum of several).
+    """
+    classes = counts.where(F.col("feature") == CLASS_ROW).select("label", "n")
+    # One row per class: a tiny table, so a window over all of it is cheap.
+    everything = Window.partitionBy()
+    stats = classes.select("label", F.sum("n").over(everything).alias("total"), F.max("label").over(everything).alias("top"))
+    grid = stats.where(F.col("label") == F.col("top")).select(
+        F.explode(F.sequence(F.lit(0), F.col("top"))).alias("label"), "total", (F.col("top") + 1).alias("k")
+    )
+    table = grid.join(classes, "label", "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
+    log_prior = F.when(F.col("n") == 0, F.lit(NEG_INF)).otherwise(F.log("n") - F.log(F.col("total") + F.col("k")))
+    table = table.select("label", "n", log_prior.alias("log_prior"))
+    m = counts.where(F.col("feature") != CLASS_ROW).withColumnRenamed("n", "m")
+    full = table.select("label", "n", "log_prior", F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("feature"))
+    joined = full.join(m, ["label", "feature"], "left").withColumn("m", F.coalesce(F.col("m"), F.lit(0)))
     denom = F.col("n") + 2
     return joined.select(
         "label",
@@ -133,6 +160,11 @@ def model_parameters(train: DataFrame, label: str, features: str, width: int) ->
     )
 
 
+def model_parameters(train: DataFrame, label: str, features: str, width: int) -> DataFrame:
+    """(label, feature, log_prior, log_p, log_q): one row per class 0..K-1 and feature 0..width-1."""
+    return parameters_from_counts(sufficient_statistics(train, label, features), width)
+
+
 class _NBParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasRawPredictionCol):
     numFeatures = Param(
         Params._dummy(),
@@ -170,8 +202,9 @@ class BernoulliNaiveBayes(Estimator, _NBParams):
     def _fit(self, dataset: DataFrame) -> "BernoulliNaiveBayesModel":
         width = self.getNumFeatures()
         train = training_rows(dataset, self.getLabelCol(), self.getFeaturesCol(), width)
-        params = model_parameters(train, self.getLabelCol(), self.getFeaturesCol(), width)
-        model = BernoulliNaiveBayesModel.from_parameters(params, width)
+        # One job over the training rows; the driver receives at most K x (F + 1) counts.
+        counts = sufficient_statistics(train, self.getLabelCol(), self.getFeaturesCol()).toPandas()
+        model = BernoulliNaiveBayesModel.from_counts(counts, width)
         return self._copyValues(model)
 
 
@@ -184,6 +217,31 @@ class BernoulliNaiveBayesModel(Model, _NBParams):
         self.log_p = log_p
         self.log_q = log_q
 
+    @classmethod
+    def from_counts(cls, counts: pd.DataFrame, width: int) -> "BernoulliNaiveBayesModel":
+        """Build the model from collected :func:`sufficient_statistics` rows."""
+        if counts.empty:
+            raise ValueError("no row trains: every row lacks a valid label or features of the right width")
+        k = int(counts["label"].max()) + 1
+        if k * width > MAX_MODEL_WEIGHTS:
+            raise ValueError(f"model of {k} classes x {width} features is too large to hold")
+        lab = counts["label"].to_numpy(dtype=np.int64)
+        feat = counts["feature"].to_numpy(dtype=np.int64)
+        cnt = counts["n"].to_numpy(dtype=np.float64)
+        is_class = feat == CLASS_ROW
+        n = np.zeros(k)
+        n[lab[is_class]] = cnt[is_class]
+        m = np.zeros((k, width))
+        keep = ~is_class & (feat >= 0) & (feat < width)
+        m[lab[keep], feat[keep]] = cnt[keep]
+        total = n.sum()
+        with np.errstate(divide="ignore"):
+            log_prior = np.where(n > 0, np.log(np.maximum(n, 1)) - np.log(total + k), NEG_INF)
+        denom = (n + 2)[:, None]
+        model = cls(log_prior, np.log((m + 1) / denom), np.log((n[:, None] - m + 1) / denom))
+        model._set(numFeatures=width)
+        return model
+
     @classmethod
     def from_parameters(cls, params: DataFrame, width: int) -> "BernoulliNaiveBayesModel":
         """Build the model from a (label, feature, log_prior, log_p, log_q) table."""
@@ -247,10 +305,7 @@ class BernoulliNaiveBayesModel(Model, _NBParams):
         active = active_indices(features, dataset.schema[features].dataType)
         ok = features_ok(dataset, features, width)
         const, delta = self._weights()
-        if delta.size <= PLAN_WEIGHT_LIMIT:
-            raw = F.array(*[_plan_score(active, float(const[c]), delta[c]) for c in range(self.num_classes)])
-        else:
-            raw = _broadcast_scorer(dataset.sparkSession, const, delta)(active)
+        raw = _broadcast_scorer(dataset.sparkSession, const, delta)(active)
         return F.when(ok, raw)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -260,12 +315,6 @@ class BernoulliNaiveBayesModel(Model, _NBParams):
         return out.withColumn(self.getPredictionCol(), F.when(F.col(raw_col).isNotNull(), best.cast("int")))
 
 
-def _plan_score(active: Column, const: float, delta: np.ndarray) -> Column:
-    """const + sum of delta[j] over the active indices j, with the weights written into the plan."""
-    weights = F.lit([float(x) for x in delta])
-    return F.aggregate(active, F.lit(const), lambda acc, j: acc + F.element_at(weights, j + 1))
-
-
 def _broadcast_scorer(spark: SparkSession, const: np.ndarray, delta: np.ndarray):
     """A pandas UDF scoring arrays of active indices against broadcast weights, batch by batch."""
     shared = spark.sparkContext.broadcast((const, delta))
@@ -298,6 +347,8 @@ __all__ = [
     "class_feature_counts",
     "class_table",
     "model_parameters",
+    "parameters_from_counts",
+    "sufficient_statistics",
     "quarantined_rows",
     "training_profile",
     "training_rows",

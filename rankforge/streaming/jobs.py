@@ -349,8 +349,6 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
-# Feature number of the row that counts a class's training rows.
-CLASS_ROW = -1
 
 
 def start_nb_counts(
@@ -364,12 +362,8 @@ def start_nb_counts(
 
     def handle(batch: DataFrame, epoch: int) -> None:
         train = nb.training_rows(batch, "label", "features", width)
-        active = nb.active_features(
-            train.select(F.col("label").cast("int").alias("label"), "features"), "features", ["label"]
-        )
-        rows = active.unionByName(train.select(F.col("label").cast("int").alias("label"), F.lit(CLASS_ROW).alias("feature")))
         state = read_state(spark, output, COUNT_SCHEMA, before=epoch)
-        added = rows.groupBy("label", "feature").agg(F.count(F.lit(1)).alias("n"))
+        added = nb.sufficient_statistics(train, "label", "features")
         merged = state.unionByName(added).groupBy("label", "feature").agg(F.sum("n").cast("long").alias("n"))
         write_epoch(merged, output, epoch)
         bad = nb.quarantined_rows(batch, "label", "features", width).select("vector_id", "label", "reason")
@@ -378,29 +372,5 @@ def start_nb_counts(
     return _start(stream_table(spark, source, "trait_vectors"), handle, checkpoint, available_now)
 
 
-def nb_parameters_from_counts(counts: DataFrame, width: int = 512) -> DataFrame:
-    """(label, feature, log_prior, log_p, log_q) from class and feature counts."""
-    classes = counts.where(F.col("feature") == CLASS_ROW).select("label", "n")
-    everything = Window.partitionBy()
-    stats = classes.select("label", F.sum("n").over(everything).alias("total"), F.max("label").over(everything).alias("top"))
-    grid = stats.where(F.col("label") == F.col("top")).select(
-        F.explode(F.sequence(F.lit(0), F.col("top"))).alias("label"), "total", (F.col("top") + 1).alias("k")
-    )
-    table = grid.join(classes, "label", "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
-    log_prior = F.when(F.col("n") == 0, F.lit(float("-inf"))).otherwise(F.log("n") - F.log(F.col("total") + F.col("k")))
-    table = table.select("label", "n", log_prior.alias("log_prior"))
-    m = counts.where(F.col("feature") != CLASS_ROW).withColumnRenamed("n", "m")
-    full = table.select("label", "n", "log_prior", F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("feature"))
-    joined = full.join(m, ["label", "feature"], "left").withColumn("m", F.coalesce(F.col("m"), F.lit(0)))
-    denom = F.col("n") + 2
-    return joined.select(
-        "label",
-        "feature",
-        "log_prior",
-        F.log((F.col("m") + 1) / denom).alias("log_p"),
-        F.log((F.col("n") - F.col("m") + 1) / denom).alias("log_q"),
-    )
-
-
 def nb_counts_result(spark: SparkSession, output: str, width: int = 512) -> DataFrame:
-    return nb_parameters_from_counts(read_state(spark, output, COUNT_SCHEMA), width)
+    return nb.parameters_from_counts(read_state(spark, output, COUNT_SCHEMA), width)
