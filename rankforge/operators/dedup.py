@@ -1,9 +1,10 @@
 """First-arrival deduplication and latest-state tables.
 
 Readings can be re-sent (same id, later arrival) or written twice. :func:`first_arrivals`
-keeps, per id, the row that arrived first. It is one aggregation keyed by the id, with a
-partial aggregation before the shuffle, so each id's copies meet in one task but no task holds
-more than one id's copies at a time.
+keeps, per id, the row that arrived first. Copies are rare, so a map-side partial aggregation
+would sort every input task only to drop a few rows; instead the rows are routed by id in one
+shuffle and reduced there, so each id's copies meet in one task and the sort runs in parallel
+after the shuffle.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ def first_arrivals(
     else:
         carried_with_arrival = carried
     first = F.min_by(F.struct(*carried_with_arrival), F.col(arrival)).alias("_first")
-    out = df.groupBy(key).agg(first).select(key, *[F.col(f"_first.{c}").alias(c) for c in carried])
+    # Routing by the id satisfies the aggregation's clustering: no second exchange.
+    out = df.repartition(key).groupBy(key).agg(first).select(key, *[F.col(f"_first.{c}").alias(c) for c in carried])
     return out.select(*columns)
 
 
