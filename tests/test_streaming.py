@@ -131,3 +131,45 @@ def test_reading_streams_on_odd_rows(spark, data_root):
     _same(Q.streaming_rank_statistics(spark, odd), select_ranks(cells, ["attribute"], [1, 8, 1000]))
     assert_same_rows(Q.streaming_tally_merge(spark, odd), reference_sql("tally_totals"), odd)
     assert_same_rows(Q.streaming_nb_train(spark, odd), reference_sql("trait_model_parameters"), odd)
+
+
+def test_windowed_medians_close_by_watermark_and_drop_late_rows(spark):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from rankforge.sources.tables import SCHEMAS
+
+    src = tempfile.mkdtemp(prefix="rankforge-src-")
+    work = tempfile.mkdtemp(prefix="rankforge-run-")
+    t0 = dt.datetime(2024, 3, 1, 8, 0, tzinfo=dt.timezone.utc)
+
+    def reading(i, minutes, value, arrival_minutes):
+        return (i, 7, "Heart_Rate ", value, "collar", t0 + dt.timedelta(minutes=minutes), t0 + dt.timedelta(minutes=arrival_minutes))
+
+    # Made-up readings delivered as three files in arrival order.
+    files = [
+        [reading(1, 5, 60.0, 5), reading(2, 20, 70.0, 20), reading(3, 50, 80.0, 50), reading(4, 65, 90.0, 65)],
+        [reading(5, 240, 100.0, 240)],
+        # Reading 6 arrives after the watermark passed its event time: dropped.
+        [reading(6, 10, 1.0, 241), reading(7, 600, 50.0, 600)],
+    ]
+    schema = SCHEMAS["attribute_readings"]
+    arrow_schema = pa.schema([(f.name, pa.int64() if f.name in ("reading_id", "panda_id") else
+                               pa.float64() if f.name == "value" else
+                               pa.timestamp("us", tz="UTC") if f.name.endswith("_at") else pa.string()) for f in schema])
+    try:
+        for i, rows in enumerate(files):
+            cols = list(zip(*rows))
+            table = pa.table({f.name: pa.array(cols[j], arrow_schema.field(f.name).type) for j, f in enumerate(schema)})
+            pq.write_table(table, f"{src}/attribute_readings.parquet.{i}")
+            S.run_to_end(S.start_windowed_medians(spark, src, f"{work}/out", f"{work}/ckpt"))
+        got = {(r["window_start"].hour, r["n"], r["median"]) for r in S.windowed_medians_result(spark, f"{work}/out").collect()}
+        # 08:00-09:00 holds readings 1-3 (the late reading 6 is dropped); 09:00-10:00 holds 4;
+        # 12:00-13:00 closes only when the watermark passes 13:00, after the last file.
+        assert (8, 3, 70.0) in got
+        assert (9, 1, 90.0) in got
+        assert all(r[0] != 18 for r in got)
+    finally:
+        shutil.rmtree(src)
+        shutil.rmtree(work)
