@@ -129,9 +129,12 @@ def bucket_column(
     return expr.otherwise(F.lit(0))
 
 
-# Mantissa bits of a magnitude bucket: each power-of-two range of values is cut into this
-# many equal parts.
-MAGNITUDE_BITS = 12
+# Mantissa bits of a magnitude bucket: each power-of-two range of values is cut into 2^16
+# equal parts.
+MAGNITUDE_BITS = 16
+# Mantissa bits of the coarse buckets used for offsets: 2^4 parts per power of two, so a key has
+# at most a few tens of thousands of coarse buckets and a coarse bucket 2^12 fine ones.
+COARSE_BITS = 4
 # Offset keeping binary exponents (-1074 .. 1023) positive.
 _EXPONENT_OFFSET = 1100
 

@@ -257,29 +257,64 @@ def _by_ranges(cells: DataFrame, keys: Sequence[str], ranks: RankSpec, ascending
 
 
 def _by_magnitude(freq: DataFrame, keys: Sequence[str], ranks: RankSpec, ascending: bool) -> DataFrame:
-    """Rank selection over order-preserving magnitude buckets, in one plan."""
-    return _select_in_buckets(B.with_magnitude_bucket(freq), keys, ranks, ascending)
+    """Rank selection over order-preserving magnitude buckets, in one plan.
 
+    Offsets are found in two levels so that no task holds a whole key: coarse buckets (the
+    magnitude bucket shifted right, a few thousand per key at most) get their offsets from one
+    running sum per key, and the fine buckets inside each coarse bucket from one running sum
+    per (key, coarse bucket).
+    """
+    bucketed = B.with_magnitude_bucket(freq).withColumn(
+        "coarse", F.shiftright(F.col("bucket"), B.MAGNITUDE_BITS - B.COARSE_BITS)
+    )
+    return _select_in_buckets(bucketed, keys, ranks, ascending, coarse="coarse")
 
-def _select_in_buckets(bucketed: DataFrame, keys: Sequence[str], ranks: RankSpec, ascending: bool) -> DataFrame:
-    """Ranks from (keys..., value, freq, bucket) rows whose buckets follow the value order.
 
-    Counts per (key, bucket) and a running sum over that small table give each bucket's
-    offset; only the rows of buckets holding a requested rank are sorted, per (key, bucket).
+def _select_in_buckets(
+    bucketed: DataFrame, keys: Sequence[str], ranks: RankSpec, ascending: bool, coarse: str | None = None
+) -> DataFrame:
+    """Ranks from (keys..., value, freq, bucket[, coarse]) rows whose buckets follow the value order.
+
+    Counts per (key, bucket) and running sums over them give each bucket's offset; only the
+    rows of buckets holding a requested rank are sorted, per (key, bucket). With ``coarse``, a
+    coarser bucket that also follows the value order, the offsets come in two levels.
     """
-    per_bucket = bucketed.groupBy(*keys, "bucket").agg(F.sum("freq").alias("cnt"))
-    w = (
-        Window.partitionBy(*keys)
-        .orderBy(_order(F.col("bucket"), ascending))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    located = per_bucket.select(
-        *keys,
-        "bucket",
-        "cnt",
-        F.sum("cnt").over(w).alias("cum"),
-        F.sum("cnt").over(Window.partitionBy(*keys)).alias("n"),
-    )
+    per_bucket = bucketed.groupBy(*keys, *([coarse] if coarse else []), "bucket").agg(F.sum("freq").alias("cnt"))
+    if coarse:
+        per_coarse = per_bucket.groupBy(*keys, coarse).agg(F.sum("cnt").alias("ccnt"))
+        wc = (
+            Window.partitionBy(*keys)
+            .orderBy(_order(F.col(coarse), ascending))
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        coarse_offsets = per_coarse.select(
+            *keys,
+            coarse,
+            (F.sum("ccnt").over(wc) - F.col("ccnt")).alias("coffset"),
+            F.sum("ccnt").over(Window.partitionBy(*keys)).alias("n"),
+        )
+        wf = (
+            Window.partitionBy(*keys, coarse)
+            .orderBy(_order(F.col("bucket"), ascending))
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        within = per_bucket.select(*keys, coarse, "bucket", "cnt", F.sum("cnt").over(wf).alias("fcum"))
+        located = within.join(coarse_offsets, [*keys, coarse]).select(
+            *keys, "bucket", "cnt", (F.col("coffset") + F.col("fcum")).alias("cum"), "n"
+        )
+    else:
+        w = (
+            Window.partitionBy(*keys)
+            .orderBy(_order(F.col("bucket"), ascending))
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        located = per_bucket.select(
+            *keys,
+            "bucket",
+            "cnt",
+            F.sum("cnt").over(w).alias("cum"),
+            F.sum("cnt").over(Window.partitionBy(*keys)).alias("n"),
+        )
     before = F.col("cum") - F.col("cnt")
     hits = F.filter(rank_array(ranks, F.col("n")), lambda r: (r > before) & (r <= F.col("cum")))
     # At most one row per key and requested rank.
