@@ -86,15 +86,14 @@ def rank_statistics(
 
 
 def _one_column(df, name, index, ranks, ascending, nulls, bucket_rows) -> DataFrame:
-    """One column on its own: a top-k sort for small ranks, value ranges otherwise."""
+    """One column on its own: a top-k sort for small ranks, magnitude buckets otherwise."""
     cells = to_cells(df, [name], nulls=nulls).withColumn("col_index", F.lit(index))
     if not callable(ranks) and ranks and ranks[-1] <= WINDOW_LIMIT:
         order = F.col("value").asc() if ascending else F.col("value").desc()
         top = cells.orderBy(order).limit(ranks[-1])
         ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(order)))
         return ranked.where(F.col("rank").isin(ranks)).select("col_index", "rank", "value")
-    extra = {} if bucket_rows is None else {"bucket_rows": bucket_rows}
-    return select_ranks(cells, ["col_index"], ranks, ascending=ascending, strategy="range_sort", **extra)
+    return select_ranks(cells, ["col_index"], ranks, ascending=ascending, strategy="bucketed")
 
 
 def keyed_rank_statistics(
