@@ -92,18 +92,26 @@ def median_per_attribute_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def median_absolute_deviation(spark: SparkSession, root: str) -> DataFrame:
-    """(attribute, n, median, mad) over finite values: both exact lower-median order statistics."""
+    """(attribute, n, median, mad) over finite values: both exact lower-median order statistics.
+
+    Both selections run on the (value, freq) table: the deviation |value - median| is formed
+    once per distinct value and carries its count, so the second pass reads distinct values
+    rather than every reading.
+    """
     cells = clean_readings(spark, root, ("attribute", "value")).where(
         ~F.isnan("value") & (F.abs(F.col("value")) != float("inf"))
     )
-    medians = select_ranks(cells, ["attribute"], lower_median_rank, with_size=True).select(
+    freq = keyed_value_frequencies(cells, ["attribute"])
+    medians = select_ranks(freq, ["attribute"], lower_median_rank, weight="freq", with_size=True).select(
         "attribute", "n", F.col("value").alias("median")
     )
-    # One row per attribute: small next to the readings, and Spark may broadcast it.
-    deviations = cells.join(medians, "attribute").select(
-        "attribute", F.abs(F.col("value") - F.col("median")).alias("value")
+    # One row per attribute joined to the distinct values.
+    deviations = freq.join(medians, "attribute").select(
+        "attribute", F.abs(F.col("value") - F.col("median")).alias("value"), "freq"
+    )
+    mads = select_ranks(deviations, ["attribute"], lower_median_rank, weight="freq").select(
+        "attribute", F.col("value").alias("mad")
     )
-    mads = select_ranks(deviations, ["attribute"], lower_median_rank).select("attribute", F.col("value").alias("mad"))
     return medians.join(mads, "attribute").select("attribute", "n", "median", "mad")
 
 

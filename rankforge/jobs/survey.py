@@ -197,8 +197,9 @@ def rank_stats_per_reserve(spark: SparkSession, root: str) -> DataFrame:
     scores = _scores(spark, root, ["panda_id", *RESERVE_MEASURES])
     animals = read_table(spark, root, "pandas", ["panda_id", "reserve_id"]).where(F.col("reserve_id").isNotNull())
     reserves = read_table(spark, root, "reserves", ["reserve_id", "reserve_name"])
-    # The reserve list is a fixed, small table (one row per reserve), so it is broadcast.
-    located = scores.join(animals, "panda_id").join(F.broadcast(reserves), "reserve_id")
+    # Both joins are left to adaptive execution, which broadcasts a side once its measured size
+    # is small and splits a skewed animal's partition otherwise.
+    located = scores.join(animals, "panda_id").join(reserves, "reserve_id")
     cells = to_cells(located, RESERVE_MEASURES, carry=["reserve_id", "reserve_name"], convert=False)
     stats = select_ranks(cells, ["reserve_id", "reserve_name", "col_index"], [1, 10, 100])
     return stats.select(

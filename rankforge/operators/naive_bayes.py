@@ -203,7 +203,10 @@ class BernoulliNaiveBayes(Estimator, _NBParams):
         width = self.getNumFeatures()
         train = training_rows(dataset, self.getLabelCol(), self.getFeaturesCol(), width)
         # One job over the training rows; the driver receives at most K x (F + 1) counts.
-        counts = sufficient_statistics(train, self.getLabelCol(), self.getFeaturesCol()).toPandas()
+        stats = sufficient_statistics(train, self.getLabelCol(), self.getFeaturesCol())
+        counts = stats.limit(MAX_MODEL_WEIGHTS + 1).toPandas()
+        if len(counts) > MAX_MODEL_WEIGHTS:
+            raise ValueError(f"more than {MAX_MODEL_WEIGHTS} (class, feature) counts: the model is too large to hold")
         model = BernoulliNaiveBayesModel.from_counts(counts, width)
         return self._copyValues(model)
 
@@ -245,7 +248,9 @@ class BernoulliNaiveBayesModel(Model, _NBParams):
     @classmethod
     def from_parameters(cls, params: DataFrame, width: int) -> "BernoulliNaiveBayesModel":
         """Build the model from a (label, feature, log_prior, log_p, log_q) table."""
-        pdf = params.select("label", "feature", "log_prior", "log_p", "log_q").toPandas()
+        pdf = params.select("label", "feature", "log_prior", "log_p", "log_q").limit(MAX_MODEL_WEIGHTS + 1).toPandas()
+        if len(pdf) > MAX_MODEL_WEIGHTS:
+            raise ValueError(f"more than {MAX_MODEL_WEIGHTS} parameters: the model is too large to hold")
         if pdf.empty:
             raise ValueError("no row trains: every row lacks a valid label or features of the right width")
         k = int(pdf["label"].max()) + 1
