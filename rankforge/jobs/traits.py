@@ -107,3 +107,8 @@ def nb_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     model = fit_model(spark, root)
     scored = model.transform(training_set(spark, root))
     return scored.groupBy(F.col("label").cast("int").alias("label"), "prediction").agg(F.count(F.lit(1)).alias("n"))
+
+
+def nb_train_with_quarantine(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(parameters, quarantine): the model's parameter table and the labelled rows unfit to train."""
+    return nb_train(spark, root), nb_quarantine(spark, root)

@@ -52,13 +52,13 @@ def start_dedup_readings(spark: SparkSession, source: str, output: str, checkpoi
     """Append each reading's first arrival to ``output``; later copies of a seen reading_id are dropped.
 
     Within a batch the earliest ``ingested_at`` wins; across batches the ids already written are
-    the seen set.
+    kept, one column per micro-batch, next to Spark's progress in the checkpoint folder.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        firsts = first_arrivals(batch, "reading_id", "ingested_at", READINGS.fieldNames())
-        seen = read_log(spark, output, READINGS, before=epoch).select("reading_id")
-        write_epoch(firsts.join(seen, "reading_id", "left_anti"), output, epoch)
+        fresh = new_first_arrivals(spark, batch, _seen_root(checkpoint), epoch, READINGS.fieldNames()[1:])
+        write_epoch(fresh.select(*READINGS.fieldNames()), output, epoch)
+        fresh.unpersist()
 
     return _start(stream_table(spark, source, "attribute_readings"), handle, checkpoint, available_now)
 
@@ -72,13 +72,18 @@ def dedup_readings_result(spark: SparkSession, output: str) -> DataFrame:
 SEEN_SCHEMA = T.StructType([T.StructField("reading_id", T.LongType())])
 
 
+def _seen_root(checkpoint: str) -> str:
+    """Where a reading stream keeps the reading_ids it has seen: inside its checkpoint folder."""
+    return f"{checkpoint.rstrip('/')}/seen_reading_ids"
+
+
 def new_first_arrivals(spark: SparkSession, batch: DataFrame, seen_root: str, epoch: int, columns) -> DataFrame:
     """This batch's first arrival of every reading_id not seen in an earlier batch.
 
     Within the batch the copy with the earliest ``ingested_at`` wins; the stream delivers
     files in arrival order, so a copy in an earlier batch arrived first. The batch's new ids
     are recorded under ``seen_root`` as this batch's folder, so a replayed batch rewrites its
-    own record.
+    own record and a restarted query finds them with the rest of its checkpoint.
     """
     firsts = first_arrivals(batch, "reading_id", "ingested_at", ["reading_id", *columns])
     seen = read_log(spark, seen_root, SEEN_SCHEMA, before=epoch)
@@ -116,13 +121,13 @@ def start_keyed_extremes(
     """Keep the ``k`` smallest (or largest) readings per attribute as versioned state.
 
     The state holds at most ``k`` rows per attribute; each batch adds its new first arrivals
-    and keeps the best ``k`` again, ties broken by reading_id. Seen reading_ids are kept under
-    ``output``/seen, so a repeat is never counted, whether or not its first copy is still in
+    and keeps the best ``k`` again, ties broken by reading_id. Seen reading_ids are kept in the
+    checkpoint folder, so a repeat is never counted, whether or not its first copy is still in
     the state.
     """
 
     order = F.col("value").asc() if ascending else F.col("value").desc()
-    state_root, seen_root = f"{output}/state", f"{output}/seen"
+    state_root, seen_root = f"{output}/state", _seen_root(checkpoint)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         fresh = new_first_arrivals(spark, batch, seen_root, epoch, ["attribute", "value"])
@@ -162,7 +167,7 @@ def start_value_frequencies(spark: SparkSession, source: str, output: str, check
     Each batch counts its new first arrivals and adds them to the previous version of the
     counts table; a replayed batch recomputes its version from the one before.
     """
-    counts_root, seen_root = f"{output}/counts", f"{output}/seen"
+    counts_root, seen_root = f"{output}/counts", _seen_root(checkpoint)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         fresh = new_first_arrivals(spark, batch, seen_root, epoch, ["attribute", "value"])

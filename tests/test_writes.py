@@ -30,3 +30,10 @@ def test_cli_runs_a_job(spark, data_root):
     assert rows and {r["rank"] for r in rows} <= {1, 2, 3, 8, 1000}
     cli.main(["adoptions.split_application_dates", "--tables", f"{data_root}/sf0.001", "--output", out + "/dates"])
     assert read_latest(spark, out + "/dates/quarantine").count() > 0
+
+
+def test_cli_writes_model_and_quarantine(spark, data_root):
+    out = tempfile.mkdtemp(prefix="rankforge-cli-")
+    cli.main(["traits.nb_train_with_quarantine", "--tables", f"{data_root}/sf0.01", "--output", out])
+    assert read_latest(spark, out + "/result").count() % 512 == 0
+    assert read_latest(spark, out + "/quarantine").count() > 0
