@@ -38,7 +38,7 @@ def sorted_positions(
     order_cols = list(order_cols)
     sizes = df.groupBy(*keys).count().limit(B.MAX_BUCKETED_KEYS + 1).collect()
     if len(sizes) > B.MAX_BUCKETED_KEYS:
-        raise ValueError(f"sorted_positions supports at most {B.MAX_BUCKETED_KEYS} keys")
+        return _positions_by_magnitude(df, keys, order_cols, position)
     nk = len(keys)
     counts = {tuple(r[:nk]): r["count"] for r in sizes}
     wanted = {k: min(B.MAX_BUCKETS_PER_KEY, max(1, math.ceil(c / max(1, bucket_rows)))) for k, c in counts.items()}
@@ -55,6 +55,30 @@ def sorted_positions(
     )
 
 
+def _positions_by_magnitude(df: DataFrame, keys: list, order_cols: list, position: str) -> DataFrame:
+    """Positions for many keys: ranges from magnitude buckets of the first sort column.
+
+    Offsets come in two levels (coarse buckets per key, fine buckets per coarse bucket), so no
+    task holds a whole key; rows sharing one value of the first sort column share a bucket.
+    """
+    bucketed = B.with_magnitude_bucket(df.withColumn("_v", F.col(order_cols[0]).cast("double")), "_v", "_bucket")
+    bucketed = bucketed.withColumn("_coarse", F.shiftright(F.col("_bucket"), B.MAGNITUDE_BITS - B.COARSE_BITS))
+    per_bucket = bucketed.groupBy(*keys, "_coarse", "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    per_coarse = per_bucket.groupBy(*keys, "_coarse").agg(F.sum("_cnt").alias("_ccnt"))
+    wc = Window.partitionBy(*keys).orderBy("_coarse").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    coarse_offsets = per_coarse.select(*keys, "_coarse", (F.sum("_ccnt").over(wc) - F.col("_ccnt")).alias("_coff"))
+    wf = Window.partitionBy(*keys, "_coarse").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fine = per_bucket.select(*keys, "_coarse", "_bucket", (F.sum("_cnt").over(wf) - F.col("_cnt")).alias("_foff"))
+    offsets = fine.join(coarse_offsets, [*keys, "_coarse"]).select(
+        *keys, "_bucket", (F.col("_coff") + F.col("_foff")).alias("_offset")
+    )
+    joined = bucketed.join(offsets, [*keys, "_bucket"], "inner")
+    wb = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c).asc() for c in order_cols])
+    return joined.withColumn(position, (F.row_number().over(wb) + F.col("_offset")).cast("long")).drop(
+        "_bucket", "_coarse", "_offset", "_v"
+    )
+
+
 def top_k_rows(
     df: DataFrame,
     keys: Sequence[str],

@@ -163,3 +163,22 @@ def test_values_by_column_orders_by_rank(spark, example):
     stats = rank_statistics(example, [4, 2, 2, 99])
     lists = {r["col_index"]: r["values"] for r in values_by_column(stats).collect()}
     assert lists[0] == [3.0, 15.0] and lists[3] == [0.0, 98.0]
+
+
+def test_positions_for_many_keys_match_sorting(spark):
+    import random
+
+    from rankforge.operators.positions import sorted_positions
+
+    rng = random.Random(11)
+    rows = [(k, float(rng.choice([rng.random() * 100, -rng.random(), 0.0, -0.0, 7.0])), i) for i, k in
+            enumerate(rng.randint(0, 399) for _ in range(6000))]
+    rows += [(1, float("nan"), 10_001), (1, float("inf"), 10_002), (1, float("-inf"), 10_003)]
+    df = spark.createDataFrame(rows, "k int, value double, id long")
+    got = {(r["k"], r["id"]): r["position"] for r in sorted_positions(df, ["k"], ["value", "id"]).collect()}
+    per = {}
+    for k, v, i in rows:
+        per.setdefault(k, []).append((math.isnan(v), 0.0 if v == 0 else v, i))
+    for k, vals in per.items():
+        for pos, (_, _, i) in enumerate(sorted(vals), start=1):
+            assert got[(k, i)] == pos
