@@ -285,7 +285,8 @@ class BernoulliNaiveBayesModel(Model, _NBParams):
                 "log_q": self.log_q.ravel(),
             }
         )
-        return spark.createDataFrame(pdf)
+        schema = "label int, feature int, log_prior double, log_p double, log_q double"
+        return spark.createDataFrame(pdf, schema=schema)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the parameter table as Parquet under ``path`` (replacing what is there)."""
