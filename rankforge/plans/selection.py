@@ -22,7 +22,8 @@ Strategies, all returning the same rows:
 ``secondary_sort``
     The window after routing each key to one of ``partitions`` partitions.
 ``grouped_array``
-    The key's values gathered into one sorted array and indexed; a key must fit in one task.
+    The key's values gathered into one sorted array and indexed; a key must fit in one task,
+    so this suits narrow, bounded keys only.
 ``distinct``
     Values are first reduced to ``(value, freq)`` rows with a map-side combine; a running sum of
     ``freq`` per key then locates every rank. Repeated values are shuffled once.
@@ -33,10 +34,11 @@ Strategies, all returning the same rows:
 ``bucketed``
     The ``(value, freq)`` rows of ``distinct`` split by
     :func:`~rankforge.plans.buckets.with_magnitude_bucket`, an order-preserving bucket computed from
-    each value alone. Counts per (key, bucket) and a running sum over that small table locate
-    every rank's bucket; only the (value, freq) rows of those buckets are sorted. A key's work is
-    spread over its buckets, so a key holding a third of all rows does not land in one task, and
-    the whole selection is a single plan: no sampling pass, nothing collected to the driver.
+    each value alone. Counts per (key, bucket) and running sums in two levels (coarse buckets per
+    key, fine buckets per coarse bucket) locate every rank's bucket; only the (value, freq) rows
+    of those buckets are sorted. A key's work is spread over its buckets, so a key holding a
+    third of all rows does not land in one task, and the whole selection is a single plan: no
+    sampling pass, nothing collected to the driver.
 ``auto``
     ``window`` for small shared ranks on unweighted data, ``bucketed`` otherwise.
 """
