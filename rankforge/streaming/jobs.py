@@ -27,7 +27,7 @@ from rankforge.jobs import adoptions, notes, tallies
 from rankforge.operators import naive_bayes as nb
 from rankforge.operators.dedup import first_arrivals
 from rankforge.sources.tables import SCHEMAS, stream_table
-from rankforge.streaming.epochs import read_log, read_state, write_epoch
+from rankforge.streaming.epochs import read_log, read_log_with_snapshots, read_state, write_epoch, write_snapshot
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -70,6 +70,8 @@ def dedup_readings_result(spark: SparkSession, output: str) -> DataFrame:
 # --- first arrivals shared by the reading streams -------------------------------------------
 
 SEEN_SCHEMA = T.StructType([T.StructField("reading_id", T.LongType())])
+# Every this many micro-batches the seen ids are written as one snapshot folder.
+SEEN_SNAPSHOT_EVERY = 20
 
 
 def _seen_root(checkpoint: str) -> str:
@@ -83,12 +85,16 @@ def new_first_arrivals(spark: SparkSession, batch: DataFrame, seen_root: str, ep
     Within the batch the copy with the earliest ``ingested_at`` wins; the stream delivers
     files in arrival order, so a copy in an earlier batch arrived first. The batch's new ids
     are recorded under ``seen_root`` as this batch's folder, so a replayed batch rewrites its
-    own record and a restarted query finds them with the rest of its checkpoint.
+    own record and a restarted query finds them with the rest of its checkpoint. Every
+    :data:`SEEN_SNAPSHOT_EVERY` batches the ids are also written as one snapshot, so a batch
+    opens a bounded number of folders however long the stream has run.
     """
     firsts = first_arrivals(batch, "reading_id", "ingested_at", ["reading_id", *columns])
-    seen = read_log(spark, seen_root, SEEN_SCHEMA, before=epoch)
+    seen = read_log_with_snapshots(spark, seen_root, SEEN_SCHEMA, before=epoch)
     fresh = firsts.join(seen, "reading_id", "left_anti").persist()
     write_epoch(fresh.select("reading_id"), seen_root, epoch)
+    if epoch > 0 and epoch % SEEN_SNAPSHOT_EVERY == 0:
+        write_snapshot(seen.unionByName(fresh.select("reading_id")), seen_root, epoch)
     return fresh
 
 

@@ -64,7 +64,9 @@ def _split_source(folder, name, parts):
     return src, slices
 
 
-def test_dedup_resumes_without_duplicates_or_losses(spark, folder):
+@pytest.mark.parametrize("snapshot_every", [20, 1])
+def test_dedup_resumes_without_duplicates_or_losses(spark, folder, monkeypatch, snapshot_every):
+    monkeypatch.setattr(S, "SEEN_SNAPSHOT_EVERY", snapshot_every)
     src, slices = _split_source(folder, "attribute_readings", 3)
     work = tempfile.mkdtemp(prefix="rankforge-run-")
     try:
