@@ -31,6 +31,7 @@ def resolve(name: str):
 
 
 def main(argv=None) -> None:
+    """Parse the command line, run the job and write its result table(s)."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("job", help="module.function, for example survey.rank_statistics_job")
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")

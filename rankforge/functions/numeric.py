@@ -75,4 +75,5 @@ def zero_normalized(col: Column) -> Column:
 
 
 def is_nan(col: Column) -> Column:
+    """True where a double column is NaN."""
     return F.isnan(col)

@@ -15,6 +15,7 @@ def _epoch():
 
 
 def requests(spark: SparkSession, root: str, columns=None) -> DataFrame:
+    """The adoption requests table, optionally pruned to ``columns``."""
     return read_table(spark, root, "adoption_requests", columns)
 
 

@@ -22,6 +22,7 @@ CLASSIFIER_FEATURES = 1024
 
 
 def notes(spark: SparkSession, root: str, columns=("note_id", "body")) -> DataFrame:
+    """The keeper notes table, pruned to ``columns``."""
     return read_table(spark, root, "keeper_notes", list(columns))
 
 
@@ -53,6 +54,7 @@ def resolve_labels(labels: DataFrame) -> DataFrame:
 
 
 def resolve_note_labels(spark: SparkSession, root: str) -> DataFrame:
+    """(note_id, mood, n_labels, conflict): one agreed mood per labelled note, or a conflict flag."""
     return resolve_labels(read_table(spark, root, "note_labels", ["note_id", "mood"]))
 
 
@@ -74,6 +76,7 @@ def mood_pipeline() -> Pipeline:
 
 
 def fit_mood_classifier(spark: SparkSession, root: str) -> PipelineModel:
+    """The mood pipeline (tokenizer, 1,024-bucket hashing, naive Bayes) fitted on the notes with an agreed mood."""
     return mood_pipeline().fit(training_notes(spark, root))
 
 

@@ -21,6 +21,7 @@ READING_COLUMNS = ["reading_id", "panda_id", "attribute", "value", "source", "re
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
+    """The readings table as stored, re-sent and repeated rows included."""
     return read_table(spark, root, "attribute_readings")
 
 
@@ -52,6 +53,7 @@ def keyed_top_k(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 
 
 def heart_rates(spark: SparkSession, root: str) -> DataFrame:
+    """(reading_id, panda_id, attribute, value): first-arrival heart-rate readings of known animals."""
     cells = clean_readings(spark, root, ("panda_id", "attribute", "value"))
     return cells.where((F.col("attribute") == "heart_rate") & F.col("panda_id").isNotNull())
 

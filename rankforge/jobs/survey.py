@@ -55,14 +55,17 @@ def rank_statistics_all_numeric(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_stats_per_column(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship ranks computed one column at a time (the per-column strategy)."""
     return rank_statistics_job(spark, root, strategy="per_column")
 
 
 def rank_stats_grouped_array(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship ranks from one sorted array per column, for narrow columns."""
     return rank_statistics_job(spark, root, strategy="grouped_array")
 
 
 def rank_stats_secondary_sort(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
+    """The flagship ranks with each column routed to one of ``partitions`` partitions and sorted there."""
     return rank_statistics_job(spark, root, strategy="secondary_sort", partitions=partitions)
 
 
@@ -72,6 +75,7 @@ def rank_stats_range_sort(spark: SparkSession, root: str, bucket_rows: int = 409
 
 
 def rank_stats_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship ranks from running sums over (value, freq) rows, for duplicate-heavy columns."""
     return rank_statistics_job(spark, root, strategy="distinct")
 
 

@@ -16,10 +16,12 @@ WIDTH = 512
 
 
 def vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The trait vectors with their labels and sparse features."""
     return read_table(spark, root, "trait_vectors", ["vector_id", "label", "features"])
 
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Trait vectors that train: whole-number label >= 0 and features of width 512."""
     return nb.training_rows(vectors(spark, root), "label", "features", WIDTH)
 
 
@@ -50,6 +52,7 @@ def nb_log_priors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nb_parameters(spark: SparkSession, root: str) -> DataFrame:
+    """(label, feature, log_prior, log_p, log_q) of the model fitted on the training vectors."""
     return nb.model_parameters(training_set(spark, root), "label", "features", WIDTH)
 
 

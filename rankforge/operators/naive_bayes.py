@@ -45,6 +45,7 @@ def label_ok(label: Column) -> Column:
 
 
 def features_ok(df: DataFrame, features: str, width: int) -> Column:
+    """True where the features are not null and have ``width`` entries."""
     size, _, _ = sparse_parts(features, df.schema[features].dataType)
     return F.col(features).isNotNull() & (size == width)
 

@@ -40,6 +40,7 @@ def committed_epochs(spark: SparkSession, root: str, prefix: str = "epoch=") ->
 
 
 def epoch_path(root: str, epoch: int) -> str:
+    """The folder of batch ``epoch`` under ``root``."""
     return f"{root.rstrip('/')}/epoch={epoch}"
 
 

@@ -64,6 +64,7 @@ def start_dedup_readings(spark: SparkSession, source: str, output: str, checkpoi
 
 
 def dedup_readings_result(spark: SparkSession, output: str) -> DataFrame:
+    """Every reading's first arrival written so far."""
     return read_log(spark, output, READINGS)
 
 
@@ -187,6 +188,7 @@ def start_value_frequencies(spark: SparkSession, source: str, output: str, check
 
 
 def value_frequencies_result(spark: SparkSession, output: str) -> DataFrame:
+    """(attribute, value, freq) as of the last completed batch."""
     return read_state(spark, f"{output}/counts", FREQ_SCHEMA)
 
 
@@ -240,6 +242,7 @@ def start_windowed_medians(
 
 
 def windowed_medians_result(spark: SparkSession, output: str) -> DataFrame:
+    """The hourly medians of every window closed so far."""
     return read_log(spark, output, MEDIAN_SCHEMA)
 
 
@@ -271,6 +274,7 @@ def start_note_scoring(
 
 
 def note_scoring_result(spark: SparkSession, output: str) -> DataFrame:
+    """(note_id, raw_prediction, prediction) of every note scored so far."""
     return read_log(spark, output, PREDICTION_SCHEMA)
 
 
@@ -309,6 +313,7 @@ def start_tally_merge(spark: SparkSession, source: str, output: str, checkpoint:
 
 
 def tally_merge_result(spark: SparkSession, output: str) -> DataFrame:
+    """(attribute, value, total_freq, n_batches) as of the last completed batch."""
     return tallies.totals_from_state(read_state(spark, output, CONTRIBUTION_SCHEMA))
 
 
@@ -341,6 +346,7 @@ def start_application_dates(
 
 
 def application_dates_result(spark: SparkSession, parsed: str, quarantine: str) -> DataFrame:
+    """Parsed and quarantined requests so far, with their valid flag."""
     return read_log(spark, parsed, DATE_SCHEMA).unionByName(read_log(spark, quarantine, DATE_SCHEMA))
 
 
@@ -384,4 +390,5 @@ def start_nb_counts(
 
 
 def nb_counts_result(spark: SparkSession, output: str, width: int = 512) -> DataFrame:
+    """The naive Bayes parameters from the counts of every vector seen so far."""
     return nb.parameters_from_counts(read_state(spark, output, COUNT_SCHEMA), width)

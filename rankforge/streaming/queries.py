@@ -21,12 +21,14 @@ def _folders(spark: SparkSession, name: str, *outputs: str) -> tuple[str, ...]:
 
 
 def streaming_dedup_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings read as a stream, each reading_id written once at its first arrival."""
     ckpt, out = _folders(spark, "streaming_dedup_readings", "readings")
     S.run_to_end(S.start_dedup_readings(spark, root, out, ckpt))
     return S.dedup_readings_result(spark, out)
 
 
 def streaming_keyed_top_k(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` largest readings per attribute, kept as bounded state while readings stream in."""
     ckpt, out = _folders(spark, "streaming_keyed_top_k", "top")
     S.run_to_end(S.start_keyed_extremes(spark, root, out, ckpt, k=k, ascending=False))
     return S.keyed_extremes_result(spark, out, list(range(1, k + 1)), ascending=False)
@@ -36,24 +38,28 @@ STREAM_RANKS = [1, 8, 1000]
 
 
 def streaming_rank_statistics(spark: SparkSession, root: str, ranks=STREAM_RANKS) -> DataFrame:
+    """Small ranks per attribute answered from the bounded smallest-values state of a stream."""
     ckpt, out = _folders(spark, "streaming_rank_statistics", "smallest")
     S.run_to_end(S.start_keyed_extremes(spark, root, out, ckpt, k=max(ranks), ascending=True))
     return S.keyed_extremes_result(spark, out, list(ranks), ascending=True)
 
 
 def streaming_value_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Running reading counts per attribute and value over a stream."""
     ckpt, out = _folders(spark, "streaming_value_frequencies", "counts")
     S.run_to_end(S.start_value_frequencies(spark, root, out, ckpt))
     return S.value_frequencies_result(spark, out)
 
 
 def streaming_windowed_medians(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly event-time medians per attribute, closed by a watermark."""
     ckpt, out = _folders(spark, "streaming_windowed_medians", "medians")
     S.run_to_end(S.start_windowed_medians(spark, root, out, ckpt))
     return S.windowed_medians_result(spark, out)
 
 
 def streaming_note_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Mood predictions for notes arriving as a stream, from a classifier trained once beforehand."""
     model = notes.fit_mood_classifier(spark, root)
     ckpt, out = _folders(spark, "streaming_note_scoring", "predictions")
     S.run_to_end(S.start_note_scoring(spark, root, out, ckpt, model))
@@ -61,18 +67,21 @@ def streaming_note_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_tally_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Per-value totals merged from tally batches as they arrive."""
     ckpt, out = _folders(spark, "streaming_tally_merge", "contributions")
     S.run_to_end(S.start_tally_merge(spark, root, out, ckpt))
     return S.tally_merge_result(spark, out)
 
 
 def streaming_application_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Application dates parsed as requests arrive, unusable text routed to quarantine."""
     ckpt, parsed, bad = _folders(spark, "streaming_application_dates", "parsed", "quarantine")
     S.run_to_end(S.start_application_dates(spark, root, parsed, bad, ckpt))
     return S.application_dates_result(spark, parsed, bad)
 
 
 def streaming_nb_train(spark: SparkSession, root: str) -> DataFrame:
+    """Naive Bayes parameters kept current as labelled vectors arrive."""
     ckpt, counts, bad = _folders(spark, "streaming_nb_train", "counts", "quarantine")
     S.run_to_end(S.start_nb_counts(spark, root, counts, bad, ckpt))
     return S.nb_counts_result(spark, counts)
