@@ -216,3 +216,17 @@ def attribute_profile(spark: SparkSession, root: str) -> DataFrame:
         F.min(zero_normalized(F.col("value"))).alias("min_value"),
         F.max(zero_normalized(F.col("value"))).alias("max_value"),
     )
+
+
+def reading_ranks_per_reserve(spark: SparkSession, root: str, ranks=(1, 10, 100)) -> DataFrame:
+    """(reserve_id, reserve_name, attribute, rank, value): reading ranks within each reserve.
+
+    First-arrival readings are joined to the animal register and the reserve list; readings of
+    animals missing from the register, without a reserve, or in an unknown reserve are left
+    out. Both joins are left to adaptive execution, which splits the partitions of a hot animal.
+    """
+    cells = clean_readings(spark, root, ("panda_id", "attribute", "value")).where(F.col("panda_id").isNotNull())
+    animals = read_table(spark, root, "pandas", ["panda_id", "reserve_id"]).where(F.col("reserve_id").isNotNull())
+    reserves = read_table(spark, root, "reserves", ["reserve_id", "reserve_name"])
+    located = cells.join(animals, "panda_id").join(reserves, "reserve_id")
+    return select_ranks(located, ["reserve_id", "reserve_name", "attribute"], list(ranks))
