@@ -3,7 +3,6 @@
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from rankforge.plans.buckets import bucket_column, with_magnitude_bucket
 

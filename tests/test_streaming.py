@@ -6,7 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from rankforge.jobs import adoptions, notes, readings, tallies, traits
+from rankforge.jobs import notes, readings
 from rankforge.jobs.reference import reference_sql
 from rankforge.streaming import jobs as S
 from rankforge.streaming import queries as Q
