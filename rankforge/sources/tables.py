@@ -124,8 +124,9 @@ def read_table(
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Read table ``name`` as a stream of files arriving in the folder ``root``.
 
-    New Parquet files for the table that land in ``root`` are picked up batch by batch; the
-    schema is the declared one, so the stream never infers it.
+    Files named ``<name>.parquet`` followed by anything (``readings.parquet.0001``, ...) that
+    land in ``root`` are picked up in arrival order, ``max_files_per_trigger`` per micro-batch;
+    the schema is the declared one, so the stream never infers it.
     """
     if name not in SCHEMAS:
         raise ValueError(f"unknown table {name!r}")
