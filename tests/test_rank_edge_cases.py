@@ -182,3 +182,15 @@ def test_positions_for_many_keys_match_sorting(spark):
     for k, vals in per.items():
         for pos, (_, _, i) in enumerate(sorted(vals), start=1):
             assert got[(k, i)] == pos
+
+
+def test_positions_for_many_keys_with_close_values(spark):
+    from rankforge.operators.positions import sorted_positions
+
+    # Distinct values close enough to share magnitude buckets, with ids in the opposite order.
+    rows = [(k, 1.0 + i * 1e-9, 10_000 - i) for k in range(300) for i in range(5)]
+    df = spark.createDataFrame(rows, "k int, value double, id long")
+    got = {(r["k"], r["id"]): r["position"] for r in sorted_positions(df, ["k"], ["value", "id"]).collect()}
+    for k in range(300):
+        for i in range(5):
+            assert got[(k, 10_000 - i)] == i + 1
