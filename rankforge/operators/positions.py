@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankforge.functions.numeric import is_measure_type
 from rankforge.plans import buckets as B
 
 POSITION_BUCKET_ROWS = 1_000_000
@@ -56,27 +57,41 @@ def sorted_positions(
 
 
 def _positions_by_magnitude(df: DataFrame, keys: list, order_cols: list, position: str) -> DataFrame:
-    """Positions for many keys: ranges from magnitude buckets of the first sort column.
+    """Positions for many keys: ranges from magnitude buckets of the sort columns.
 
-    Offsets come in two levels (coarse buckets per key, fine buckets per coarse bucket), so no
-    task holds a whole key; rows sharing one value of the first sort column share a bucket.
+    Rows are ranged by the magnitude bucket of the first sort column. A bucket that holds a
+    single value (a heavy tie) is ordered by the remaining sort columns alone, so it is split
+    further by the magnitude bucket of the second one (when it is numeric); buckets holding
+    several values stay one range. Offsets come in two levels (coarse buckets per key, fine ranges per coarse bucket),
+    so no task holds a whole key.
     """
+    fine = ["_bucket", "_tie"]
     bucketed = B.with_magnitude_bucket(df.withColumn("_v", F.col(order_cols[0]).cast("double")), "_v", "_bucket")
+    numeric_tie = len(order_cols) > 1 and is_measure_type(df.schema[order_cols[1]].dataType)
+    if numeric_tie:
+        single = bucketed.groupBy(*keys, "_bucket").agg((F.min("_v") == F.max("_v")).alias("_single"))
+        tie = B.with_magnitude_bucket(
+            bucketed.join(single, [*keys, "_bucket"]).withColumn("_t", F.col(order_cols[1]).cast("double")),
+            "_t",
+            "_tb",
+        )
+        bucketed = tie.withColumn("_tie", F.when(F.col("_single"), F.col("_tb")).otherwise(F.lit(0).cast("long")))
+    else:
+        bucketed = bucketed.withColumn("_tie", F.lit(0).cast("long"))
     bucketed = bucketed.withColumn("_coarse", F.shiftright(F.col("_bucket"), B.MAGNITUDE_BITS - B.COARSE_BITS))
-    per_bucket = bucketed.groupBy(*keys, "_coarse", "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    per_bucket = bucketed.groupBy(*keys, "_coarse", *fine).agg(F.count(F.lit(1)).alias("_cnt"))
     per_coarse = per_bucket.groupBy(*keys, "_coarse").agg(F.sum("_cnt").alias("_ccnt"))
     wc = Window.partitionBy(*keys).orderBy("_coarse").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     coarse_offsets = per_coarse.select(*keys, "_coarse", (F.sum("_ccnt").over(wc) - F.col("_ccnt")).alias("_coff"))
-    wf = Window.partitionBy(*keys, "_coarse").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fine = per_bucket.select(*keys, "_coarse", "_bucket", (F.sum("_cnt").over(wf) - F.col("_cnt")).alias("_foff"))
-    offsets = fine.join(coarse_offsets, [*keys, "_coarse"]).select(
-        *keys, "_bucket", (F.col("_coff") + F.col("_foff")).alias("_offset")
-    )
-    joined = bucketed.join(offsets, [*keys, "_bucket"], "inner")
-    wb = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c).asc() for c in order_cols])
-    return joined.withColumn(position, (F.row_number().over(wb) + F.col("_offset")).cast("long")).drop(
-        "_bucket", "_coarse", "_offset", "_v"
+    wf = Window.partitionBy(*keys, "_coarse").orderBy(*fine).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = per_bucket.select(*keys, "_coarse", *fine, (F.sum("_cnt").over(wf) - F.col("_cnt")).alias("_foff"))
+    offsets = within.join(coarse_offsets, [*keys, "_coarse"]).select(
+        *keys, *fine, (F.col("_coff") + F.col("_foff")).alias("_offset")
     )
+    joined = bucketed.join(offsets, [*keys, *fine], "inner")
+    wb = Window.partitionBy(*keys, *fine).orderBy(*[F.col(c).asc() for c in order_cols])
+    out = joined.withColumn(position, (F.row_number().over(wb) + F.col("_offset")).cast("long"))
+    return out.drop("_bucket", "_tie", "_tb", "_single", "_coarse", "_offset", "_v", "_t")
 
 
 def top_k_rows(

@@ -194,3 +194,22 @@ def test_positions_for_many_keys_with_close_values(spark):
     for k in range(300):
         for i in range(5):
             assert got[(k, 10_000 - i)] == i + 1
+
+
+def test_positions_for_many_keys_with_heavy_ties(spark):
+    from rankforge.operators.positions import sorted_positions
+
+    # One value held by most rows of every key, plus a few close values and -0.0 / 0.0 ties.
+    rows = []
+    for k in range(300):
+        for i in range(12):
+            v = 5.0 if i < 8 else (5.0 + (i - 7) * 1e-12 if i < 10 else (-0.0 if i == 10 else 0.0))
+            rows.append((k, v, (k * 7919 + i * 104729) % 100_003))
+    df = spark.createDataFrame(rows, "k int, value double, id long")
+    got = {(r["k"], r["id"]): r["position"] for r in sorted_positions(df, ["k"], ["value", "id"]).collect()}
+    per = {}
+    for k, v, i in rows:
+        per.setdefault(k, []).append((0.0 if v == 0 else v, i))
+    for k, vals in per.items():
+        for pos, (_, i) in enumerate(sorted(vals), start=1):
+            assert got[(k, i)] == pos
