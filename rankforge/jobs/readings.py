@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from rankforge.functions.keys import normalize_name
 from rankforge.functions.numeric import zero_normalized
-from rankforge.operators.dedup import first_arrivals, latest_per_key
+from rankforge.operators.dedup import first_arrivals, latest_per_key, upsert_latest
 from rankforge.operators.profiles import keyed_value_frequencies
 from rankforge.plans.iterative import iterative_select
 from rankforge.plans.selection import select_ranks
+from rankforge.plans.writes import read_latest, write_version
 from rankforge.sources.tables import read_table
 
 READING_COLUMNS = ["reading_id", "panda_id", "attribute", "value", "source", "read_at", "ingested_at"]
@@ -230,3 +231,21 @@ def reading_ranks_per_reserve(spark: SparkSession, root: str, ranks=(1, 10, 100)
     reserves = read_table(spark, root, "reserves", ["reserve_id", "reserve_name"])
     located = cells.join(animals, "panda_id").join(reserves, "reserve_id")
     return select_ranks(located, ["reserve_id", "reserve_name", "attribute"], list(ranks))
+
+
+def upsert_latest_readings(spark: SparkSession, root: str, state: str) -> DataFrame:
+    """Merge the readings in ``root`` into the current-state table at ``state``; returns the new state.
+
+    The state is a versioned table (see :mod:`rankforge.plans.writes`): the newest complete
+    version is read, each (panda_id, attribute) keeps its newest reading by (read_at,
+    reading_id), and the result is written as the next version. Applying the same readings
+    again gives the same rows.
+    """
+    updates = latest_reading_per_panda_attribute(spark, root)
+    try:
+        current = read_latest(spark, state)
+    except FileNotFoundError:
+        current = spark.createDataFrame([], updates.schema)
+    merged = upsert_latest(current, updates, ["panda_id", "attribute"], ["read_at", "reading_id"], LATEST_COLUMNS)
+    write_version(merged, state)
+    return read_latest(spark, state)

@@ -37,3 +37,14 @@ def test_cli_writes_model_and_quarantine(spark, data_root):
     cli.main(["traits.nb_train_with_quarantine", "--tables", f"{data_root}/sf0.01", "--output", out])
     assert read_latest(spark, out + "/result").count() % 512 == 0
     assert read_latest(spark, out + "/quarantine").count() > 0
+
+
+def test_latest_readings_upsert_is_idempotent(spark, data_root):
+    from rankforge.jobs import readings
+
+    state = tempfile.mkdtemp(prefix="rankforge-state-") + "/latest"
+    first = sorted(tuple(r) for r in readings.upsert_latest_readings(spark, f"{data_root}/sf0.001", state).collect())
+    again = sorted(tuple(r) for r in readings.upsert_latest_readings(spark, f"{data_root}/sf0.001", state).collect())
+    assert first == again
+    want = sorted(tuple(r) for r in readings.latest_reading_per_panda_attribute(spark, f"{data_root}/sf0.001").collect())
+    assert first == want
