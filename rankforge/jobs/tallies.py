@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rankforge.functions.numeric import zero_normalized
 from rankforge.jobs.readings import clean_tallies, lower_median_rank
 from rankforge.plans.selection import select_ranks
+from rankforge.plans.writes import read_latest, write_version
 
 WEIGHTED_RANKS = [1, 2, 100, 10000, 1000000, 50000000]
 
@@ -56,3 +57,20 @@ def tally_value_totals(spark: SparkSession, root: str) -> DataFrame:
     """
     rows = clean_tallies(spark, root).dropDuplicates(["tally_id"])
     return totals_from_state(batch_contributions(rows))
+
+
+def merge_tally_totals(spark: SparkSession, root: str, state: str) -> DataFrame:
+    """Merge the tally batches in ``root`` into the totals state at ``state``; returns the totals.
+
+    The state is a versioned table of per-(attribute, value, batch) counts. The batches being
+    merged replace whatever the state held for the same batch ids, so a batch merged twice
+    counts once; other batches are kept. The new state is written as the next version.
+    """
+    incoming = batch_contributions(clean_tallies(spark, root).dropDuplicates(["tally_id"]))
+    try:
+        current = read_latest(spark, state).select(*incoming.columns)
+    except FileNotFoundError:
+        current = spark.createDataFrame([], incoming.schema)
+    kept = current.join(incoming.select("batch_id").distinct(), "batch_id", "left_anti")
+    write_version(kept.select(*incoming.columns).unionByName(incoming), state)
+    return totals_from_state(read_latest(spark, state))

@@ -48,3 +48,13 @@ def test_latest_readings_upsert_is_idempotent(spark, data_root):
     assert first == again
     want = sorted(tuple(r) for r in readings.latest_reading_per_panda_attribute(spark, f"{data_root}/sf0.001").collect())
     assert first == want
+
+
+def test_tally_merge_counts_a_batch_once(spark, data_root):
+    from rankforge.jobs import tallies
+
+    state = tempfile.mkdtemp(prefix="rankforge-state-") + "/totals"
+    folder = f"{data_root}/sf0.001"
+    once = sorted(tuple(r) for r in tallies.merge_tally_totals(spark, folder, state).collect())
+    twice = sorted(tuple(r) for r in tallies.merge_tally_totals(spark, folder, state).collect())
+    assert once == twice == sorted(tuple(r) for r in tallies.tally_value_totals(spark, folder).collect())
