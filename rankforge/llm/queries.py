@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankforge.llm import bpe, decontamination, line_dedup, quality_rules, simhash
+from rankforge.llm import bpe, decontamination, html_text, line_dedup, quality_rules, simhash, suffix_dedup, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -66,3 +66,37 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document; a fifth of the ids is held out of training to measure accuracy."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit(docs, read(spark, folder, "labels").filter(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+        "toxic_spans",
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = html_text.extract_main_text(read(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("bigint").alias("n_chars"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes that an earlier one has."""
+    cut = suffix_dedup.cut_repeated_strings(read(spark, folder, "documents"))
+    removed = F.aggregate("removed_spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
