@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankforge.llm import bpe, decontamination, html_text, line_dedup, quality_rules, simhash, suffix_dedup, toxicity
+from rankforge.llm import (
+    bpe,
+    cotraining,
+    decontamination,
+    html_text,
+    line_dedup,
+    quality_rules,
+    simhash,
+    suffix_dedup,
+    surrogates,
+    toxicity,
+)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -100,3 +111,17 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with personal data and keys replaced; the secret is read from SURROGATE_KEY."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.replace_entities(docs, os.environ.get("SURROGATE_KEY", "development"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Co-trained quality score of each document, from its text and from its language and source."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    record = ["lang", "source"]
+    model = cotraining.fit(docs, read(spark, folder, "labels"), record)
+    return cotraining.score_quality(docs, model, record).drop("text")

@@ -153,7 +153,7 @@ def _send_stretches(length: int, buckets: int):
                 yield _batch(rows, ["bucket", "data", "sizes", "ids", "starts"], [pa.int32(), *[pa.binary()] * 4])
 
         for batch in batches:
-            ids, texts, opened = (batch.column(i).to_pylist() for i in range(3))
+            ids, texts, opened = (batch.column(i).to_pylist() for i in (0, 1, 3))
             for start, end in slices(texts, _SLICE):
                 data = [_encoded(t) for t in texts[start:end]]
                 owner, begins, strings, anchors, runs = anchored_runs(data, length)
@@ -252,15 +252,13 @@ def cut_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         .agg(F.collect_list("covered").alias("covered"), F.collect_list("open").alias("open"))
     )
     judged = texts.join(settled, "id", "left")
-    stretches = judged.filter("id IS NOT NULL").select("id", "text", "open")
-    spans = (
-        stretches.mapInArrow(_send_stretches(length, buckets), "bucket int, data binary, sizes binary, ids binary, starts binary")
+    spans = (  # reads all columns of the same join as below, so Spark shuffles the texts once for both
+        judged.mapInArrow(_send_stretches(length, buckets), "bucket int, data binary, sizes binary, ids binary, starts binary")
         .repartition(buckets // 2, "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(_settle_stretches(length), "id bigint, start bigint, end bigint")
         .groupBy("id")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
-    found = judged.select("id", "text", "covered").join(spans, "id", "left")
-    cut = add_columns(found, ["text", "covered", "spans"], _FIELDS, lambda: _cut(length))
+    cut = add_columns(judged.join(spans, "id", "left"), ["text", "covered", "spans"], _FIELDS, lambda: _cut(length))
     return cut.select(F.col("id").alias(doc_id), "n_bytes", "removed_spans", "kept_bytes")
