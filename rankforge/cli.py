@@ -2,6 +2,8 @@
 
     python -m rankforge.cli survey.rank_statistics_job --tables /data/reserve --output /out/ranks
 
+    python -m rankforge.cli tallies.merge_tally_totals --tables /data/reserve --state /out/totals
+
 The job is named ``<module>.<function>`` within :mod:`rankforge.jobs` (or
 ``streaming.queries.<function>`` for the available-now streaming jobs). Jobs returning two
 tables (parsed rows and their quarantine) write them to ``<output>/result`` and
@@ -35,9 +37,14 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("job", help="module.function, for example survey.rank_statistics_job")
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
-    parser.add_argument("--output", required=True, help="folder receiving the versioned result")
+    target = parser.add_mutually_exclusive_group(required=True)
+    target.add_argument("--output", help="folder receiving the versioned result")
+    target.add_argument("--state", help="folder of the state table that the job merges its input into")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"rankforge {args.job}").getOrCreate()
+    if args.state:
+        resolve(args.job)(spark, args.tables, args.state)
+        return
     result = resolve(args.job)(spark, args.tables)
     if isinstance(result, tuple):
         parsed, quarantine = result

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from rankforge.functions.numeric import trim_space
 
-MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+
+
+def utc_date(moment: Column) -> Column:
+    """The calendar date of a timestamp in UTC, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(moment) / (24 * 3600 * 1_000_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 
 def parse_mdy(text: Column) -> Column:

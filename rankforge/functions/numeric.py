@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A decimal or exponent number in ASCII digits, with an optional sign.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The white-space characters trimmed from text: space, tab, newline, vertical tab, form feed,
 # carriage return.
-_EDGE_SPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
+_EDGE_SPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z"
 
 NUMERIC_TYPES = (
     T.ByteType,
@@ -74,6 +74,11 @@ def zero_normalized(col: Column) -> Column:
     return F.when(col == 0, F.lit(0.0)).otherwise(col)
 
 
+def whole_part(dividend: Column, divisor: int) -> Column:
+    """Quotient of whole numbers without its fraction, exact at any size."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def is_nan(col: Column) -> Column:
     """True where a double column is NaN."""
     return F.isnan(col)

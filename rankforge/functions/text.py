@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SEPARATOR = "[ \\t\\n\\r\\f\\x0B]"
-_TRAILING_SEPARATORS = _SEPARATOR + "+$"
+_TRAILING_SEPARATORS = _SEPARATOR + "+\\z"
 
 
 def tokenize(text: Column) -> Column:

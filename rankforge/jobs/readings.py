@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankforge.functions.dates import utc_date
 from rankforge.functions.keys import normalize_name
-from rankforge.functions.numeric import zero_normalized
+from rankforge.functions.numeric import whole_part, zero_normalized
 from rankforge.operators.dedup import first_arrivals, latest_per_key, upsert_latest
 from rankforge.operators.profiles import keyed_value_frequencies
 from rankforge.plans.iterative import iterative_select
@@ -66,7 +67,7 @@ def keyed_rank_stats_by_panda(spark: SparkSession, root: str) -> DataFrame:
 
 def _decile_ranks(n):
     # ceil(q * n / 10) for q = 1..9, in integer arithmetic.
-    return F.array(*[((n * q + 9) / 10).cast("long") for q in range(1, 10)])
+    return F.array(*[whole_part(n * q + 9, 10) for q in range(1, 10)])
 
 
 def rank_statistics_deciles(spark: SparkSession, root: str) -> DataFrame:
@@ -75,20 +76,20 @@ def rank_statistics_deciles(spark: SparkSession, root: str) -> DataFrame:
     stats = select_ranks(cells, ["attribute"], _decile_ranks, with_size=True)
     qs = F.explode(F.array(*[F.lit(q) for q in range(1, 10)]))
     per_q = stats.select("attribute", "rank", "value", "n", qs.alias("q"))
-    return per_q.where(F.col("rank") == ((F.col("n") * F.col("q") + 9) / 10).cast("long")).select(
+    return per_q.where(F.col("rank") == whole_part(F.col("n") * F.col("q") + 9, 10)).select(
         "attribute", "q", "rank", "value"
     )
 
 
 def lower_median_rank(n):
     """array with the lower-median rank ceil(n/2)."""
-    return F.array(((n + 1) / 2).cast("long"))
+    return F.array(whole_part(n + 1, 2))
 
 
 def median_per_attribute_month(spark: SparkSession, root: str) -> DataFrame:
     """(attribute, month, n, median): lower median per attribute and UTC calendar month of read_at."""
     cells = clean_readings(spark, root, ("attribute", "value", "read_at")).withColumn(
-        "month", F.trunc(F.to_date("read_at"), "month")
+        "month", F.trunc(utc_date(F.col("read_at")), "month")
     )
     stats = select_ranks(cells, ["attribute", "month"], lower_median_rank, with_size=True)
     return stats.select("attribute", "month", "n", F.col("value").alias("median"))
@@ -124,7 +125,7 @@ def iterative_rank_selection(spark: SparkSession, root: str, settle_rows: int =
 
     def ranks(n):
         return F.array_distinct(
-            F.array(((n + 99) / 100).cast("long"), ((n + 1) / 2).cast("long"), ((n * 99 + 99) / 100).cast("long"))
+            F.array(whole_part(n + 99, 100), whole_part(n + 1, 2), whole_part(n * 99 + 99, 100))
         )
 
     return iterative_select(cells, ["attribute"], ranks, settle_rows=settle_rows)
@@ -194,7 +195,7 @@ def late_readings_by_day(spark: SparkSession, root: str) -> DataFrame:
     """(day, n_readings, n_late, max_lag_seconds) per UTC day of read_at; late means over 24 hours."""
     firsts = first_arrivals(readings(spark, root), "reading_id", "ingested_at", ["reading_id", "read_at", "ingested_at"])
     lag_us = F.unix_micros("ingested_at") - F.unix_micros("read_at")
-    per_row = firsts.select(F.to_date("read_at").alias("day"), lag_us.alias("lag_us"))
+    per_row = firsts.select(utc_date(F.col("read_at")).alias("day"), lag_us.alias("lag_us"))
     return per_row.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.count_if(F.col("lag_us") > 24 * 3600 * 1_000_000).alias("n_late"),
@@ -238,14 +239,18 @@ def upsert_latest_readings(spark: SparkSession, root: str, state: str) -> DataFr
 
     The state is a versioned table (see :mod:`rankforge.plans.writes`): the newest complete
     version is read, each (panda_id, attribute) keeps its newest reading by (read_at,
-    reading_id), and the result is written as the next version. Applying the same readings
+    reading_id), and the result is written as the next version. Of two copies of a reading the one
+    that arrived first counts, also if they come in different loads. Applying the same readings
     again gives the same rows.
     """
-    updates = latest_reading_per_panda_attribute(spark, root)
+    cells = clean_readings(spark, root, ("panda_id", "attribute", "value", "read_at", "ingested_at"))
+    cells = cells.where(F.col("panda_id").isNotNull()).withColumn("earliness", -F.unix_micros("ingested_at"))
+    keys, order = ["panda_id", "attribute"], ["read_at", "reading_id", "earliness"]
+    columns = [*LATEST_COLUMNS, "earliness"]
+    updates = latest_per_key(cells, keys, order, columns)
     try:
         current = read_latest(spark, state)
     except FileNotFoundError:
         current = spark.createDataFrame([], updates.schema)
-    merged = upsert_latest(current, updates, ["panda_id", "attribute"], ["read_at", "reading_id"], LATEST_COLUMNS)
-    write_version(merged, state)
-    return read_latest(spark, state)
+    write_version(upsert_latest(current, updates, keys, order, columns), state)
+    return read_latest(spark, state).drop("earliness")

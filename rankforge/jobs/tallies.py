@@ -53,24 +53,24 @@ def totals_from_state(state: DataFrame) -> DataFrame:
 def tally_value_totals(spark: SparkSession, root: str) -> DataFrame:
     """(attribute, value, total_freq, n_batches): tallies merged batch by batch into running totals.
 
-    A tally row delivered twice (same tally_id) counts once.
+    Every tally row has a tally_id of its own.
     """
-    rows = clean_tallies(spark, root).dropDuplicates(["tally_id"])
-    return totals_from_state(batch_contributions(rows))
+    return totals_from_state(batch_contributions(clean_tallies(spark, root)))
 
 
 def merge_tally_totals(spark: SparkSession, root: str, state: str) -> DataFrame:
-    """Merge the tally batches in ``root`` into the totals state at ``state``; returns the totals.
+    """Merge the tallies in ``root`` into the totals state at ``state``; returns the totals.
 
-    The state is a versioned table of per-(attribute, value, batch) counts. The batches being
-    merged replace whatever the state held for the same batch ids, so a batch merged twice
-    counts once; other batches are kept. The new state is written as the next version.
+    The state is a versioned table of the tally rows merged so far. A tally_id that the state has
+    is not added again, so a batch may come in several loads, and a load may be repeated. The new
+    state is written as the next version.
     """
-    incoming = batch_contributions(clean_tallies(spark, root).dropDuplicates(["tally_id"]))
+    columns = ["tally_id", "batch_id", "attribute", "value", "freq"]
+    incoming = clean_tallies(spark, root).select(*columns).dropDuplicates(["tally_id"])
     try:
-        current = read_latest(spark, state).select(*incoming.columns)
+        current = read_latest(spark, state).select(*columns)
     except FileNotFoundError:
         current = spark.createDataFrame([], incoming.schema)
-    kept = current.join(incoming.select("batch_id").distinct(), "batch_id", "left_anti")
-    write_version(kept.select(*incoming.columns).unionByName(incoming), state)
-    return totals_from_state(read_latest(spark, state))
+    fresh = incoming.join(current.select("tally_id"), "tally_id", "left_anti").select(*columns)
+    write_version(current.unionByName(fresh), state)
+    return totals_from_state(batch_contributions(read_latest(spark, state)))

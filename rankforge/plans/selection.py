@@ -81,7 +81,7 @@ def validate_ranks(ranks: Sequence[int]) -> list[int]:
 def rank_array(ranks: RankSpec, n: Column) -> Column:
     """array<bigint> of the ranks wanted for a key of size ``n``."""
     if callable(ranks):
-        return ranks(n)
+        return F.array_distinct(ranks(n))
     if not ranks:
         return F.array().cast("array<bigint>")
     return F.array(*[F.lit(r).cast("long") for r in ranks])

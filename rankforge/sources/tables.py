@@ -122,17 +122,15 @@ def read_table(
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read table ``name`` as a stream of files arriving in the folder ``root``.
+    """Read table ``name`` as a stream of the files arriving in or below the folder ``root``.
 
-    Files named ``<name>.parquet`` followed by anything (``readings.parquet.0001``, ...) that
-    land in ``root`` are picked up in arrival order, ``max_files_per_trigger`` per micro-batch;
-    the schema is the declared one, so the stream never infers it.
+    The table may be a file ``<name>.parquet``, a folder of that name with part files, or several
+    of either with something after the name (``readings.parquet.0001``, ...). Files are picked up
+    in arrival order, ``max_files_per_trigger`` per micro-batch; the schema is the declared one, so
+    the stream never infers it. A table of which there is nothing yet is an error.
     """
     if name not in SCHEMAS:
         raise ValueError(f"unknown table {name!r}")
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet*")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(root)
-    )
+    files = f"{table_path(root, name)}*"
+    spark.read.schema(SCHEMAS[name]).parquet(files)  # fails if nothing is there
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(files)
