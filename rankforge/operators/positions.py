@@ -1,11 +1,10 @@
 """Global sorted positions and top-k rows per key.
 
 :func:`sorted_positions` gives every row its 1-based position in its key's ascending order
-without a window over the whole key: rows are split into frozen ranges of the sort key
-(:mod:`rankforge.plans.buckets`), ranges are counted, a running sum over the small count table
-gives each range's offset, and a ``row_number`` within each range plus the broadcast offset is
-the position. Ties in the sort key can be split across ranges when a tie-break column is part
-of the order, so even one value held by a third of the rows is spread over many tasks.
+without a window over the whole key: one range shuffle by key and sort columns puts all rows in
+order over many tasks, each row notes its place in its task, and counts per (range, key) turn that
+into the position. A unique column at the end of the order lets even one value held by a third
+of the rows spread over many tasks.
 """
 
 from __future__ import annotations
@@ -16,10 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankforge.functions.numeric import is_measure_type
-from rankforge.plans import buckets as B
+from rankforge.plans.reuse import materialize
 
 POSITION_BUCKET_ROWS = 1_000_000
+# monotonically_increasing_id() keeps a row's place in its task in so many low bits.
+_ROW_BITS = 33
 
 
 def sorted_positions(
@@ -33,65 +33,25 @@ def sorted_positions(
     """``df`` plus a bigint ``position``: 1..N per key in ascending order of ``order_cols``.
 
     Rows with equal ``order_cols`` take consecutive positions in an unspecified order; put a
-    unique column last in ``order_cols`` to fix it. Null sort keys are not allowed.
+    unique column last in ``order_cols`` to fix it. ``bucket_rows`` is the number of rows per range.
     """
     keys = list(keys)
-    order_cols = list(order_cols)
-    sizes = df.groupBy(*keys).count().limit(B.MAX_BUCKETED_KEYS + 1).collect()
-    if len(sizes) > B.MAX_BUCKETED_KEYS:
-        return _positions_by_magnitude(df, keys, order_cols, position)
-    nk = len(keys)
-    counts = {tuple(r[:nk]): r["count"] for r in sizes}
-    wanted = {k: min(B.MAX_BUCKETS_PER_KEY, max(1, math.ceil(c / max(1, bucket_rows)))) for k, c in counts.items()}
-    bounds = B.sample_boundaries(df, keys, order_cols, wanted, counts)
-    bucketed = df.withColumn("_bucket", B.bucket_column(keys, order_cols, bounds))
-    per_bucket = bucketed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = per_bucket.select(*keys, "_bucket", (F.sum("_cnt").over(w) - F.col("_cnt")).alias("_offset"))
-    # At most keys x buckets rows.
-    joined = bucketed.join(F.broadcast(offsets), [*keys, "_bucket"], "inner")
-    wb = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c).asc() for c in order_cols])
-    return joined.withColumn(position, (F.row_number().over(wb) + F.col("_offset")).cast("long")).drop(
-        "_bucket", "_offset"
-    )
-
-
-def _positions_by_magnitude(df: DataFrame, keys: list, order_cols: list, position: str) -> DataFrame:
-    """Positions for many keys: ranges from magnitude buckets of the sort columns.
-
-    Rows are ranged by the magnitude bucket of the first sort column. A bucket that holds a
-    single value (a heavy tie) is ordered by the remaining sort columns alone, so it is split
-    further by the magnitude bucket of the second one (when it is numeric); buckets holding
-    several values stay one range. Offsets come in two levels (coarse buckets per key, fine ranges per coarse bucket),
-    so no task holds a whole key.
-    """
-    fine = ["_bucket", "_tie"]
-    bucketed = B.with_magnitude_bucket(df.withColumn("_v", F.col(order_cols[0]).cast("double")), "_v", "_bucket")
-    numeric_tie = len(order_cols) > 1 and is_measure_type(df.schema[order_cols[1]].dataType)
-    if numeric_tie:
-        single = bucketed.groupBy(*keys, "_bucket").agg((F.min("_v") == F.max("_v")).alias("_single"))
-        tie = B.with_magnitude_bucket(
-            bucketed.join(single, [*keys, "_bucket"]).withColumn("_t", F.col(order_cols[1]).cast("double")),
-            "_t",
-            "_tb",
-        )
-        bucketed = tie.withColumn("_tie", F.when(F.col("_single"), F.col("_tb")).otherwise(F.lit(0).cast("long")))
-    else:
-        bucketed = bucketed.withColumn("_tie", F.lit(0).cast("long"))
-    bucketed = bucketed.withColumn("_coarse", F.shiftright(F.col("_bucket"), B.MAGNITUDE_BITS - B.COARSE_BITS))
-    per_bucket = bucketed.groupBy(*keys, "_coarse", *fine).agg(F.count(F.lit(1)).alias("_cnt"))
-    per_coarse = per_bucket.groupBy(*keys, "_coarse").agg(F.sum("_cnt").alias("_ccnt"))
-    wc = Window.partitionBy(*keys).orderBy("_coarse").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    coarse_offsets = per_coarse.select(*keys, "_coarse", (F.sum("_ccnt").over(wc) - F.col("_ccnt")).alias("_coff"))
-    wf = Window.partitionBy(*keys, "_coarse").orderBy(*fine).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = per_bucket.select(*keys, "_coarse", *fine, (F.sum("_cnt").over(wf) - F.col("_cnt")).alias("_foff"))
-    offsets = within.join(coarse_offsets, [*keys, "_coarse"]).select(
-        *keys, *fine, (F.col("_coff") + F.col("_foff")).alias("_offset")
-    )
-    joined = bucketed.join(offsets, [*keys, *fine], "inner")
-    wb = Window.partitionBy(*keys, *fine).orderBy(*[F.col(c).asc() for c in order_cols])
-    out = joined.withColumn(position, (F.row_number().over(wb) + F.col("_offset")).cast("long"))
-    return out.drop("_bucket", "_tie", "_tb", "_single", "_coarse", "_offset", "_v", "_t")
+    ranges = max(1, math.ceil(df.count() / max(1, bucket_rows)))
+    sorted_rows = df.repartitionByRange(ranges, *keys, *order_cols).sortWithinPartitions(*keys, *order_cols)
+    # Written once, so that every later pass sees the same ranges.
+    placed = materialize(sorted_rows.withColumn("_row", F.monotonically_increasing_id()), "positions")
+    placed = placed.withColumn("_range", F.shiftright("_row", _ROW_BITS))
+    counts = placed.groupBy(*keys, "_range").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_count"))
+    w = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shift = F.sum("_count").over(w) - F.col("_count") - F.col("_first") + 1
+    # At most one row per key and range; null is a key like any other.
+    names = [f"_key{i}" for i in range(len(keys))]
+    shifts = counts.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], F.col("_range").alias("_at"), shift.alias("_shift"))
+    same = F.col("_range") == F.col("_at")
+    for k, n in zip(keys, names):
+        same = same & F.col(k).eqNullSafe(F.col(n))
+    out = placed.join(shifts, same).withColumn(position, F.col("_row") + F.col("_shift"))
+    return out.drop("_row", "_range", "_at", "_shift", *names)
 
 
 def top_k_rows(

@@ -1,134 +1,16 @@
-"""Frozen value-range buckets.
+"""Order-preserving value buckets.
 
 Several exact operators split one key's ordered values into contiguous ranges so that no task
-has to hold a whole key. The ranges come from a seeded sample of the data, are brought to the
-driver once (their size is the number of buckets, not of rows) and are then compiled into a
-binary-search ``CASE WHEN`` expression, so every later pass assigns each row to the same
-bucket. The ranges affect only the balance of the work, never the answer: equal sort keys
-always share a bucket, and bucket order is sort order.
-
-Do not derive ranges from ``repartitionByRange`` and ``spark_partition_id()`` instead: the
-range partitioner re-samples and adaptive execution may coalesce partitions between passes.
+has to hold a whole key. A magnitude bucket is computed from the value alone, so every pass puts
+a row in the same bucket without sampling the data. Buckets affect only the balance of the work,
+never the answer: equal values share a bucket, and bucket order is value order.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from typing import Any
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KeyTuple = tuple[Any, ...]
-
-# Keys whose boundaries are compiled into one expression; beyond this the plan grows too large.
-MAX_BUCKETED_KEYS = 256
-# Buckets per key; boundaries per key are one fewer.
-MAX_BUCKETS_PER_KEY = 512
-
-
-def _sort_key(v: Any) -> tuple[int, Any]:
-    # Python's own sort mishandles NaN; order it above every number as Spark does.
-    if isinstance(v, float) and math.isnan(v):
-        return (1, 0.0)
-    return (0, v)
-
-
-def _key_match(keys: Sequence[str], key: KeyTuple) -> Column:
-    cond = None
-    for name, v in zip(keys, key):
-        c = F.col(name).isNull() if v is None else (F.col(name) == F.lit(v))
-        cond = c if cond is None else cond & c
-    return cond if cond is not None else F.lit(True)
-
-
-def sample_boundaries(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_cols: Sequence[str],
-    buckets: Mapping[KeyTuple, int],
-    counts: Mapping[KeyTuple, int],
-    *,
-    seed: int = 17,
-    oversample: int = 24,
-) -> dict[KeyTuple, list[tuple[Any, ...]]]:
-    """Sorted, distinct boundary tuples over ``order_cols`` for each key in ``buckets``.
-
-    ``buckets[k]`` is the number of ranges wanted for key ``k`` and ``counts[k]`` its row
-    count. About ``oversample`` rows per range are sampled per key, so the driver receives
-    at most ``oversample * sum(buckets)`` small rows.
-    """
-    wanted = {k: b for k, b in buckets.items() if b > 1}
-    if not wanted:
-        return {}
-    if len(wanted) > MAX_BUCKETED_KEYS:
-        raise ValueError(f"{len(wanted)} keys need value ranges; at most {MAX_BUCKETED_KEYS} are supported")
-    fraction = None
-    for k, b in wanted.items():
-        f = min(1.0, oversample * b / max(1, counts[k]))
-        c = F.when(_key_match(keys, k), F.lit(f))
-        fraction = c if fraction is None else fraction.when(_key_match(keys, k), F.lit(f))
-    fraction = fraction.otherwise(F.lit(0.0))
-    rows = (
-        df.where(F.rand(seed) < fraction)
-        .select(*keys, *order_cols)
-        .collect()
-    )
-    per_key: dict[KeyTuple, list[tuple[Any, ...]]] = {}
-    nk = len(keys)
-    for r in rows:
-        per_key.setdefault(tuple(r[:nk]), []).append(tuple(r[nk:]))
-    out: dict[KeyTuple, list[tuple[Any, ...]]] = {}
-    for k, sample in per_key.items():
-        sample.sort(key=lambda t: tuple(_sort_key(v) for v in t))
-        b = wanted[k]
-        picks = []
-        for i in range(1, b):
-            t = sample[min(len(sample) - 1, (i * len(sample)) // b)]
-            if not picks or picks[-1] != t:
-                picks.append(t)
-        out[k] = picks
-    return out
-
-
-def _greater(order_cols: Sequence[Column], bound: tuple[Any, ...]) -> Column:
-    """(order_cols) > bound, lexicographically, with Spark's ordering (NaN largest)."""
-    expr = None
-    for i in reversed(range(len(order_cols))):
-        gt = order_cols[i] > F.lit(bound[i])
-        expr = gt if expr is None else gt | ((order_cols[i] == F.lit(bound[i])) & expr)
-    return expr
-
-
-def _search(order_cols: Sequence[Column], bounds: Sequence[tuple[Any, ...]], lo: int, hi: int) -> Column:
-    # Number of boundaries strictly below the row, known to lie in [lo, hi].
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(
-        _greater(order_cols, bounds[mid]), _search(order_cols, bounds, mid + 1, hi)
-    ).otherwise(_search(order_cols, bounds, lo, mid))
-
-
-def bucket_column(
-    keys: Sequence[str],
-    order_cols: Sequence[str],
-    boundaries: Mapping[KeyTuple, Sequence[tuple[Any, ...]]],
-) -> Column:
-    """int bucket of each row: the count of its key's boundaries that sort below it."""
-    cols = [F.col(c) for c in order_cols]
-    expr = None
-    for k, bounds in boundaries.items():
-        if not bounds:
-            continue
-        tree = _search(cols, list(bounds), 0, len(bounds))
-        expr = F.when(_key_match(keys, k), tree) if expr is None else expr.when(_key_match(keys, k), tree)
-    if expr is None:
-        return F.lit(0)
-    return expr.otherwise(F.lit(0))
-
-
 # Mantissa bits of a magnitude bucket: each power-of-two range of values is cut into 2^16
 # equal parts.
 MAGNITUDE_BITS = 16

@@ -1,35 +1,60 @@
 """Exact rank selection by repeated narrowing of value ranges.
 
-For ranks too large to sort a whole key in one task, each (key, rank) keeps a value interval
-``(lo, hi]`` known to hold its answer and the count of values at or below ``lo``. Every round
-reads only the rows inside the active intervals, takes approximate quantiles inside each
-(``percentile_approx``) as sub-boundaries, counts the rows per sub-range and keeps the sub-range
-holding the rank. Only interval bounds and counts - a few numbers per (key, rank) - reach the
-driver. Once an interval holds at most ``settle_rows`` rows, or a single distinct value, a last
-pass sorts just those rows. The answer is exact whatever the quantile error, since the counts
-are exact; the sketch only decides how fast the intervals shrink.
+Values are first reduced to (value, freq). Each (key, rank) keeps a value interval ``(lo, hi]``
+known to hold its answer, and the number of readings at or below ``lo``. Every round reads only the
+values inside open intervals, takes approximate quantiles of them as split points, counts each
+part and keeps the one that holds the rank. Once an interval has at most ``settle_rows`` distinct
+values, they are sorted. The answer is exact whatever the quantile error, since the counts are
+exact. Distinct values always leave a split point below the largest one, so every round makes
+progress, even if one value is held by nearly all rows. Intervals stay in tables of their own; only
+the number of open ones reaches the driver.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rankforge.functions.numeric import zero_normalized
-from rankforge.plans import buckets as B
 from rankforge.plans.reuse import materialize
-from rankforge.plans.selection import RankSpec, rank_array
+from rankforge.plans.selection import RankSpec, rank_array, value_counts
 
-MAX_TARGETS = 10_000
 
+def _inside(values: DataFrame, intervals: DataFrame, keys: list[str]) -> DataFrame:
+    """The values of each interval, with the interval's columns."""
+    v, lo, hi = F.col("value"), F.col("lo"), F.col("hi")
+    return values.join(intervals, keys).where((lo.isNull() | (v > lo)) & (hi.isNull() | (v <= hi)))
 
-def _in_interval(lo: Column, hi: Column) -> Column:
-    v = F.col("value")
-    return (lo.isNull() | (v > lo)) & (hi.isNull() | (v <= hi))
+
+def _narrowed(values: DataFrame, intervals: DataFrame, keys: list[str], parts: int) -> DataFrame:
+    """Each interval cut down to the one of its ``parts`` that holds the rank."""
+    target = [*keys, "rank"]
+    inside = _inside(values, intervals, keys)
+    finite = F.when(~F.isnan("value"), F.col("value"))
+    quantiles = F.percentile_approx(finite, [i / parts for i in range(1, parts)], 20 * parts)
+    splits = intervals.join(inside.groupBy(*target).agg(F.array_distinct(quantiles).alias("splits")), target)
+    part = F.size(F.filter("splits", lambda s: s < F.col("value")))
+    counts = (
+        _inside(values, splits, keys)
+        .groupBy(*target, part.alias("part"))
+        .agg(F.sum("freq").alias("held"), F.count(F.lit(1)).alias("distinct"))
+    )
+    # At most ``parts`` rows per interval.
+    w = Window.partitionBy(*target).orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = splits.select(*target, "splits", "lo", "hi", "below").join(
+        counts.withColumn("upto", F.sum("held").over(w)), target
+    )
+    local = F.col("rank") - F.col("below")
+    return before.where((local <= F.col("upto")) & (local > F.col("upto") - F.col("held"))).select(
+        *target,
+        F.when(F.col("part") > 0, F.get("splits", F.col("part") - 1)).otherwise(F.col("lo")).alias("lo"),
+        F.coalesce(F.get("splits", "part"), "hi").alias("hi"),
+        (F.col("below") + F.col("upto") - F.col("held")).alias("below"),
+        "distinct",
+    )
 
 
 def iterative_select(
@@ -40,7 +65,6 @@ def iterative_select(
     value: str = "value",
     settle_rows: int = 100_000,
     n_buckets: int = 64,
-    max_rounds: int = 12,
 ) -> DataFrame:
     """(keys..., rank bigint, value double, rounds int) by repeated narrowing.
 
@@ -48,118 +72,27 @@ def iterative_select(
     final exact pass.
     """
     keys = list(keys)
-    spark = cells.sparkSession
-    data = cells.where(F.col(value).isNotNull()).select(*keys, zero_normalized(F.col(value)).alias("value"))
+    target = [*keys, "rank"]
+    data = cells.where(F.col(value).isNotNull()).select(*keys, zero_normalized(F.col(value).cast("double")).alias("value"))
     # Every round reads the values again: write them once.
-    data = materialize(data, "iterative_select")
-    key_schema = data.select(*keys).schema
-    sizes = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    wanted = sizes.select(*keys, "n", F.explode(rank_array(ranks, F.col("n"))).alias("rank")).where(
-        (F.col("rank") >= 1) & (F.col("rank") <= F.col("n"))
-    )
-    rows = wanted.distinct().limit(MAX_TARGETS + 1).collect()
-    if len(rows) > MAX_TARGETS:
-        raise ValueError(f"more than {MAX_TARGETS} (key, rank) pairs; use select_ranks instead")
-    nk = len(keys)
-    targets = [
-        {"key": tuple(r[:nk]), "rank": int(r["rank"]), "lo": None, "hi": None, "below": 0, "count": int(r["n"]), "done": None}
-        for r in rows
-    ]
-    rounds = 1
-    schema = T.StructType(
-        list(key_schema.fields)
-        + [
-            T.StructField("rank", T.LongType()),
-            T.StructField("lo", T.DoubleType()),
-            T.StructField("hi", T.DoubleType()),
-            T.StructField("below", T.LongType()),
-        ]
+    values = materialize(value_counts(data, keys), "iterative_select")
+    sizes = values.groupBy(*keys).agg(F.sum("freq").alias("n"), F.count(F.lit(1)).alias("distinct"))
+    nothing = F.lit(None).cast("double")
+    intervals = (
+        sizes.select(*keys, "n", "distinct", F.explode(F.array_distinct(rank_array(ranks, F.col("n")))).alias("rank"))
+        .where((F.col("rank") >= 1) & (F.col("rank") <= F.col("n")))
+        .select(*target, nothing.alias("lo"), nothing.alias("hi"), F.lit(0).cast("long").alias("below"), "distinct")
     )
-
-    def frame(ts):
-        return spark.createDataFrame([(*t["key"], t["rank"], t["lo"], t["hi"], t["below"]) for t in ts], schema)
-
-    def candidates(ts):
-        # At most MAX_TARGETS small rows, so they are broadcast.
-        return data.join(F.broadcast(frame(ts)), keys).where(_in_interval(F.col("lo"), F.col("hi")))
-
-    while rounds < max_rounds:
-        active = [t for t in targets if t["done"] is None and t["count"] > settle_rows]
-        if not active:
-            break
-        cand = candidates(active)
-        qs = [i / n_buckets for i in range(1, n_buckets)]
-        summary = (
-            cand.groupBy(*keys, "rank")
-            .agg(
-                F.min("value").alias("lo_v"),
-                F.max("value").alias("hi_v"),
-                F.percentile_approx(F.when(~F.isnan("value"), F.col("value")), qs, 20 * n_buckets).alias("qs"),
-            )
-            .collect()
-        )
+    rounds, small = 2, F.col("distinct") <= max(1, settle_rows)
+    intervals = materialize(intervals, "intervals")
+    settled = [intervals.where(small)]
+    while not (wide := intervals.where(~small)).isEmpty():
+        intervals = materialize(_narrowed(values, wide, keys, max(2, n_buckets)), "intervals")
+        settled.append(intervals.where(small))
         rounds += 1
-        by_target = {(tuple(r[:nk]), int(r["rank"])): r for r in summary}
-        bounds: dict = {}
-        for t in active:
-            r = by_target[(t["key"], t["rank"])]
-            lo_v, hi_v = r["lo_v"], r["hi_v"]
-            if lo_v == hi_v or (math.isnan(lo_v) and math.isnan(hi_v)):
-                t["done"] = lo_v
-                continue
-            qv = sorted(
-                {q for q in (r["qs"] or []) if q is not None and not math.isnan(q) and (math.isnan(hi_v) or q < hi_v)}
-            )
-            bounds[(*t["key"], t["rank"])] = [(q,) for q in qv]
-        live = [t for t in active if t["done"] is None]
-        if not live:
-            continue
-        bucket = B.bucket_column([*keys, "rank"], ["value"], {k: v for k, v in bounds.items()})
-        counts = candidates(live).withColumn("bucket", bucket).groupBy(*keys, "rank", "bucket").count().collect()
-        per = {}
-        for r in counts:
-            per.setdefault((tuple(r[:nk]), int(r["rank"])), {})[int(r["bucket"])] = int(r["count"])
-        narrowed = False
-        for t in live:
-            bs = [b[0] for b in bounds[(*t["key"], t["rank"])]]
-            cnts = per.get((t["key"], t["rank"]), {})
-            local = t["rank"] - t["below"]
-            cum = 0
-            for b in range(len(bs) + 1):
-                c = cnts.get(b, 0)
-                if cum < local <= cum + c:
-                    new_lo = bs[b - 1] if b > 0 else t["lo"]
-                    new_hi = bs[b] if b < len(bs) else t["hi"]
-                    if c < t["count"]:
-                        narrowed = True
-                    t.update(lo=new_lo, hi=new_hi, below=t["below"] + cum, count=c)
-                    break
-                cum += c
-        if not narrowed:
-            break
-
-    settled = [t for t in targets if t["done"] is not None]
-    rest = [t for t in targets if t["done"] is None]
-    rounds += 1 if rest else 0
-    parts = []
-    if rest:
-        cand = candidates(rest)
-        w = Window.partitionBy(*keys, "rank").orderBy(F.col("value").asc())
-        picked = cand.withColumn("_pos", F.row_number().over(w)).where(
-            F.col("_pos") == F.col("rank") - F.col("below")
-        )
-        parts.append(picked.select(*keys, "rank", "value"))
-    if settled:
-        fixed = spark.createDataFrame(
-            [(*t["key"], t["rank"], float(t["done"])) for t in settled],
-            T.StructType(list(key_schema.fields) + [T.StructField("rank", T.LongType()), T.StructField("value", T.DoubleType())]),
-        )
-        parts.append(fixed)
-    if not parts:
-        return data.select(*keys, F.lit(None).cast("long").alias("rank"), "value", F.lit(rounds).alias("rounds")).where(
-            F.lit(False)
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*keys, F.col("rank").cast("long").alias("rank"), "value", F.lit(rounds).cast("int").alias("rounds"))
+    w = Window.partitionBy(*target).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = _inside(values, reduce(DataFrame.unionByName, settled), keys).withColumn("upto", F.sum("freq").over(w))
+    local = F.col("rank") - F.col("below")
+    return last.where((local <= F.col("upto")) & (local > F.col("upto") - F.col("freq"))).select(
+        *keys, F.col("rank").cast("long").alias("rank"), "value", F.lit(rounds).alias("rounds")
+    )

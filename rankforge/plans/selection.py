@@ -20,19 +20,17 @@ Strategies, all returning the same rows:
     each map task sends at most that many rows per key and a hot key costs no more than a cold
     one.
 ``secondary_sort``
-    The window after routing each key to one of ``partitions`` partitions.
+    ``bucketed``, with the buckets that hold a requested rank routed to ``partitions`` partitions
+    and sorted there.
 ``grouped_array``
-    The key's values gathered into one sorted array and indexed; a key must fit in one task,
-    so this suits narrow, bounded keys only.
+    ``bucketed``, with each such bucket gathered into one sorted array of (value, count).
 ``distinct``
-    Values are first reduced to ``(value, freq)`` rows with a map-side combine; a running sum of
-    ``freq`` per key then locates every rank. Repeated values are shuffled once.
+    ``bucketed`` with coarse buckets only, 16 for each power of two: fewer and larger groups.
 ``range_sort``
-    The cells are split into value ranges per key placed by a quantile pass (see
-    :mod:`rankforge.plans.buckets`); counts per range give each range's offset, and only ranges
-    holding a requested rank are sorted. ``bucket_rows`` sets the rows per range.
+    The ``(value, freq)`` rows go through one range shuffle by key and value, so ranges have about
+    ``bucket_rows`` rows however close the values lie; counts per range locate every rank's range.
 ``bucketed``
-    The ``(value, freq)`` rows of ``distinct`` split by
+    Values reduced to ``(value, freq)`` rows with a map-side combine and split by
     :func:`~rankforge.plans.buckets.with_magnitude_bucket`, an order-preserving bucket computed from
     each value alone. Counts per (key, bucket) and running sums in two levels (coarse buckets per
     key, fine buckets per coarse bucket) locate every rank's bucket; only the (value, freq) rows
@@ -54,15 +52,18 @@ from pyspark.sql import functions as F
 
 from rankforge.functions.numeric import zero_normalized
 from rankforge.plans import buckets as B
+from rankforge.plans.reuse import materialize
 
 RankSpec = Sequence[int] | Callable[[Column], Column]
+# Takes (keys..., bucket, value, freq, wanted, n) rows, the keys and the direction.
+Pick = Callable[[DataFrame, Sequence[str], bool], DataFrame]
 
 STRATEGIES = ("auto", "window", "secondary_sort", "grouped_array", "distinct", "range_sort", "bucketed")
 
 # Spark plans WindowGroupLimit for row_number filters up to this rank
 # (spark.sql.optimizer.windowGroupLimitThreshold).
 WINDOW_LIMIT = 1000
-# Rows per value range of ``range_sort``.
+# Distinct values per range of ``range_sort``.
 BUCKET_ROWS = 2_000_000
 
 
@@ -143,20 +144,17 @@ def _dispatch(data, keys, ranks, ascending, strategy, partitions, bucket_rows, w
     if strategy == "auto":
         small = not callable(ranks) and ranks[-1] <= WINDOW_LIMIT
         strategy = "window" if (small and not weighted) else "bucketed"
-    if weighted and strategy in ("window", "secondary_sort", "grouped_array"):
-        strategy = "distinct"
-    if strategy == "window":
+    if strategy == "window" and not weighted:
         return _by_window(data, keys, ranks, ascending, with_size)
-    if strategy == "secondary_sort":
-        return _by_window(_route_keys(data, keys, partitions), keys, ranks, ascending, with_size)
-    if strategy == "grouped_array":
-        return _by_sorted_array(data, keys, ranks, ascending)
-    if strategy == "range_sort":
-        cells = data if weighted else data.withColumn("freq", F.lit(1).cast("long"))
-        return _by_ranges(cells, keys, ranks, ascending, bucket_rows)
     freq = value_counts(data, keys, weighted=weighted)
+    if strategy == "range_sort":
+        return _by_ranges(freq, keys, ranks, ascending, bucket_rows)
     if strategy == "distinct":
-        return _by_running_sum(freq, keys, ranks, ascending)
+        return _select_in_buckets(B.with_magnitude_bucket(freq, bits=B.COARSE_BITS), keys, ranks, ascending)
+    if strategy == "grouped_array":
+        return _by_magnitude(freq, keys, ranks, ascending, _pick_from_arrays)
+    if strategy == "secondary_sort":
+        return _by_magnitude(freq, keys, ranks, ascending, _pick_after_routing(partitions))
     return _by_magnitude(freq, keys, ranks, ascending)
 
 
@@ -175,11 +173,6 @@ def _partition_count(cells: DataFrame, partitions: int | None) -> int:
     return int(partitions)
 
 
-def _route_keys(data: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
-    # Hash routing satisfies the window's clustering, so the window adds no second exchange.
-    return data.repartition(partitions, *keys)
-
-
 def _by_window(
     data: DataFrame, keys: Sequence[str], ranks: RankSpec, ascending: bool, with_size: bool = False
 ) -> DataFrame:
@@ -195,70 +188,56 @@ def _by_window(
     return ranked.select(*keys, F.col("rank").cast("long").alias("rank"), "value", "n")
 
 
-def _by_sorted_array(data: DataFrame, keys: Sequence[str], ranks: RankSpec, ascending: bool) -> DataFrame:
-    grouped = data.groupBy(*keys).agg(F.sort_array(F.collect_list("value"), asc=ascending).alias("vals"))
-    n = F.size("vals").cast("long")
-    hits = F.filter(rank_array(ranks, n), lambda r: r <= n)
-    return grouped.select(*keys, "vals", n.alias("n"), F.explode(hits).alias("rank")).select(
-        *keys, "rank", F.element_at("vals", F.col("rank").cast("int")).alias("value"), "n"
-    )
-
-
-def _by_running_sum(freq: DataFrame, keys: Sequence[str], ranks: RankSpec, ascending: bool) -> DataFrame:
+def _pick_by_running_sum(rows: DataFrame, keys: Sequence[str], ascending: bool) -> DataFrame:
+    """The requested ranks of each bucket from a running sum over its sorted values."""
     w = (
-        Window.partitionBy(*keys)
+        Window.partitionBy(*keys, "bucket")
         .orderBy(_order(F.col("value"), ascending))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    cum = F.sum("freq").over(w)
-    n = F.sum("freq").over(Window.partitionBy(*keys))
-    located = freq.select(*keys, "value", "freq", cum.alias("cum"), n.alias("n"))
+    inner = rows.select(*keys, "value", "freq", "wanted", "n", F.sum("freq").over(w).alias("cum"))
     before = F.col("cum") - F.col("freq")
-    hits = F.filter(rank_array(ranks, F.col("n")), lambda r: (r > before) & (r <= F.col("cum")))
-    return located.select(*keys, "value", "n", F.explode(hits).alias("rank")).select(*keys, "rank", "value", "n")
+    got = F.filter("wanted", lambda t: (t["local"] > before) & (t["local"] <= F.col("cum")))
+    return inner.select(*keys, "value", "n", F.explode(got).alias("t")).select(
+        *keys, F.col("t.rank").alias("rank"), "value", "n"
+    )
 
 
-# Quantiles taken per key to place the value ranges of ``range_sort``; a key gets at most this
-# many ranges.
-PROBE_QUANTILES = 128
+def _pick_after_routing(partitions: int) -> Pick:
+    # Hash routing satisfies the window's clustering, so the window adds no second exchange.
+    return lambda rows, keys, ascending: _pick_by_running_sum(rows.repartition(partitions, *keys, "bucket"), keys, ascending)
 
 
-def _probe(cells: DataFrame, keys: Sequence[str]) -> list:
-    """One pass: per key, its row count and approximate quantiles of its values."""
-    qs = [i / PROBE_QUANTILES for i in range(1, PROBE_QUANTILES)]
-    finite = F.when(~F.isnan("value"), F.col("value"))
-    sizes = cells.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile_approx(finite, qs, 20 * PROBE_QUANTILES).alias("qs"),
+def _pick_from_arrays(rows: DataFrame, keys: Sequence[str], ascending: bool) -> DataFrame:
+    """The requested ranks of each bucket from one sorted array of its (value, freq) pairs."""
+    grouped = rows.groupBy(*keys, "bucket").agg(
+        F.sort_array(F.collect_list(F.struct("value", "freq")), asc=ascending).alias("pairs"),
+        F.first("wanted").alias("wanted"),
+        F.first("n").alias("n"),
     )
-    return sizes.limit(B.MAX_BUCKETED_KEYS + 1).collect()
-
-
-def _boundaries(probed: list, nk: int, bucket_rows: int) -> dict:
-    """Sorted distinct boundaries per key: about one per ``bucket_rows`` rows."""
-    out = {}
-    for r in probed:
-        wanted = min(PROBE_QUANTILES, max(1, math.ceil(r["rows"] / max(1, bucket_rows))))
-        grid = [q for q in (r["qs"] or []) if q is not None and not math.isnan(q)]
-        if wanted <= 1 or not grid:
-            continue
-        step = len(grid) / wanted
-        picks = sorted({grid[min(len(grid) - 1, int(round(i * step)) - 1)] for i in range(1, wanted)})
-        out[tuple(r[:nk])] = [(v,) for v in picks]
-    return out
-
-
-def _by_ranges(cells: DataFrame, keys: Sequence[str], ranks: RankSpec, ascending: bool, bucket_rows: int) -> DataFrame:
-    """Rank selection over value ranges placed by a quantile pass; ``cells`` has a ``freq`` column."""
-    probed = _probe(cells, keys)
-    if len(probed) > B.MAX_BUCKETED_KEYS:
-        # Too many keys to compile ranges for: the magnitude buckets need no boundaries.
-        return _select_in_buckets(B.with_magnitude_bucket(cells), keys, ranks, ascending)
-    bounds = _boundaries(probed, len(keys), bucket_rows)
-    return _select_in_buckets(cells.withColumn("bucket", B.bucket_column(keys, ["value"], bounds)), keys, ranks, ascending)
-
-
-def _by_magnitude(freq: DataFrame, keys: Sequence[str], ranks: RankSpec, ascending: bool) -> DataFrame:
+
+    def step(state: Column, pair: Column) -> Column:
+        taken = F.struct((state["left"] - pair["freq"]).alias("left"), pair["value"].alias("value"))
+        return F.when(state["left"] > 0, taken).otherwise(state)
+
+    start = F.struct(F.col("t.local").alias("left"), F.lit(None).cast("double").alias("value"))
+    return grouped.select(*keys, "pairs", "n", F.explode("wanted").alias("t")).select(
+        *keys, F.col("t.rank").alias("rank"), F.aggregate("pairs", start, step)["value"].alias("value"), "n"
+    )
+
+
+def _by_ranges(freq: DataFrame, keys: Sequence[str], ranks: RankSpec, ascending: bool, bucket_rows: int) -> DataFrame:
+    """Rank selection over ranges of about ``bucket_rows`` distinct values, from one range shuffle."""
+    freq = materialize(freq, "value_counts")
+    ranges = max(1, math.ceil(freq.count() / max(1, bucket_rows)))
+    ranged = freq.repartitionByRange(ranges, *keys, "value").withColumn("bucket", F.spark_partition_id())
+    # Written once, so that every later pass sees the same ranges.
+    return _select_in_buckets(materialize(ranged, "value_ranges"), keys, ranks, ascending)
+
+
+def _by_magnitude(
+    freq: DataFrame, keys: Sequence[str], ranks: RankSpec, ascending: bool, pick: Pick = _pick_by_running_sum
+) -> DataFrame:
     """Rank selection over order-preserving magnitude buckets, in one plan.
 
     Offsets are found in two levels so that no task holds a whole key: coarse buckets (the
@@ -269,16 +248,21 @@ def _by_magnitude(freq: DataFrame, keys: Sequence[str], ranks: RankSpec, ascendi
     bucketed = B.with_magnitude_bucket(freq).withColumn(
         "coarse", F.shiftright(F.col("bucket"), B.MAGNITUDE_BITS - B.COARSE_BITS)
     )
-    return _select_in_buckets(bucketed, keys, ranks, ascending, coarse="coarse")
+    return _select_in_buckets(bucketed, keys, ranks, ascending, "coarse", pick)
 
 
 def _select_in_buckets(
-    bucketed: DataFrame, keys: Sequence[str], ranks: RankSpec, ascending: bool, coarse: str | None = None
+    bucketed: DataFrame,
+    keys: Sequence[str],
+    ranks: RankSpec,
+    ascending: bool,
+    coarse: str | None = None,
+    pick: Pick = _pick_by_running_sum,
 ) -> DataFrame:
     """Ranks from (keys..., value, freq, bucket[, coarse]) rows whose buckets follow the value order.
 
     Counts per (key, bucket) and running sums over them give each bucket's offset; only the
-    rows of buckets holding a requested rank are sorted, per (key, bucket). With ``coarse``, a
+    rows of buckets holding a requested rank are sorted, by ``pick``. With ``coarse``, a
     coarser bucket that also follows the value order, the offsets come in two levels.
     """
     per_bucket = bucketed.groupBy(*keys, *([coarse] if coarse else []), "bucket").agg(F.sum("freq").alias("cnt"))
@@ -328,15 +312,4 @@ def _select_in_buckets(
             F.first("n").alias("n"),
         )
     )
-    picked = bucketed.join(targets, [*keys, "bucket"], "inner")
-    w2 = (
-        Window.partitionBy(*keys, "bucket")
-        .orderBy(_order(F.col("value"), ascending))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    inner = picked.select(*keys, "value", "freq", "wanted", "n", F.sum("freq").over(w2).alias("cum"))
-    before2 = F.col("cum") - F.col("freq")
-    got = F.filter("wanted", lambda t: (t["local"] > before2) & (t["local"] <= F.col("cum")))
-    return inner.select(*keys, "value", "n", F.explode(got).alias("t")).select(
-        *keys, F.col("t.rank").alias("rank"), "value", "n"
-    )
+    return pick(bucketed.join(targets, [*keys, "bucket"], "inner"), keys, ascending)

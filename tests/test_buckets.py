@@ -4,7 +4,7 @@ import math
 import random
 
 
-from rankforge.plans.buckets import bucket_column, with_magnitude_bucket
+from rankforge.plans.buckets import with_magnitude_bucket
 
 
 def _tricky_doubles():
@@ -33,14 +33,3 @@ def test_magnitude_bucket_is_monotone(spark):
         assert b1 <= b2, f"{v1} has bucket {b1} above {v2}'s {b2}"
         if v1 == v2 or (math.isnan(v1) and math.isnan(v2)):
             assert b1 == b2
-
-
-def test_sampled_bucket_column_is_monotone(spark):
-    rows = [("a", float(v)) for v in range(100)] + [("b", float(v) / 7) for v in range(50)] + [("a", float("nan"))]
-    df = spark.createDataFrame(rows, "k string, value double")
-    bounds = {("a",): [(10.0,), (55.5,), (80.0,)], ("b",): [(3.0,)]}
-    got = df.select("k", "value", bucket_column(["k"], ["value"], bounds).alias("b")).collect()
-    for r in got:
-        edges = [b[0] for b in bounds[(r["k"],)]]
-        want = len(edges) if math.isnan(r["value"]) else sum(1 for e in edges if e < r["value"])
-        assert r["b"] == want

@@ -213,3 +213,39 @@ def test_positions_for_many_keys_with_heavy_ties(spark):
     for k, vals in per.items():
         for pos, (_, i) in enumerate(sorted(vals), start=1):
             assert got[(k, i)] == pos
+
+
+@pytest.mark.parametrize("strategy", ["secondary_sort", "grouped_array", "distinct", "range_sort"])
+@pytest.mark.parametrize("ascending", [True, False])
+def test_strategies_with_many_keys_and_one_heavy_value(spark, strategy, ascending):
+    rows = [(k, float(v)) for k in range(300) for v in (3, 1, 2)] + [(7, 5.0)] * 5000 + [(7, 1.0 + i * 1e-12) for i in range(40)]
+    df = spark.createDataFrame(rows, "k int, value double")
+    ranks = [1, 3, 30, 45, 4000, 5043]
+    per = {}
+    for k, v in rows:
+        per.setdefault(k, []).append(v)
+    want = sorted((k, r, sorted(vs, reverse=not ascending)[r - 1]) for k, vs in per.items() for r in ranks if r <= len(vs))
+    out = select_ranks(df, ["k"], ranks, strategy=strategy, ascending=ascending, bucket_rows=50)
+    assert sorted((r["k"], r["rank"], r["value"]) for r in out.collect()) == want
+
+
+def test_iterative_selection_narrows_around_a_dominant_value(spark):
+    heavy = spark.range(20_000).selectExpr("1 AS k", "5.0D AS value")
+    rare = spark.range(1, 301).selectExpr("1 AS k", "id / 100.0D AS value")
+    many = spark.range(300).selectExpr("int(id + 2) AS k", "double(id) AS value")
+    nan = spark.createDataFrame([(1, float("nan"))], "k int, value double")
+    df = heavy.union(rare).union(many).union(nan)
+    out = iterative_select(df, ["k"], lambda n: F.array(F.lit(1).cast("long"), F.lit(7).cast("long"), n - 1, n), settle_rows=1, n_buckets=4)
+    got = {(r["k"], r["rank"]): r["value"] for r in out.collect()}
+    assert len(got) == 304 and got[(1, 1)] == 0.01 and got[(1, 7)] == 0.07
+    assert got[(1, 20_300)] == 5.0 and math.isnan(got[(1, 20_301)]) and got[(31, 1)] == 29.0
+
+
+def test_positions_keep_null_keys_and_split_one_value(spark):
+    from rankforge.operators.positions import sorted_positions
+
+    rows = [(None, 2.0, 1), (None, 1.0, 2)] + [(1, 4.0, i) for i in range(500)]
+    df = spark.createDataFrame(rows, "k int, value double, id long")
+    out = sorted_positions(df, ["k"], ["value", "id"], bucket_rows=20)
+    got = {(r["k"], r["id"]): r["position"] for r in out.collect()}
+    assert got == {(None, 1): 2, (None, 2): 1} | {(1, i): i + 1 for i in range(500)}
