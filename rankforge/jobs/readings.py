@@ -15,6 +15,7 @@ from rankforge.functions.numeric import whole_part, zero_normalized
 from rankforge.operators.dedup import first_arrivals, latest_per_key, upsert_latest
 from rankforge.operators.profiles import keyed_value_frequencies
 from rankforge.plans.iterative import iterative_select
+from rankforge.plans.reuse import materialize
 from rankforge.plans.selection import select_ranks
 from rankforge.plans.writes import read_latest, write_version
 from rankforge.sources.tables import read_table
@@ -98,17 +99,16 @@ def median_per_attribute_month(spark: SparkSession, root: str) -> DataFrame:
 def median_absolute_deviation(spark: SparkSession, root: str) -> DataFrame:
     """(attribute, n, median, mad) over finite values: both exact lower-median order statistics.
 
-    Both selections run on the (value, freq) table: the deviation |value - median| is formed
+    Both selections run on the (value, freq) table, written once: the deviation |value - median| is formed
     once per distinct value and carries its count, so the second pass reads distinct values
     rather than every reading.
     """
     cells = clean_readings(spark, root, ("attribute", "value")).where(
         ~F.isnan("value") & (F.abs(F.col("value")) != float("inf"))
     )
-    freq = keyed_value_frequencies(cells, ["attribute"])
-    medians = select_ranks(freq, ["attribute"], lower_median_rank, weight="freq", with_size=True).select(
-        "attribute", "n", F.col("value").alias("median")
-    )
+    freq = materialize(keyed_value_frequencies(cells, ["attribute"]), "value_counts")
+    medians = select_ranks(freq, ["attribute"], lower_median_rank, weight="freq", with_size=True)
+    medians = materialize(medians.select("attribute", "n", F.col("value").alias("median")), "medians")
     # One row per attribute joined to the distinct values.
     deviations = freq.join(medians, "attribute").select(
         "attribute", F.abs(F.col("value") - F.col("median")).alias("value"), "freq"
