@@ -71,10 +71,9 @@ def nb_train(spark: SparkSession, root: str) -> DataFrame:
 
     Fails when no row trains.
     """
-    params = nb_parameters(spark, root)
-    if params.limit(1).count() == 0:
+    if training_set(spark, root).isEmpty():
         raise ValueError("no trait vector trains: none has a valid label and 512 features")
-    return params
+    return nb_parameters(spark, root)
 
 
 def fit_model(spark: SparkSession, root: str) -> nb.BernoulliNaiveBayesModel:

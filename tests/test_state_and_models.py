@@ -83,3 +83,10 @@ def test_quarantines(spark, data_root):
     assert good.count() + bad.count() == total and bad.count() > 0
     q = traits.nb_quarantine(spark, folder).collect()
     assert q and all(r["reason"] for r in q)
+
+
+def test_training_fails_when_no_vector_trains(spark, data_root, tmp_path):
+    vectors = spark.read.parquet(f"{data_root}/sf0.001/trait_vectors.parquet")
+    vectors.where("label IS NULL").write.parquet(str(tmp_path / "trait_vectors.parquet"))
+    with pytest.raises(ValueError, match="no trait vector trains"):
+        traits.nb_train(spark, str(tmp_path))
