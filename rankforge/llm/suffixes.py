@@ -38,13 +38,14 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
     """Bytes (up to ``most``) that the suffixes at ``a`` and ``b`` share, by binary search."""
-    shared, step = np.zeros(len(a), np.int64), 1 << (most.bit_length() - 1)
+    sums, down_a, down_b = hashes.sums, hashes.down[a], hashes.down[b]
+    sum_a, sum_b = sums[a], sums[b]
+    end_a, end_b, shared, step = a.copy(), b.copy(), np.zeros(len(a), np.int64), 1 << (most.bit_length() - 1)
     while step:
-        longer = shared + step
-        fits = longer <= most
-        longer = np.where(fits, longer, shared)
-        shared = np.where(fits & (hashes.of(a, longer) == hashes.of(b, longer)), longer, shared)
-        step >>= 1
+        more = np.where(shared + step <= most, step, 0)
+        equal = (sums[end_a + more] - sum_a) * down_a == (sums[end_b + more] - sum_b) * down_b
+        more *= equal
+        end_a, end_b, shared, step = end_a + more, end_b + more, shared + more, step >> 1
     return shared
 
 
@@ -56,14 +57,26 @@ def _words(data: np.ndarray, length: int) -> np.ndarray:
     return words
 
 
+def _compared(words: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> tuple[bool, np.ndarray]:
+    """Whether no suffix at ``a`` is above its partner at ``b``, and which pairs are equal, by their bytes."""
+    equal = np.ones(len(a), bool)
+    for step in (*range(0, length - 8, 8), length - 8):
+        left, right = words[a + step], words[b + step]
+        if (equal & (left > right)).any():
+            return False, equal
+        equal &= left == right
+    return True, equal
+
+
 def equal_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes at ``starts`` by their first ``length`` bytes (at least 8).
 
     Returns their order and, for each sorted suffix, whether it differs from the one before. The
-    first eight bytes are sorted as numbers. Suffixes that tie go through a merge sort in which a
-    comparison takes a binary search for the common extension; all merges of a level run at once.
-    Neighbours with equal hashes are compared byte by byte; should a hash have erred, the sort
-    starts again with another base.
+    first eight bytes are merge-sorted as numbers. For suffixes that tie, a binary search over prefix
+    hashes finds how far they all agree, and the eight bytes behind that are merge-sorted next, so
+    a comparison never walks through what is shared. All ties are worked on at once, and each time
+    at least eight more bytes are settled. Last, neighbours are compared byte by byte; should a
+    hash have erred, the sort starts again with another base.
     """
     if not len(starts):
         return np.empty(0, np.int64), np.empty(0, bool)
@@ -72,36 +85,23 @@ def equal_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[n
         hashes = PrefixHashes(data, base)
         order = np.argsort(words[starts], kind="stable")
         keys = words[starts[order]]
-        heads = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        sizes = np.diff(np.concatenate((heads, [len(order)])))
-        first, size = np.repeat(heads, sizes), np.repeat(sizes, sizes)
-        width = 1
-        while width < sizes.max():
-            at = np.flatnonzero(size > width)
-            begin, end = first[at], first[at] + size[at]
-            run = (at - begin) // width
-            low = begin + (run ^ 1) * width
-            high = np.minimum(low + width, end)
-            low = np.minimum(low, high)
-            other = low.copy()
-            own = starts[order[at]]
-            right = (run & 1).astype(bool)
-            while (open_ := np.flatnonzero(low < high)).size:
-                middle = (low[open_] + high[open_]) // 2
-                a, b = own[open_], starts[order[middle]]
-                shared = common_extension(hashes, a, b, length)
-                tie = shared == length
-                inside = np.where(tie, 0, shared)
-                before = np.where(tie, right[open_], data[b + inside] < data[a + inside])
-                low[open_] = np.where(before, middle + 1, low[open_])
-                high[open_] = np.where(before, high[open_], middle)
-            place = begin + (run & ~1) * width + (at - begin) % width + low - other
-            moved = order.copy()
-            moved[place] = order[at]
-            order, width = moved, 2 * width
-        a, b = starts[order[:-1]], starts[order[1:]]
-        same = hashes.of(a, length) == hashes.of(b, length)
-        steps = [*range(0, length - 8, 8), length - 8]
-        if all((words[a[same] + s] == words[b[same] + s]).all() for s in steps):
+        at, new = np.arange(len(order)), np.concatenate(([True], keys[1:] != keys[:-1]))
+        for _ in range(length // 8 + 1):
+            sizes = np.diff(np.concatenate((np.flatnonzero(new), [len(at)])))
+            at, sizes = at[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+            if not len(at):
+                break
+            own, heads = starts[order[at]], np.cumsum(sizes) - sizes
+            agreed = np.minimum.reduceat(common_extension(hashes, np.repeat(own[heads], sizes), own, length), heads)
+            differ = agreed < length
+            at, own, sizes, agreed = at[np.repeat(differ, sizes)], own[np.repeat(differ, sizes)], sizes[differ], agreed[differ]
+            if not len(at):
+                break
+            keys, group = words[own + np.repeat(np.minimum(agreed, length - 8), sizes)], np.repeat(np.arange(len(sizes)), sizes)
+            turn = np.lexsort((keys, group))
+            order[at], keys = order[at[turn]], keys[turn]
+            new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (group[1:] != group[:-1])))
+        right, same = _compared(words, starts[order[:-1]], starts[order[1:]], length)
+        if right:
             return order, np.concatenate(([True], ~same))
         base = random.getrandbits(61) * 8 + 5
