@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankforge.functions.text import non_empty
-from rankforge.operators.naive_bayes import BernoulliNaiveBayes
+from rankforge.operators.naive_bayes import BernoulliNaiveBayes, plain_predictions
 from rankforge.operators.positions import top_k_rows
 from rankforge.operators.text_features import NoteTokenizer, hashed_counts, tokens_of, vector_entries, vector_struct
 from rankforge.plans.selection import select_ranks
@@ -88,8 +88,7 @@ def note_classifier_train(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_moods(model: PipelineModel, notes_df: DataFrame) -> DataFrame:
     """(note_id, raw_prediction, prediction) for the given notes."""
-    scored = model.transform(notes_df)
-    return scored.select("note_id", F.col("rawPrediction").alias("raw_prediction"), "prediction")
+    return plain_predictions(model.transform(notes_df), "note_id")
 
 
 def note_classifier_predict(spark: SparkSession, root: str) -> DataFrame:

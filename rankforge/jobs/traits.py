@@ -91,15 +91,13 @@ def _scored(spark: SparkSession, root: str, model=None) -> DataFrame:
 
 def nb_predict(spark: SparkSession, root: str) -> DataFrame:
     """(vector_id, raw_prediction, prediction) for every vector of width 512, labelled or not."""
-    return _scored(spark, root).select(
-        "vector_id", F.col("rawPrediction").alias("raw_prediction"), "prediction"
-    )
+    return nb.plain_predictions(_scored(spark, root), "vector_id")
 
 
 def nb_raw_scores(spark: SparkSession, root: str) -> DataFrame:
     """(vector_id, label, score): each scorable vector's score for every class."""
-    scored = _scored(spark, root)
-    return scored.select("vector_id", F.posexplode("rawPrediction").alias("label", "score")).select(
+    scored = nb.plain_predictions(_scored(spark, root), "vector_id")
+    return scored.select("vector_id", F.posexplode("raw_prediction").alias("label", "score")).select(
         "vector_id", F.col("label").cast("int").alias("label"), "score"
     )
 
@@ -107,7 +105,7 @@ def nb_raw_scores(spark: SparkSession, root: str) -> DataFrame:
 def nb_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     """(label, prediction, n): true against predicted class over the training vectors."""
     model = fit_model(spark, root)
-    scored = model.transform(training_set(spark, root))
+    scored = nb.plain_predictions(model.transform(training_set(spark, root)), "label")
     return scored.groupBy(F.col("label").cast("int").alias("label"), "prediction").agg(F.count(F.lit(1)).alias("n"))
 
 

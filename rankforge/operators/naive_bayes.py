@@ -26,8 +26,19 @@ import numpy as np
 import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol, HasRawPredictionCol
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +61,15 @@ def features_ok(df: DataFrame, features: str, width: int) -> Column:
     return F.col(features).isNotNull() & (size == width)
 
 
+def widest_features(df: DataFrame, label: str, features: str) -> int:
+    """Entries of the longest feature vector among the rows with a usable label."""
+    size, _, _ = sparse_parts(features, df.schema[features].dataType)
+    width = df.where(label_ok(F.col(label)) & F.col(features).isNotNull()).agg(F.max(size)).first()[0]
+    if not width:
+        raise ValueError("no row trains: every row lacks a valid label or features")
+    return int(width)
+
+
 def training_rows(df: DataFrame, label: str, features: str, width: int) -> DataFrame:
     """Rows that train: a usable label and non-null features of size ``width``."""
     return df.where(label_ok(F.col(label)) & features_ok(df, features, width))
@@ -178,12 +198,13 @@ class _NBParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasRawPredictionC
         return self.getOrDefault(self.numFeatures)
 
 
-class BernoulliNaiveBayes(Estimator, _NBParams):
+class BernoulliNaiveBayes(Estimator, _NBParams, DefaultParamsReadable, DefaultParamsWritable):
     """Estimator: fit Bernoulli naive Bayes on (label, features) rows of a fixed width.
 
     ``features`` may be an ML vector column or a struct<size, indices, values>. Rows whose label
     is null are ignored; rows with an invalid label or features are left out of training (see
-    :func:`quarantined_rows`). Fitting fails when no row trains.
+    :func:`quarantined_rows`). Fitting fails when no row trains. Without ``numFeatures``, one more
+    pass over the rows takes the width of the longest vector.
     """
 
     @keyword_only
@@ -194,14 +215,14 @@ class BernoulliNaiveBayes(Estimator, _NBParams):
         labelCol: str = "label",
         predictionCol: str = "prediction",
         rawPredictionCol: str = "rawPrediction",
-        numFeatures: int = 262_144,
+        numFeatures: int | None = None,
     ):
         super().__init__()
-        self._setDefault(numFeatures=262_144)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "BernoulliNaiveBayesModel":
-        width = self.getNumFeatures()
+        given = self.isSet(self.numFeatures)
+        width = self.getNumFeatures() if given else widest_features(dataset, self.getLabelCol(), self.getFeaturesCol())
         train = training_rows(dataset, self.getLabelCol(), self.getFeaturesCol(), width)
         # One job over the training rows; the driver receives at most K x (F + 1) counts.
         stats = sufficient_statistics(train, self.getLabelCol(), self.getFeaturesCol())
@@ -212,8 +233,11 @@ class BernoulliNaiveBayes(Estimator, _NBParams):
         return self._copyValues(model)
 
 
-class BernoulliNaiveBayesModel(Model, _NBParams):
-    """Model: appends ``rawPrediction`` (array of K scores) and ``prediction`` (int)."""
+class BernoulliNaiveBayesModel(Model, _NBParams, MLReadable, MLWritable):
+    """Model: appends ``rawPrediction`` (vector of K scores) and ``prediction`` (double), as evaluators expect.
+
+    Both are null for rows without features of the model's width.
+    """
 
     def __init__(self, log_prior: np.ndarray | None = None, log_p: np.ndarray | None = None, log_q: np.ndarray | None = None):
         super().__init__()
@@ -289,15 +313,12 @@ class BernoulliNaiveBayesModel(Model, _NBParams):
         schema = "label int, feature int, log_prior double, log_p double, log_q double"
         return spark.createDataFrame(pdf, schema=schema)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the parameter table as Parquet under ``path`` (replacing what is there)."""
-        self.parameters(spark).write.mode("overwrite").parquet(path)
+    def write(self) -> MLWriter:
+        return _ModelWriter(self)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "BernoulliNaiveBayesModel":
-        params = spark.read.parquet(path)
-        width = int(params.agg(F.max("feature")).first()[0]) + 1
-        return cls.from_parameters(params, width)
+    def read(cls) -> MLReader:
+        return _ModelReader()
 
     def _weights(self) -> tuple[np.ndarray, np.ndarray]:
         with np.errstate(invalid="ignore"):
@@ -318,8 +339,31 @@ class BernoulliNaiveBayesModel(Model, _NBParams):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         raw_col = self.getRawPredictionCol()
         out = dataset.withColumn(raw_col, self.raw_scores(dataset))
-        best = F.array_position(F.col(raw_col), F.array_max(F.col(raw_col))) - 1
-        return out.withColumn(self.getPredictionCol(), F.when(F.col(raw_col).isNotNull(), best.cast("int")))
+        raw = F.col(raw_col)
+        out = out.withColumn(self.getPredictionCol(), predictions_from_raw(raw).cast("double"))
+        return out.withColumn(raw_col, F.when(raw.isNotNull(), array_to_vector(F.coalesce(raw, F.array().cast("array<double>")))))
+
+
+class _ModelWriter(MLWriter):
+    """Writes a model's settings and its parameter table."""
+
+    def __init__(self, model: BernoulliNaiveBayesModel):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession)
+        self.model.parameters(self.sparkSession).write.parquet(f"{path}/parameters")
+
+
+class _ModelReader(MLReader):
+    def load(self, path: str) -> BernoulliNaiveBayesModel:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        table = self.sparkSession.read.parquet(f"{path}/parameters")
+        model = BernoulliNaiveBayesModel.from_parameters(table, metadata["paramMap"]["numFeatures"])
+        model._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(model, metadata)
+        return model
 
 
 def _broadcast_scorer(spark: SparkSession, const: np.ndarray, delta: np.ndarray):
@@ -346,6 +390,13 @@ def predictions_from_raw(raw: Column) -> Column:
     return (F.array_position(raw, F.array_max(raw)) - 1).cast("int")
 
 
+def plain_predictions(scored: DataFrame, *keep: str) -> DataFrame:
+    """(keep..., raw_prediction array<double>, prediction int) of rows that a model has scored."""
+    return scored.select(
+        *keep, vector_to_array("rawPrediction").alias("raw_prediction"), F.col("prediction").cast("int").alias("prediction")
+    )
+
+
 __all__ = [
     "BernoulliNaiveBayes",
     "BernoulliNaiveBayesModel",
@@ -359,5 +410,7 @@ __all__ = [
     "quarantined_rows",
     "training_profile",
     "training_rows",
+    "plain_predictions",
     "predictions_from_raw",
+    "widest_features",
 ]
