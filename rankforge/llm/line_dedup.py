@@ -1,17 +1,16 @@
-"""Delete runs of lines that stand in an earlier place already, found by winnowing.
+"""Delete runs of lines that stand in an earlier place already.
 
-Of every few consecutive lines the one with the smallest hash is a fingerprint, so two texts that
-share such a run share a fingerprint. Each fingerprint is joined to its first place in the
-corpus, and the match is extended both ways along the two texts.
+Every few consecutive lines form a window, and each distinct window is joined to its first place in
+the corpus. The lines of all later places go. A longer run is the union of its windows, so it goes
+as a whole, whatever other places its single lines have.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from rankforge.llm.expressions import let, trimmed
+from rankforge.llm.expressions import trimmed
 from rankforge.plans.reuse import materialize
 
 #: Lines in a window: a repeated run of so many lines is always found.
@@ -30,36 +29,17 @@ def _long_lines(text: Column, words: int) -> Column:
     return F.transform(F.split(text, "\n"), lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) >= words - 1)
 
 
-def _fingerprints(hashes: Column, long: Column, window: int) -> Column:
-    """0-based places of the window minima and of the long lines."""
+def _windows(hashes: Column, long: Column, window: int) -> Column:
+    """(hash, start, end) of every ``window`` lines without a blank one, and of every long line."""
 
-    def least(start: Column) -> Column:
-        part = F.slice(hashes, start, window)
-        return let(part, lambda p: (start + F.array_position(p, F.array_min(p)) - 2).cast("int"))
+    def at(i: Column, size: int) -> Column:
+        part = F.slice(hashes, i + 1, size)
+        whole = (F.size(part) == size) & F.forall(part, lambda h: h.isNotNull())
+        return F.when(whole, F.struct(F.xxhash64(part).alias("hash"), i.alias("start"), (i + size - 1).alias("end")))
 
-    minima = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(hashes) - window + 1)), least)
-    alone = F.filter(F.transform(long, lambda x, i: F.when(x, i)), lambda i: i.isNotNull())
-    return F.filter(F.array_union(minima, alone), lambda i: F.get(hashes, i).isNotNull())
-
-
-def _repeated(own: Column, other: Column, shift: Column, long: Column, window: int) -> Column:
-    """Places in ``own`` inside runs that equal ``other``, ``shift`` lines further up."""
-    equal = F.transform(own, lambda h, i: F.coalesce(h == F.when(i >= shift, F.get(other, i - shift)), F.lit(False)))
-
-    def runs(e: Column) -> Column:
-        whole = F.transform(e, lambda x, i: (F.size(F.slice(e, i + 1, window)) == window) & F.forall(F.slice(e, i + 1, window), lambda y: y))
-
-        def inside(w: Column) -> Column:
-            def covered(i: Column) -> Column:
-                first = F.greatest(i - window + 2, F.lit(1))
-                return F.exists(F.slice(w, first, i + 2 - first), lambda y: y)
-
-            hit = F.transform(e, lambda x, i: F.when((x & F.get(long, i)) | covered(i), i))
-            return F.filter(hit, lambda i: i.isNotNull())
-
-        return let(whole, inside)
-
-    return let(equal, runs)
+    runs = F.transform(hashes, lambda h, i: at(i, window))
+    alone = F.transform(long, lambda x, i: F.when(x, at(i, 1)))
+    return F.filter(F.concat(runs, alone), lambda w: w.isNotNull())
 
 
 def find_repeated_lines(
@@ -67,41 +47,19 @@ def find_repeated_lines(
 ) -> DataFrame:
     """(id, text_hash, lines): the 0-based lines of each document that repeat an earlier run.
 
-    Earlier means a smaller id, or further up in the same text. A fingerprint is compared with its
-    previous place in the same text, or else with its first place in the corpus.
+    Earlier means a smaller id, or further up in the same text.
     """
     named = docs.select(F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).alias("text"))
     hashed = named.filter("id IS NOT NULL AND text IS NOT NULL").select(
         "id", "text_hash", _line_hashes(F.col("text")).alias("hashes"), _long_lines(F.col("text"), long_line).alias("long")
     )
-    lines = materialize(hashed.dropDuplicates(["id", "text_hash"]), "lines")
-    places = lines.select(
-        "id", "text_hash", "hashes", F.explode(_fingerprints(F.col("hashes"), F.col("long"), window)).alias("place")
-    ).select("id", "text_hash", F.get("hashes", F.col("place")).alias("hash"), "place")
-    before = F.lag("place").over(Window.partitionBy("hash", "id", "text_hash").orderBy("place"))
-    placed = places.withColumn("before", before)
-    first = placed.groupBy("hash").agg(F.min(F.struct("id", "text_hash", "place")).alias("first"), F.count("*").alias("n"))
-    again = placed.join(first.filter("n > 1"), "hash")
-    same = F.col("before").isNotNull()
-    matches = again.select(
-        "id",
-        "text_hash",
-        F.when(same, F.col("id")).otherwise(F.col("first.id")).alias("other_id"),
-        F.when(same, F.col("text_hash")).otherwise(F.col("first.text_hash")).alias("other_hash"),
-        (F.col("place") - F.when(same, F.col("before")).otherwise(F.col("first.place"))).alias("shift"),
-    ).filter("id <> other_id OR text_hash <> other_hash OR shift > 0")
-    others = lines.select(F.col("id").alias("other_id"), F.col("text_hash").alias("other_hash"), F.col("hashes").alias("other"))
-    runs = (
-        matches.distinct()
-        .join(others, ["other_id", "other_hash"])
-        .join(lines, ["id", "text_hash"])
-        .select("id", "text_hash", _repeated(F.col("hashes"), F.col("other"), F.col("shift"), F.col("long"), window).alias("lines"))
-    )
-    return (
-        runs.filter(F.size("lines") > 0)
-        .groupBy("id", "text_hash")
-        .agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
-    )
+    found = hashed.select("id", "text_hash", F.explode(_windows(F.col("hashes"), F.col("long"), window)).alias("w"))
+    places = materialize(found.select("id", "text_hash", "w.*"), "windows")
+    place = F.struct("id", "text_hash", "start")
+    first = places.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last")
+    again = places.join(first.select("hash", "first"), "hash").filter(place != F.col("first"))
+    lines = F.flatten(F.collect_set(F.sequence("start", "end")))
+    return again.groupBy("id", "text_hash").agg(F.array_distinct(lines).alias("lines"))
 
 
 def drop_repeated_lines(

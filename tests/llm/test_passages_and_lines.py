@@ -89,3 +89,9 @@ def test_every_repeated_run_in_a_hot_group_is_cut(spark):
     rows = [(i, "\n".join([f"head {i}", *shared, f"tail {i}"])) for i in range(400)]
     out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.n_removed_lines for r in out} == {i: 3 * (i > 0) for i in range(400)}
+
+
+def test_run_goes_though_its_lines_first_stood_apart(spark):
+    rows = [(1, "beta\nx"), (2, "y\ngamma"), (3, "beta\ngamma"), (4, "new\nbeta\ngamma\nend")]
+    out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == {**dict(rows[:3]), 4: "new\nend"}
