@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankforge.llm.expressions import trimmed
+from rankforge.llm.expressions import let, trimmed
 from rankforge.plans.reuse import materialize
 
 #: Lines in a window: a repeated run of so many lines is always found.
@@ -19,26 +19,26 @@ WINDOW = 2
 LONG_LINE = 50
 
 
-def _line_hashes(text: Column) -> Column:
-    """Hash of every trimmed line; null for blank ones."""
-    return F.transform(F.split(text, "\n"), lambda x: F.when(F.length(trimmed(x)) > 0, F.xxhash64(trimmed(x))))
+def _lines(text: Column, long: int) -> Column:
+    """(hash, place, long) of every line that is not blank; long ones have ``long`` words (parts between spaces)."""
 
+    def line(x: Column, i: Column) -> Column:
+        spaces = F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit("")))
+        return F.when(F.length(trimmed(x)) > 0, F.struct(F.xxhash64(trimmed(x)).alias("hash"), i.alias("place"), (spaces >= long - 1).alias("long")))
 
-def _long_lines(text: Column, words: int) -> Column:
-    """For every line, whether it has at least ``words`` words (parts between spaces)."""
-    return F.transform(F.split(text, "\n"), lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) >= words - 1)
+    return F.filter(F.transform(F.split(text, "\n"), line), lambda x: x.isNotNull())
 
 
-def _windows(hashes: Column, long: Column, window: int) -> Column:
-    """(hash, start, end) of every ``window`` lines without a blank one, and of every long line."""
+def _windows(lines: Column, window: int) -> Column:
+    """(hash, start, end) of every ``window`` lines that follow each other, and of every long line."""
 
     def at(i: Column, size: int) -> Column:
-        part = F.slice(hashes, i + 1, size)
-        whole = (F.size(part) == size) & F.forall(part, lambda h: h.isNotNull())
-        return F.when(whole, F.struct(F.xxhash64(part).alias("hash"), i.alias("start"), (i + size - 1).alias("end")))
+        part = F.slice(lines, i + 1, size)
+        ends = F.get(lines, i)["place"].alias("start"), F.get(lines, i + size - 1)["place"].alias("end")
+        return F.when(F.size(part) == size, F.struct(F.xxhash64(F.transform(part, lambda x: x["hash"])).alias("hash"), *ends))
 
-    runs = F.transform(hashes, lambda h, i: at(i, window))
-    alone = F.transform(long, lambda x, i: F.when(x, at(i, 1)))
+    runs = F.transform(lines, lambda x, i: at(i, window))
+    alone = F.transform(lines, lambda x, i: F.when(x["long"], at(i, 1)))
     return F.filter(F.concat(runs, alone), lambda w: w.isNotNull())
 
 
@@ -50,16 +50,15 @@ def find_repeated_lines(
     Earlier means a smaller id, or further up in the same text.
     """
     named = docs.select(F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).alias("text"))
-    hashed = named.filter("id IS NOT NULL AND text IS NOT NULL").select(
-        "id", "text_hash", _line_hashes(F.col("text")).alias("hashes"), _long_lines(F.col("text"), long_line).alias("long")
-    )
-    found = hashed.select("id", "text_hash", F.explode(_windows(F.col("hashes"), F.col("long"), window)).alias("w"))
+    lines = _lines(F.col("text"), long_line)
+    whole = named.filter("id IS NOT NULL AND text IS NOT NULL")
+    found = whole.select("id", "text_hash", F.explode(let(lines, lambda x: _windows(x, window))).alias("w"))
     places = materialize(found.select("id", "text_hash", "w.*"), "windows")
     place = F.struct("id", "text_hash", "start")
     first = places.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last")
     again = places.join(first.select("hash", "first"), "hash").filter(place != F.col("first"))
-    lines = F.flatten(F.collect_set(F.sequence("start", "end")))
-    return again.groupBy("id", "text_hash").agg(F.array_distinct(lines).alias("lines"))
+    cut = F.flatten(F.collect_set(F.sequence("start", "end")))
+    return again.groupBy("id", "text_hash").agg(F.array_distinct(cut).alias("lines"))
 
 
 def drop_repeated_lines(
@@ -68,7 +67,7 @@ def drop_repeated_lines(
     """``docs`` with repeated runs of lines cut out of ``text``, and their number in ``n_removed_lines``.
 
     The first place of a run stays. Runs count from ``window`` lines, or one line of ``long_line``
-    words; blank lines match nothing. Every row stays, even if its text gets empty. Rows without an
+    words. Blank lines are no part of the comparison, and go if they lie inside a run. Every row stays, even if its text gets empty. Rows without an
     id or text are not touched, and rows that repeat both count as one document.
     """
     found = find_repeated_lines(docs, doc_id, text, window, long_line).select(

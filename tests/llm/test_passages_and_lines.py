@@ -95,3 +95,9 @@ def test_run_goes_though_its_lines_first_stood_apart(spark):
     rows = [(1, "beta\nx"), (2, "y\ngamma"), (3, "beta\ngamma"), (4, "new\nbeta\ngamma\nend")]
     out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in out} == {**dict(rows[:3]), 4: "new\nend"}
+
+
+def test_blank_lines_do_not_break_a_run(spark):
+    rows = [(1, "head\n\nbeta\n\ngamma"), (2, "new\n\nbeta\n \n\ngamma\n\nend"), (3, "beta\ngamma\nlast"), (4, "\n\n")]
+    out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == {1: rows[0][1], 2: "new\n\n\nend", 3: "last", 4: "\n\n"}
