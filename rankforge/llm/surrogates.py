@@ -3,7 +3,8 @@
 Every entity gets a replacement computed from a secret key: digits for digits, letters for
 letters, the same number of them, in the format of each mention; a name keeps the gender and script
 of its title. Equal entities have equal surrogates in all documents. A surrogate that two entities
-would share, or that is a real entity itself, is drawn again.
+would share, or that is a real entity itself, is drawn again. Where that happens again and again, the
+surrogates of names, mail addresses and phone numbers get longer, so that there is always a free one.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ TITLES = [("latin", "f", "Mrs|Ms|Frau|Madame|Mme|Señora"), ("latin", "m", "Mr|H
 # Syllables of invented names, and their endings by gender.
 SYLLABLES = {"latin": "ba be do ga ka le li ma mi no ra ri sa te to vi".split(), "cyrillic": "ба бе до га ка ле ли ма ми но ра ри са те то ви".split()}
 ENDINGS = {("latin", "f"): "na", ("latin", "m"): "n", ("cyrillic", "f"): "на", ("cyrillic", "m"): "н"}
+#: Draws of a surrogate before it gets one more syllable, letter or digit.
+DRAWS = 4
 _TITLE = "|".join(words for _, _, words in TITLES)
 _KINDS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
@@ -57,6 +60,8 @@ def _draw(digest: Column, at: Column, among: int) -> Column:
 def _surrogate(canonical: Column, kind: Column, group: Column, attempt: Column, key: str) -> Column:
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, canonical, attempt.cast("string")), 256)
 
+    more = F.floor(attempt / DRAWS).cast("int")
+
     def characters(d: Column) -> Column:
         fixed = F.when(kind == "email", F.length(canonical) - F.length(F.substring_index(canonical, ".", -1))).otherwise(F.length(canonical))
         first = F.when(kind == "card", 1).when(kind == "phone", 1).when(canonical.startswith("AKIA"), 4).otherwise(0)
@@ -77,11 +82,13 @@ def _surrogate(canonical: Column, kind: Column, group: Column, attempt: Column,
 
         octets = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_draw(d, i * 5, 254) + 1).cast("string"))
         plain = F.array_join(F.transform(F.split(canonical, ""), one), "")
+        letters, digits = (F.right(F.translate(d, *table), more) for table in (("0123456789", "ghijklmnop"), ("abcdef", "012345")))
+        plain = F.when(kind == "email", F.concat(letters, plain)).when(kind == "phone", F.concat(plain, digits)).otherwise(plain)
         names = F.when(F.lit(False), "")
         for (script, gender), ending in ENDINGS.items():
             syllables = F.array(*map(F.lit, SYLLABLES[script]))
-            parts = [F.get(syllables, _draw(d, F.lit(7 * i), 16)) for i in range(4)]
-            names = names.when(group == f"{script} {gender}", F.initcap(F.concat(*parts, F.lit(ending))))
+            parts = F.transform(F.sequence(F.lit(0), more + 3), lambda i: F.get(syllables, _draw(d, i * 7, 16)))
+            names = names.when(group == f"{script} {gender}", F.initcap(F.concat(F.array_join(parts, ""), F.lit(ending))))
         return F.when(kind == "address", F.array_join(octets, ".")).when(kind == "name", names).otherwise(plain)
 
     return let(digest, characters)
@@ -101,7 +108,7 @@ def _formatted(value: Column, kind: Column, surrogate: Column) -> Column:
         lambda c, i: F.when(c.rlike("[0-9]"), F.substr(surrogate, F.length(F.regexp_replace(F.substr(value, F.lit(1), i + 1), r"\D", "")), F.lit(1))).otherwise(c),
     )
     return (
-        F.when(kind == "phone", F.array_join(digits, ""))
+        F.when(kind == "phone", F.concat(F.array_join(digits, ""), F.substr(surrogate, F.length(F.regexp_replace(value, r"\D", "")) + 1)))
         .when(kind == "name", F.concat(F.regexp_extract(value, r"^\S+ ", 0), surrogate))
         .when((kind == "email") & (value == F.upper(value)), F.upper(surrogate))
         .otherwise(surrogate)
