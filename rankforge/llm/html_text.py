@@ -28,8 +28,10 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Elements whose content is no text of the page.
-_HIDDEN = frozenset("script style noscript template iframe svg math title textarea select option button object video audio canvas".split())
+# Elements whose content is no markup and no text of the page: it ends only at their end tag.
+_RAW = frozenset("script style iframe title textarea".split())
+# Elements with markup inside that is no text of the page; they end with their parent at the latest.
+_HIDDEN = frozenset("noscript template svg math select optgroup option button object video audio canvas".split())
 # Elements without content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements inside a line of text.
@@ -37,7 +39,7 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
 )
 # Open elements that a start tag ends, and the elements that limit the search for them.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+_ENDS = {"option": {"option"}, "optgroup": {"option", "optgroup"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _LIMITS = frozenset("ul ol dl table body article section main div".split())
 
 
@@ -60,7 +62,7 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
     lines: list[tuple[int, str]] = []
     stack = [(0, "page")]  # open elements; an inline one has the place of the block around it
     line: list[str] = []
-    links = at = 0
+    links = hidden = at = 0
 
     def close_line() -> None:
         nonlocal line
@@ -70,10 +72,17 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
             blocks[stack[-1][0]].size += len(text)
         line = []
 
+    def close_elements(depth: int) -> None:
+        nonlocal links, hidden
+        for _, name in stack[depth:]:
+            links -= name == "a"
+            hidden -= name in _HIDDEN
+        del stack[depth:]
+
     while at < len(page):
         found = _MARKUP.search(page, at)
         text = page[at : found.start() if found else len(page)]
-        if text:
+        if text and not hidden:
             text = html.unescape(text)
             line.append(text)
             if links:
@@ -84,31 +93,42 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
         if not found[2]:
             continue
         tag, closing = found[2].lower(), found[1]
-        if tag in _HIDDEN:
+        if tag in _RAW:
             if not closing and not found[3].endswith("/"):
                 end = re.compile(rf"</{re.escape(tag)}[^>]*>?", re.IGNORECASE).search(page, at)
                 at = end.end() if end else len(page)
             continue
         if tag in _VOID:
-            line.append(" ")
+            if not hidden:
+                line.append(" ")
             continue
         inline = tag in _INLINE
-        if not inline:
-            close_line()
         if closing:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][1] == tag or inline and stack[i][1] not in _INLINE), 0)
-            if depth and stack[depth][1] == tag:
-                links -= sum(name == "a" for _, name in stack[depth:])
-                del stack[depth:]
+            found_open = depth and stack[depth][1] == tag
+            # the end of an element around the hidden ones ends a line, theirs and those inside do not
+            inside = hidden and not (found_open and all(name not in _HIDDEN for _, name in stack[:depth]))
+            if not inline and tag not in _HIDDEN and not inside:
+                close_line()
+            if found_open:
+                close_elements(depth)
+            continue
+        if (hidden or tag in _HIDDEN) and found[3].endswith("/"):
             continue
         if not inline:
-            ends = _ENDS.get(tag, set()) | {"p"}
+            if not hidden and tag not in _HIDDEN:
+                close_line()
+            ends = _ENDS.get(tag, set()) | (set() if tag in _HIDDEN else {"p"})
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][1] in ends:
-                    links -= sum(name == "a" for _, name in stack[depth:])
-                    del stack[depth:]
-                elif stack[depth][1] in _LIMITS:
+                    close_elements(depth)
+                elif stack[depth][1] in _LIMITS or stack[depth][1] in _HIDDEN:
                     break
+        if hidden or tag in _HIDDEN:
+            links += tag == "a"
+            hidden += tag in _HIDDEN
+            stack.append((stack[-1][0], tag))
+            continue
         if inline:
             links += tag == "a"
             stack.append((stack[-1][0], tag))

@@ -32,6 +32,16 @@ def test_main_text_of_pages(spark):
     assert example_model().extract("<div>" * 50_000 + "deep") in ("", "deep")
 
 
+def test_hidden_elements_without_end_tag_end_with_their_parent():
+    def text(page):
+        return [line for _, line in parse(page)[1]]
+
+    assert text("<div><datalist><option value=a>A<option value=b>B</datalist></div><p>Article</p>") == ["Article"]
+    assert text("<div><select><optgroup><option>A<optgroup><option>B</select></div><p>Article</p>") == ["Article"]
+    assert text("<div>Head<button><p>Press</div><article>Body <svg><path/><g>x</g></svg>text</article>") == ["Head", "Body text"]
+    assert text("<p>Before<button><div>x</div></button> after</p><script>if (a</div>) b") == ["Before after"]
+
+
 def test_messages_give_exact_marginals():
     model = example_model()
     blocks, _ = parse(EXAMPLES.read_text(encoding="utf-8").split("<page>")[7])
