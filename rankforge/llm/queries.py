@@ -13,6 +13,7 @@ from rankforge.llm import (
     decontamination,
     html_text,
     line_dedup,
+    packing,
     quality_rules,
     simhash,
     suffix_dedup,
@@ -125,3 +126,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     record = ["lang", "source"]
     model = cotraining.fit(docs, read(spark, folder, "labels"), record)
     return cotraining.score_quality(docs, model, record).drop("text")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of each document lie in training sequences of 2048 tokens."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    tokens = packing.encode_documents(docs, word_tokenizer(), end_id=1).drop("text")
+    return packing.pack(tokens).select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
