@@ -10,11 +10,14 @@ in another's have to be put together again, from the boundary records at either
 from __future__ import annotations
 
 import re
+import struct
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,62 +25,74 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from rankforge.llm.batches import add_columns
+from rankforge.llm.bpe import byte_letters
 from rankforge.plans.reuse import materialize
 
 #: Tokens of one training sequence.
 SEQUENCE_TOKENS = 2048
 #: Distinct strings whose tokens a Python worker remembers.
-REMEMBERED = 500_000
-#: Strings handed to the tokenizer at once.
-_AT_ONCE = 50
+REMEMBERED = 400_000
+# Stands for the end of a word; no word or mark holds it.
+_END = "\0"
+# Punctuation that is cut from the word before it; an apostrophe may begin an ending such as 's.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # Control characters that Python takes for white space and the tokenizer doesn't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
-class WordTokens:
-    """Token ids of texts under a tokenizer whose tokens never cross white space.
+class WordTokens(dict):
+    """Packed token ids of strings without white space, found when first asked for.
 
-    Each distinct string between white space goes through the tokenizer once.
+    For a BPE vocabulary with word ends whose ids follow the order of its merges, and whose tokens
+    all come out whole when they are encoded alone. Such merges can be looked up by the bytes that
+    they make, which is much faster. Strings other than a word with punctuation behind it go
+    through the tokenizer itself.
     """
 
     def __init__(self, description: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        added = self.tokenizer.get_added_tokens_decoder()
-        self.specials = [token.content for token in added.values()]
-        self.stop, token = next((number, t) for number, t in added.items() if t.special)
-        self.gap = token.content
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, strings: list[str]) -> None:
-        for first in range(0, len(strings), _AT_ONCE):
-            some = strings[first : first + _AT_ONCE]
-            ids = self._ids(self.gap.join(some))
-            ends = [*np.flatnonzero(ids == self.stop).tolist(), len(ids)]
-            packed, start = ids.tobytes(), 0
-            for string, end in zip(some, ends, strict=True):
-                self.known[string] = packed[4 * start : 4 * end]
-                start = end + 1
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers."""
-        words = [
-            None if _SEPARATORS.search(t) or any(s in t for s in self.specials) else t.split()
-            for t in (text or "" for text in texts)
-        ]
-        strings = {string for run in words if run for string in run}
-        if len(self.known) + len(strings) > REMEMBERED:
-            self.known = {}
-        self._learn(list(strings - self.known.keys()))
-        known = self.known.__getitem__
-        return [
-            self._ids(text).tobytes() if run is None else b"".join(map(known, run))
-            for text, run in zip(texts, words, strict=True)
-        ]
+        self.specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        special = set(self.specials)
+        value = {letter: byte for byte, letter in enumerate(byte_letters())}
+        ranks = {
+            bytes(value[c] for c in token.removesuffix("</w>")) + _END.encode() * token.endswith("</w>"): number
+            for token, number in vocabulary.items()
+            if token not in special
+        }
+        self.merges = tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def __missing__(self, string: str) -> bytes:
+        word = string.rstrip(_MARKS)
+        marks = string[len(word) :]
+        lower = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).lower()
+        if (lower.isalpha() or not word) and "Σ" not in word:
+            ids = self.merges.encode_ordinary(lower + _END) if word else []
+            if marks:
+                ids += self.merges.encode_ordinary(marks + _END)
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        else:
+            found = self.exactly(string)
+        self[string] = found
+        return found
+
+    def exactly(self, text: str) -> bytes:
+        """Ids of any text by the tokenizer itself."""
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a text as little-endian unsigned 32-bit numbers; none for null."""
+        if not text:
+            return b""
+        if _SEPARATORS.search(text) or any(special in text for special in self.specials):
+            return self.exactly(text)
+        if len(self) > REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=1)
@@ -86,53 +101,47 @@ def _encoder(description: str) -> WordTokens:
     return WordTokens(description)
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, text: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids``: the ids of each whole text, then ``end_id``, 4 bytes each.
+_NUMBERED = [
+    T.StructField("token_ids", T.BinaryType()),
+    T.StructField("n_tokens", T.LongType()),
+    T.StructField("task", T.LongType()),
+    T.StructField("before", T.LongType()),
+]
 
-    A null text counts as empty and has the end id alone. A column of that name is replaced.
-    ``tokenizer_file`` is read on the caller's machine and sent to the tasks.
+
+def pack(docs: DataFrame, tokenizer_file: str, end_id: int, *, text: str = "text", length: int = SEQUENCE_TOKENS) -> DataFrame:
+    """One row for each piece of a document in a sequence of ``length`` tokens.
+
+    A document is the ids of its whole text, then ``end_id``; a null text counts as empty and has the
+    end id alone. Every token lies in exactly one piece, and every sequence but the last is full. The
+    text is left out; the other columns of ``docs`` stay, and those with the name of a new one are
+    replaced. Added are ``start`` (tokens of the document before the piece), ``length``,
+    ``doc_tokens``, ``sequence_id`` (from 0), ``offset`` (place in the sequence) and ``token_ids`` of
+    the piece (4 bytes each, little-endian). Repeated rows are packed as often as they occur; an empty
+    table gives no pieces. ``tokenizer_file`` is read on the caller's machine and sent to the tasks.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], "<u4").tobytes()
+    end = struct.pack("<I", end_id)
 
     def setup():
-        encoder = _encoder(shared.value)
-        return lambda texts: ([ids + end for ids in encoder.encode(texts)],)
+        encoder, task, total = _encoder(shared.value), TaskContext.get().partitionId(), 0
 
-    return add_columns(docs, [text], [T.StructField("token_ids", T.BinaryType())], setup)
+        def number(texts):
+            nonlocal total
+            ids = [encoder.encode(t) + end for t in texts]
+            counts = [len(i) // 4 for i in ids]
+            ends = list(accumulate(counts, initial=total))
+            total = ends.pop()
+            return ids, counts, [task] * len(ids), ends
 
+        return number
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the number of the task and the tokens before each document in this task."""
-    task, before = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        ends = before + np.cumsum(batch.column("n_tokens").to_numpy())
-        starts = np.concatenate([[before], ends])[:-1].astype("int64")
-        numbers = pa.array(np.full(batch.num_rows, task, "int64"))
-        yield pa.RecordBatch.from_arrays([*batch.columns, numbers, pa.array(starts)], names=[*batch.schema.names, "task", "before"])
-        before = int(ends[-1]) if batch.num_rows else before
-
-
-def pack(docs: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row for each piece of a document in a sequence of ``length`` tokens.
-
-    ``docs`` has ``token_ids`` (4 bytes a token); its other columns stay, and those with the name
-    of a new one are replaced. Added are ``start`` (tokens of the document before the piece),
-    ``length``, ``doc_tokens``, ``sequence_id`` (from 0), ``offset`` (place in the sequence) and
-    ``token_ids`` of the piece. Every token lies in exactly one piece, and every sequence but the
-    last is full. Repeated rows are packed as often as they occur; documents without tokens (null
-    or empty ids) and empty tables give no pieces.
-    """
-    added = {"start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"}
+    added = {text.lower(), "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"}
     kept = [name for name in docs.columns if name.lower() not in added]
-    rows = docs.select(
-        F.struct(F.lit(0).alias("_"), *(F.col(f"`{name}`") for name in kept)).alias("document"),
-        F.expr("length(token_ids) div 4").alias("n_tokens"),
-        "token_ids",
-    ).where("n_tokens > 0")
-    schema = T.StructType([*rows.schema.fields, T.StructField("task", T.LongType()), T.StructField("before", T.LongType())])
-    written = materialize(rows.mapInArrow(_numbered, schema), "numbered-tokens")
+    own = F.struct(F.lit(0).alias("_"), *(F.col(f"`{name}`") for name in kept))
+    rows = docs.select(F.col(f"`{text}`").alias("text"), own.alias("document"))
+    written = materialize(add_columns(rows, ["text"], _NUMBERED, setup).drop("text"), "numbered-tokens")
     so_far = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = written.groupBy("task").agg(F.sum("n_tokens").alias("total"))
     tasks = totals.select("task", (F.sum("total").over(so_far) - F.col("total")).alias("earlier"))

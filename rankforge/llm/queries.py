@@ -131,7 +131,6 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where the tokens of each document lie in training sequences of 2048 tokens."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    tokens = packing.encode_documents(docs, word_tokenizer(), end_id=1).drop("text")
-    return packing.pack(tokens).select(
+    return packing.pack(docs, word_tokenizer(), end_id=1).select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -1,6 +1,8 @@
 """Packed sequences against the tokenizer's own ids, laid end to end."""
 
+import json
 import os
+import random
 import struct
 import zlib
 
@@ -10,8 +12,8 @@ from tokenizers import Tokenizer
 from rankforge.llm import packing, queries
 
 TEXTS = [
-    None, "", " \n", "The quick brown fox.", "word " * 5000, "a\x1cb\x1dc d e", "café café ΑΣ İ 你好",
-    "x<|endoftext|>y z", "one two", "one two", "it's 1234 $%^ don't", "😀".encode("utf-16", "surrogatepass").decode("utf-16"),
+    None, "", " \n", "The quick brown fox.", "word " * 5000, "a\x1cb\x1dc d e", "café café J̌ ΑΣ İ 你好 x²",
+    "x<|endoftext|>y z", "one two", "one two", "it's we'll 1234 $%^ don't -- a.b,c", "\U0001f600 ok \x00 \x7f",
 ]
 
 
@@ -22,16 +24,44 @@ def tokenizer_file():
     return queries.word_tokenizer()
 
 
+def own_ids(tokenizer_file, rows):
+    own = Tokenizer.from_file(tokenizer_file)
+    return {i: [*own.encode(t or "", add_special_tokens=False).ids, 1] for i, t, *_ in rows}
+
+
+def test_every_token_comes_out_whole(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+    rank = {pair: i for i, pair in enumerate(merges)}
+    assert [model["vocab"][a + b] for a, b in merges] == sorted(model["vocab"][a + b] for a, b in merges)
+    for a, b in merges:
+        token = a + b
+        parts = list(token.removesuffix("</w>"))
+        parts[-1] += "</w>" * token.endswith("</w>")
+        while len(parts) > 1:
+            at = min(range(len(parts) - 1), key=lambda i: rank.get((parts[i], parts[i + 1]), len(rank)))
+            assert (parts[at], parts[at + 1]) in rank
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+
+def test_strings_have_the_tokenizers_ids(tokenizer_file):
+    rng = random.Random(2)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = packing.WordTokens(file.read())
+    letters = "aaeeiinnsstthhrrlloABCéßÀçñ的Σσ'’.,!-0٣²_#́"
+    texts = [" ".join("".join(rng.choice(letters) for _ in range(rng.randint(1, 14))) for _ in range(40)) for _ in range(500)]
+    for text in texts:
+        assert encoder.encode(text) == encoder.exactly(text)
+
+
 def test_packed_ids_are_the_tokenizers_ids(spark, tokenizer_file):
     rows = [(i, text, i, "x") for i, text in enumerate(TEXTS * 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, Task long, offset string").repartition(7)
-    own = Tokenizer.from_file(tokenizer_file)
-    ids = {i: [*own.encode(t or "", add_special_tokens=False).ids, 1] for i, t, _, _ in rows}
-    encoded = packing.encode_documents(docs, tokenizer_file, end_id=1)
-    pieces = packing.pack(encoded, length=64)
-    assert pieces.columns[:3] == ["doc_id", "text", "Task"]
-    found = {}
-    sequences = {}
+    ids = own_ids(tokenizer_file, rows)
+    pieces = packing.pack(docs, tokenizer_file, end_id=1, length=64)
+    assert pieces.columns[:2] == ["doc_id", "Task"]
+    found, sequences = {}, {}
     for r in pieces.orderBy("doc_id", "start").collect():
         got = list(struct.unpack(f"<{r.length}I", r.token_ids))
         assert r.start == len(found.setdefault(r.doc_id, []))
@@ -47,32 +77,22 @@ def test_packed_ids_are_the_tokenizers_ids(spark, tokenizer_file):
         for offset, got in sorted(parts):
             assert offset == len(flat[number])
             flat[number] += got
-    assert [len(flat[n]) for n in sorted(flat)][:-1] == [64] * (total // 64 - (total % 64 == 0))
-    joined = packing.join_pieces(pieces, length=64).collect()
-    assert sorted(r.sequence_id for r in joined) == sorted(sequences)
-
-
-def test_joined_pieces_hold_their_sequence(spark):
-    rows = [(i, struct.pack(f"<{n}I", *range(n)), n) for i, n in enumerate([1, 5, 300, 0, 2, 2, 64, 130, 7])]
-    docs = spark.createDataFrame(rows, "doc_id long, token_ids binary, n int").repartition(4)
-    pieces = packing.pack(docs, length=32)
-    for r in packing.join_pieces(pieces, length=32).collect():
-        assert len(r.token_ids) == 4 * sum(r.piece_lengths)
-        assert r.sequence_id == 15 or len(r.token_ids) == 128
-    assert packing.pack(docs.limit(0)).count() == 0
-    assert packing.pack(docs.select("token_ids")).count() > 0
-    assert packing.pack(spark.createDataFrame([(1, None)], "doc_id long, token_ids binary")).count() == 0
+    assert all(len(flat[n]) == 64 for n in range(total // 64))
+    joined = {r.sequence_id: r for r in packing.join_pieces(pieces, length=64).collect()}
+    assert {n: list(struct.unpack(f"<{len(r.token_ids) // 4}I", r.token_ids)) for n, r in joined.items()} == flat
+    assert all(sum(r.piece_lengths) == len(flat[n]) for n, r in joined.items())
+    assert packing.pack(docs.limit(0), tokenizer_file, end_id=1).count() == 0
+    assert packing.pack(docs.select("text").limit(3), tokenizer_file, end_id=1).count() == 3
 
 
 def test_query_gives_one_row_for_each_piece(spark, tokenizer_file, tmp_path):
     rows = [(5, "word " * 3000), (6, None), (7, "end")]
     spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    ids = own_ids(tokenizer_file, rows)
     got = queries.packed_documents(spark, str(tmp_path)).orderBy("doc_id", "start").collect()
-    own = Tokenizer.from_file(tokenizer_file)
-    ids = {i: [*own.encode(t or "", add_special_tokens=False).ids, 1] for i, t in rows}
     for r in got:
         part = ids[r.doc_id][r.start : r.start + r.length]
         assert zlib.crc32(struct.pack(f"<{len(part)}I", *part)) == r.ids_crc32
         assert r.doc_tokens == len(ids[r.doc_id])
     assert [(r.doc_id, r.start) for r in got] == [(5, 0), (5, 2048), (6, 0), (7, 0)]
-    assert got[0].sequence_id == 0
+    assert [r.sequence_id for r in got] == [0, 1, 1, 1] and [r.offset for r in got] == [0, 0, 953, 954]
