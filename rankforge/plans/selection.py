@@ -22,10 +22,13 @@ Strategies, all returning the same rows:
 ``secondary_sort``
     ``bucketed``, with the buckets that hold a requested rank routed to ``partitions`` partitions
     and sorted there.
-``grouped_array``
-    ``bucketed``, with each such bucket gathered into one sorted array of (value, count).
 ``distinct``
-    ``bucketed`` with coarse buckets only, 16 for each power of two: fewer and larger groups.
+    The ``(value, freq)`` rows are cut into ranges of at most ``bucket_rows`` distinct values: coarse
+    magnitude buckets, and narrower ones where values lie close together. Few ranges, and so few
+    counts, suit columns with many equal values.
+``grouped_array``
+    ``distinct``, with each range that holds a requested rank gathered into one sorted array of
+    (value, count).
 ``range_sort``
     The ``(value, freq)`` rows go through one range shuffle by key and value, so ranges have about
     ``bucket_rows`` rows however close the values lie; counts per range locate every rank's range.
@@ -63,8 +66,8 @@ STRATEGIES = ("auto", "window", "secondary_sort", "grouped_array", "distinct", "
 # Spark plans WindowGroupLimit for row_number filters up to this rank
 # (spark.sql.optimizer.windowGroupLimitThreshold).
 WINDOW_LIMIT = 1000
-# Distinct values per range of ``range_sort``.
-BUCKET_ROWS = 2_000_000
+# Distinct values per range of ``range_sort``, ``distinct`` and ``grouped_array``.
+BUCKET_ROWS = 1_000_000
 
 
 def validate_ranks(ranks: Sequence[int]) -> list[int]:
@@ -149,10 +152,9 @@ def _dispatch(data, keys, ranks, ascending, strategy, partitions, bucket_rows, w
     freq = value_counts(data, keys, weighted=weighted)
     if strategy == "range_sort":
         return _by_ranges(freq, keys, ranks, ascending, bucket_rows)
-    if strategy == "distinct":
-        return _select_in_buckets(B.with_magnitude_bucket(freq, bits=B.COARSE_BITS), keys, ranks, ascending)
-    if strategy == "grouped_array":
-        return _by_magnitude(freq, keys, ranks, ascending, _pick_from_arrays)
+    if strategy in ("distinct", "grouped_array"):
+        pick = _pick_from_arrays if strategy == "grouped_array" else _pick_by_running_sum
+        return _select_in_buckets(B.with_split_ranges(freq, keys, bucket_rows), keys, ranks, ascending, pick=pick)
     if strategy == "secondary_sort":
         return _by_magnitude(freq, keys, ranks, ascending, _pick_after_routing(partitions))
     return _by_magnitude(freq, keys, ranks, ascending)
