@@ -36,13 +36,6 @@ def batch_contributions(tallies: DataFrame) -> DataFrame:
     return rows.groupBy("attribute", "value", "batch_id").agg(F.sum("freq").cast("long").alias("freq"))
 
 
-def add_contributions(state: DataFrame, tallies: DataFrame) -> DataFrame:
-    """The merge state after adding new tally rows (already free of re-delivered tally_ids)."""
-    incoming = batch_contributions(tallies)
-    merged = state.select(*incoming.columns).unionByName(incoming)
-    return merged.groupBy("attribute", "value", "batch_id").agg(F.sum("freq").cast("long").alias("freq"))
-
-
 def totals_from_state(state: DataFrame) -> DataFrame:
     """(attribute, value, total_freq, n_batches) from the per-batch merge state."""
     return state.groupBy("attribute", "value").agg(

@@ -5,11 +5,7 @@ after the batch id (``epoch=<id>``) and replaces it, so a replayed batch rewrite
 instead of adding them. A folder counts only once its ``_SUCCESS`` marker exists, so a batch
 that died half-way is never read.
 
-Two shapes are supported:
-
-- an *append log*: the table is the union of all committed batch folders;
-- a *versioned state*: each batch writes the full new state, and readers take the newest
-  committed folder older than the batch being computed.
+The table is the union of all committed batch folders.
 """
 
 from __future__ import annotations
@@ -24,15 +20,15 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
-def committed_epochs(spark: SparkSession, root: str, prefix: str = "epoch=") -> list[int]:
-    """Batch ids with a committed folder named ``<prefix><id>`` under ``root``, ascending."""
+def committed_epochs(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids with a committed folder under ``root``, ascending."""
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
         return []
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
+        if status.isDirectory() and name.startswith("epoch="):
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(marker):
                 out.append(int(name.split("=", 1)[1]))
@@ -49,37 +45,9 @@ def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(epoch_path(root, epoch))
 
 
-def read_log(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
-    """The union of the committed batch folders (only those older than ``before`` if given)."""
-    epochs = [e for e in committed_epochs(spark, root) if before is None or e < before]
+def read_log(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The union of the committed batch folders."""
+    epochs = committed_epochs(spark, root)
     if not epochs:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[epoch_path(root, e) for e in epochs])
-
-
-def read_state(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
-    """The newest committed state older than ``before`` (all if None); empty when there is none."""
-    epochs = [e for e in committed_epochs(spark, root) if before is None or e < before]
-    if not epochs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(epoch_path(root, epochs[-1]))
-
-
-def read_log_with_snapshots(spark: SparkSession, root: str, schema, before: int) -> DataFrame:
-    """The log older than ``before``: the newest snapshot older than it plus the batches after it.
-
-    Snapshots (``snapshot=<id>``, see :func:`write_snapshot`) hold the whole log up to and
-    including batch ``id``, so readers open a bounded number of folders however long the log.
-    """
-    snaps = [e for e in committed_epochs(spark, root, "snapshot=") if e < before]
-    start = snaps[-1] if snaps else -1
-    epochs = [e for e in committed_epochs(spark, root) if start < e < before]
-    paths = ([f"{root.rstrip('/')}/snapshot={start}"] if snaps else []) + [epoch_path(root, e) for e in epochs]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def write_snapshot(df: DataFrame, root: str, epoch: int) -> None:
-    """Write the whole log up to and including batch ``epoch`` as one snapshot folder."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/snapshot={epoch}")

@@ -3,9 +3,10 @@
 Each ``start_*`` function starts a streaming query that reads a table as files arrive in the
 folder ``source`` and writes to the folder ``output``, keeping its progress in ``checkpoint``.
 Run again with the same folders, a query resumes where it stopped: Spark's checkpoint holds the
-consumed offsets and any state-store state, and every sink write is keyed by the micro-batch id
-(see :mod:`rankforge.streaming.epochs`), so a batch replayed after a failure is neither lost nor
-counted twice.
+consumed offsets and the state store, and every write is keyed by the micro-batch id (see
+:mod:`rankforge.streaming.epochs`), so a batch replayed after a failure is neither lost nor counted
+twice. A batch writes what it adds - rows, counts, its own largest values - and never reads earlier
+output; readers put the parts together.
 
 The ``*_result`` functions read what a query has written as a batch DataFrame, and
 :func:`run_to_end` processes everything available and stops.
@@ -13,7 +14,7 @@ The ``*_result`` functions read what a query has written as a batch DataFrame, a
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,9 +26,8 @@ from rankforge.functions.keys import normalize_name
 from rankforge.functions.numeric import zero_normalized
 from rankforge.jobs import adoptions, notes, tallies
 from rankforge.operators import naive_bayes as nb
-from rankforge.operators.dedup import first_arrivals
 from rankforge.sources.tables import SCHEMAS, stream_table
-from rankforge.streaming.epochs import read_log, read_log_with_snapshots, read_state, write_epoch, write_snapshot
+from rankforge.streaming.epochs import read_log, write_epoch
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -48,19 +48,26 @@ def _start(stream: DataFrame, handler: Callable, checkpoint: str, available_now:
 READINGS = SCHEMAS["attribute_readings"]
 
 
-def start_dedup_readings(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True):
-    """Append each reading's first arrival to ``output``; later copies of a seen reading_id are dropped.
+def new_first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per micro-batch, the first arrival of every reading_id that no earlier batch had.
 
-    Within a batch the earliest ``ingested_at`` wins; across batches the ids already written are
-    kept, one column per micro-batch, next to Spark's progress in the checkpoint folder.
+    Spark's state store keeps the earliest copy of each reading_id with the time of the batch that
+    brought it. Files come in arrival order, so only the first batch of an id has its first arrival.
+    A replayed batch keeps its time and so gives the same rows again.
     """
+    rows = stream.select("reading_id", "ingested_at", F.struct(*columns).alias("row"), F.current_timestamp().alias("batch_time"))
+    firsts = rows.groupBy("reading_id").agg(F.min_by("row", "ingested_at").alias("row"), F.min("batch_time").alias("batch_time"))
+    return firsts.where(F.col("batch_time") == F.current_timestamp()).select("reading_id", "row.*")
+
+
+def start_dedup_readings(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True):
+    """Append each reading's first arrival to ``output``; later copies of a seen reading_id are dropped."""
+    firsts = new_first_arrivals(stream_table(spark, source, "attribute_readings"), READINGS.fieldNames()[1:])
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        fresh = new_first_arrivals(spark, batch, _seen_root(checkpoint), epoch, READINGS.fieldNames()[1:])
-        write_epoch(fresh.select(*READINGS.fieldNames()), output, epoch)
-        fresh.unpersist()
+        write_epoch(batch, output, epoch)
 
-    return _start(stream_table(spark, source, "attribute_readings"), handle, checkpoint, available_now)
+    return _start(firsts, handle, checkpoint, available_now, "update")
 
 
 def dedup_readings_result(spark: SparkSession, output: str) -> DataFrame:
@@ -68,40 +75,9 @@ def dedup_readings_result(spark: SparkSession, output: str) -> DataFrame:
     return read_log(spark, output, READINGS)
 
 
-# --- first arrivals shared by the reading streams -------------------------------------------
-
-SEEN_SCHEMA = T.StructType([T.StructField("reading_id", T.LongType())])
-# Every this many micro-batches the seen ids are written as one snapshot folder.
-SEEN_SNAPSHOT_EVERY = 20
-
-
-def _seen_root(checkpoint: str) -> str:
-    """Where a reading stream keeps the reading_ids it has seen: inside its checkpoint folder."""
-    return f"{checkpoint.rstrip('/')}/seen_reading_ids"
-
-
-def new_first_arrivals(spark: SparkSession, batch: DataFrame, seen_root: str, epoch: int, columns) -> DataFrame:
-    """This batch's first arrival of every reading_id not seen in an earlier batch.
-
-    Within the batch the copy with the earliest ``ingested_at`` wins; the stream delivers
-    files in arrival order, so a copy in an earlier batch arrived first. The batch's new ids
-    are recorded under ``seen_root`` as this batch's folder, so a replayed batch rewrites its
-    own record and a restarted query finds them with the rest of its checkpoint. Every
-    :data:`SEEN_SNAPSHOT_EVERY` batches the ids are also written as one snapshot, so a batch
-    opens a bounded number of folders however long the stream has run.
-    """
-    firsts = first_arrivals(batch, "reading_id", "ingested_at", ["reading_id", *columns])
-    seen = read_log_with_snapshots(spark, seen_root, SEEN_SCHEMA, before=epoch)
-    fresh = firsts.join(seen, "reading_id", "left_anti").persist()
-    write_epoch(fresh.select("reading_id"), seen_root, epoch)
-    if epoch > 0 and epoch % SEEN_SNAPSHOT_EVERY == 0:
-        write_snapshot(seen.unionByName(fresh.select("reading_id")), seen_root, epoch)
-    return fresh
-
-
 # --- top-k and small ranks per attribute ----------------------------------------------------
 
-TOPK_STATE = T.StructType(
+TOPK = T.StructType(
     [
         T.StructField("attribute", T.StringType()),
         T.StructField("reading_id", T.LongType()),
@@ -111,11 +87,18 @@ TOPK_STATE = T.StructType(
 
 
 def _clean_batch(batch: DataFrame) -> DataFrame:
-    rows = batch.select("reading_id", normalize_name(F.col("attribute")).alias("attribute"), "value")
+    rows = batch.withColumn("attribute", normalize_name(F.col("attribute")))
     rows = rows.where(F.col("attribute").isNotNull() & F.col("value").isNotNull())
     return rows.withColumn("value", zero_normalized(F.col("value")))
 
 
+def _extremes(rows: DataFrame, ascending: bool) -> DataFrame:
+    """``rows`` with ``rank`` per attribute, from the smallest or largest value on, ties by reading_id."""
+    order = F.col("value").asc() if ascending else F.col("value").desc()
+    w = Window.partitionBy("attribute").orderBy(order, F.col("reading_id").asc())
+    return rows.withColumn("rank", F.row_number().over(w))
+
+
 def start_keyed_extremes(
     spark: SparkSession,
     source: str,
@@ -125,36 +108,24 @@ def start_keyed_extremes(
     ascending: bool,
     available_now: bool = True,
 ):
-    """Keep the ``k`` smallest (or largest) readings per attribute as versioned state.
+    """Write the ``k`` smallest (or largest) new readings per attribute of every micro-batch.
 
-    The state holds at most ``k`` rows per attribute; each batch adds its new first arrivals
-    and keeps the best ``k`` again, ties broken by reading_id. Seen reading_ids are kept in the
-    checkpoint folder, so a repeat is never counted, whether or not its first copy is still in
-    the state.
+    These hold the ``k`` best of all readings, whatever the batches are. A repeat is never counted,
+    whether or not its first copy was among the best.
     """
-
-    order = F.col("value").asc() if ascending else F.col("value").desc()
-    state_root, seen_root = f"{output}/state", _seen_root(checkpoint)
+    firsts = new_first_arrivals(stream_table(spark, source, "attribute_readings"), ["attribute", "value"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        fresh = new_first_arrivals(spark, batch, seen_root, epoch, ["attribute", "value"])
-        state = read_state(spark, state_root, TOPK_STATE, before=epoch)
-        merged = state.unionByName(_clean_batch(fresh))
-        w = Window.partitionBy("attribute").orderBy(order, F.col("reading_id").asc())
-        kept = merged.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
-        write_epoch(kept, state_root, epoch)
-        fresh.unpersist()
+        best = _extremes(_clean_batch(batch), ascending).where(F.col("rank") <= k)
+        write_epoch(best.select("attribute", "reading_id", "value"), output, epoch)
 
-    return _start(stream_table(spark, source, "attribute_readings"), handle, checkpoint, available_now)
+    return _start(firsts, handle, checkpoint, available_now, "update")
 
 
 def keyed_extremes_result(spark: SparkSession, output: str, ranks: list[int], ascending: bool) -> DataFrame:
-    """(attribute, rank, value) of the requested ranks from the current state."""
-    state = read_state(spark, f"{output}/state", TOPK_STATE)
-    order = F.col("value").asc() if ascending else F.col("value").desc()
-    w = Window.partitionBy("attribute").orderBy(order, F.col("reading_id").asc())
-    ranked = state.withColumn("rank", F.row_number().over(w).cast("long"))
-    return ranked.where(F.col("rank").isin(ranks)).select("attribute", "rank", "value")
+    """(attribute, rank, value) of the requested ranks over all batches so far."""
+    ranked = _extremes(read_log(spark, output, TOPK), ascending).where(F.col("rank") <= max(ranks))
+    return ranked.where(F.col("rank").isin(ranks)).select("attribute", F.col("rank").cast("long").alias("rank"), "value")
 
 
 # --- value frequencies ----------------------------------------------------------------------
@@ -169,27 +140,18 @@ FREQ_SCHEMA = T.StructType(
 
 
 def start_value_frequencies(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True):
-    """Running count per (attribute, value) over the first arrival of every reading_id.
-
-    Each batch counts its new first arrivals and adds them to the previous version of the
-    counts table; a replayed batch recomputes its version from the one before.
-    """
-    counts_root, seen_root = f"{output}/counts", _seen_root(checkpoint)
+    """Count the first arrivals of every micro-batch per (attribute, value)."""
+    firsts = new_first_arrivals(stream_table(spark, source, "attribute_readings"), ["attribute", "value"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        fresh = new_first_arrivals(spark, batch, seen_root, epoch, ["attribute", "value"])
-        added = _clean_batch(fresh).groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("freq"))
-        state = read_state(spark, counts_root, FREQ_SCHEMA, before=epoch)
-        merged = state.unionByName(added).groupBy("attribute", "value").agg(F.sum("freq").cast("long").alias("freq"))
-        write_epoch(merged, counts_root, epoch)
-        fresh.unpersist()
+        write_epoch(_clean_batch(batch).groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("freq")), output, epoch)
 
-    return _start(stream_table(spark, source, "attribute_readings"), handle, checkpoint, available_now)
+    return _start(firsts, handle, checkpoint, available_now, "update")
 
 
 def value_frequencies_result(spark: SparkSession, output: str) -> DataFrame:
     """(attribute, value, freq) as of the last completed batch."""
-    return read_state(spark, f"{output}/counts", FREQ_SCHEMA)
+    return read_log(spark, output, FREQ_SCHEMA).groupBy("attribute", "value").agg(F.sum("freq").alias("freq"))
 
 
 # --- event-time medians ---------------------------------------------------------------------
@@ -225,14 +187,14 @@ def start_windowed_medians(
         "read_at", normalize_name(F.col("attribute")).alias("attribute"), zero_normalized(F.col("value")).alias("value")
     ).where(F.col("attribute").isNotNull() & F.col("value").isNotNull())
     hourly = rows.groupBy(F.window("read_at", "1 hour"), "attribute").agg(
-        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("value")).alias("vals")
+        F.count(F.lit(1)).alias("n"), F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value)").alias("median")
     )
     medians = hourly.select(
         "attribute",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         "n",
-        F.element_at("vals", ((F.col("n") + 1) / 2).cast("int")).alias("median"),
+        "median",
     )
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -291,11 +253,10 @@ CONTRIBUTION_SCHEMA = T.StructType(
 
 
 def start_tally_merge(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True):
-    """Add arriving tallies to per-(attribute, value, batch) totals.
+    """Add up the tallies of every micro-batch per (attribute, value, tally batch).
 
     A tally row delivered again (same tally_id) is dropped by Spark's streaming deduplication,
-    whose seen ids live in the checkpointed state store; a micro-batch replayed after a failure
-    rewrites its own state version.
+    whose seen ids live in the checkpointed state store.
     """
     stream = stream_table(spark, source, "score_tallies").dropDuplicates(["tally_id"])
 
@@ -306,15 +267,15 @@ def start_tally_merge(spark: SparkSession, source: str, output: str, checkpoint:
             & F.col("freq").isNotNull()
             & (F.col("freq") >= 1)
         )
-        state = read_state(spark, output, CONTRIBUTION_SCHEMA, before=epoch)
-        write_epoch(tallies.add_contributions(state, rows), output, epoch)
+        write_epoch(tallies.batch_contributions(rows), output, epoch)
 
     return _start(stream, handle, checkpoint, available_now)
 
 
 def tally_merge_result(spark: SparkSession, output: str) -> DataFrame:
     """(attribute, value, total_freq, n_batches) as of the last completed batch."""
-    return tallies.totals_from_state(read_state(spark, output, CONTRIBUTION_SCHEMA))
+    parts = read_log(spark, output, CONTRIBUTION_SCHEMA)
+    return tallies.totals_from_state(tallies.batch_contributions(parts))
 
 
 # --- application dates ----------------------------------------------------------------------
@@ -371,18 +332,11 @@ QUARANTINE_SCHEMA = T.StructType(
 def start_nb_counts(
     spark: SparkSession, source: str, output: str, quarantine: str, checkpoint: str, width: int = 512, available_now: bool = True
 ):
-    """Keep class and (class, feature) counts of arriving trait vectors; quarantine unfit rows.
-
-    The counts are versioned state: each batch adds its own counts to the previous version, so
-    the current model always reflects every row seen once.
-    """
+    """Write the class and (class, feature) counts of every micro-batch; quarantine unfit rows."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
         train = nb.training_rows(batch, "label", "features", width)
-        state = read_state(spark, output, COUNT_SCHEMA, before=epoch)
-        added = nb.sufficient_statistics(train, "label", "features")
-        merged = state.unionByName(added).groupBy("label", "feature").agg(F.sum("n").cast("long").alias("n"))
-        write_epoch(merged, output, epoch)
+        write_epoch(nb.sufficient_statistics(train, "label", "features"), output, epoch)
         bad = nb.quarantined_rows(batch, "label", "features", width).select("vector_id", "label", "reason")
         write_epoch(bad, quarantine, epoch)
 
@@ -391,4 +345,5 @@ def start_nb_counts(
 
 def nb_counts_result(spark: SparkSession, output: str, width: int = 512) -> DataFrame:
     """The naive Bayes parameters from the counts of every vector seen so far."""
-    return nb.parameters_from_counts(read_state(spark, output, COUNT_SCHEMA), width)
+    counts = read_log(spark, output, COUNT_SCHEMA).groupBy("label", "feature").agg(F.sum("n").alias("n"))
+    return nb.parameters_from_counts(counts, width)
