@@ -37,7 +37,8 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _start(stream: DataFrame, handler: Callable, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
+def start(stream: DataFrame, handler: Callable, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
+    """Start a query that hands every micro-batch to ``handler``."""
     writer = stream.writeStream.foreachBatch(handler).outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -67,7 +68,7 @@ def start_dedup_readings(spark: SparkSession, source: str, output: str, checkpoi
     def handle(batch: DataFrame, epoch: int) -> None:
         write_epoch(batch, output, epoch)
 
-    return _start(firsts, handle, checkpoint, available_now, "update")
+    return start(firsts, handle, checkpoint, available_now, "update")
 
 
 def dedup_readings_result(spark: SparkSession, output: str) -> DataFrame:
@@ -86,7 +87,8 @@ TOPK = T.StructType(
 )
 
 
-def _clean_batch(batch: DataFrame) -> DataFrame:
+def clean_batch(batch: DataFrame) -> DataFrame:
+    """Readings with a normalized attribute and one zero; rows without attribute or value are left out."""
     rows = batch.withColumn("attribute", normalize_name(F.col("attribute")))
     rows = rows.where(F.col("attribute").isNotNull() & F.col("value").isNotNull())
     return rows.withColumn("value", zero_normalized(F.col("value")))
@@ -116,10 +118,10 @@ def start_keyed_extremes(
     firsts = new_first_arrivals(stream_table(spark, source, "attribute_readings"), ["attribute", "value"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        best = _extremes(_clean_batch(batch), ascending).where(F.col("rank") <= k)
+        best = _extremes(clean_batch(batch), ascending).where(F.col("rank") <= k)
         write_epoch(best.select("attribute", "reading_id", "value"), output, epoch)
 
-    return _start(firsts, handle, checkpoint, available_now, "update")
+    return start(firsts, handle, checkpoint, available_now, "update")
 
 
 def keyed_extremes_result(spark: SparkSession, output: str, ranks: list[int], ascending: bool) -> DataFrame:
@@ -144,9 +146,9 @@ def start_value_frequencies(spark: SparkSession, source: str, output: str, check
     firsts = new_first_arrivals(stream_table(spark, source, "attribute_readings"), ["attribute", "value"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(_clean_batch(batch).groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("freq")), output, epoch)
+        write_epoch(clean_batch(batch).groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("freq")), output, epoch)
 
-    return _start(firsts, handle, checkpoint, available_now, "update")
+    return start(firsts, handle, checkpoint, available_now, "update")
 
 
 def value_frequencies_result(spark: SparkSession, output: str) -> DataFrame:
@@ -200,7 +202,7 @@ def start_windowed_medians(
     def handle(batch: DataFrame, epoch: int) -> None:
         write_epoch(batch, output, epoch)
 
-    return _start(medians, handle, checkpoint, available_now)
+    return start(medians, handle, checkpoint, available_now)
 
 
 def windowed_medians_result(spark: SparkSession, output: str) -> DataFrame:
@@ -232,7 +234,7 @@ def start_note_scoring(
     def handle(batch: DataFrame, epoch: int) -> None:
         write_epoch(notes.predict_moods(model, batch.select("note_id", "body")), output, epoch)
 
-    return _start(stream_table(spark, source, "keeper_notes"), handle, checkpoint, available_now)
+    return start(stream_table(spark, source, "keeper_notes"), handle, checkpoint, available_now)
 
 
 def note_scoring_result(spark: SparkSession, output: str) -> DataFrame:
@@ -269,7 +271,7 @@ def start_tally_merge(spark: SparkSession, source: str, output: str, checkpoint:
         )
         write_epoch(tallies.batch_contributions(rows), output, epoch)
 
-    return _start(stream, handle, checkpoint, available_now)
+    return start(stream, handle, checkpoint, available_now)
 
 
 def tally_merge_result(spark: SparkSession, output: str) -> DataFrame:
@@ -303,7 +305,7 @@ def start_application_dates(
         write_epoch(typed.where(~F.col("valid")), quarantine, epoch)
         typed.unpersist()
 
-    return _start(stream_table(spark, source, "adoption_requests"), handle, checkpoint, available_now)
+    return start(stream_table(spark, source, "adoption_requests"), handle, checkpoint, available_now)
 
 
 def application_dates_result(spark: SparkSession, parsed: str, quarantine: str) -> DataFrame:
@@ -340,7 +342,7 @@ def start_nb_counts(
         bad = nb.quarantined_rows(batch, "label", "features", width).select("vector_id", "label", "reason")
         write_epoch(bad, quarantine, epoch)
 
-    return _start(stream_table(spark, source, "trait_vectors"), handle, checkpoint, available_now)
+    return start(stream_table(spark, source, "trait_vectors"), handle, checkpoint, available_now)
 
 
 def nb_counts_result(spark: SparkSession, output: str, width: int = 512) -> DataFrame:

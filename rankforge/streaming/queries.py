@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankforge.jobs import notes
 from rankforge.session import run_folder
+from rankforge.streaming import day_ranks as D
 from rankforge.streaming import jobs as S
 
 
@@ -85,3 +86,11 @@ def streaming_nb_train(spark: SparkSession, root: str) -> DataFrame:
     ckpt, counts, bad = _folders(spark, "streaming_nb_train", "counts", "quarantine")
     S.run_to_end(S.start_nb_counts(spark, root, counts, bad, ckpt))
     return S.nb_counts_result(spark, counts)
+
+
+def rank_statistics_streaming_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Exact ranks per attribute and measurement day; readings that come too late are set aside."""
+    counted, ranked, out = _folders(spark, "rank_statistics_streaming_windows", "ranked", "days")
+    S.run_to_end(D.start_day_counts(spark, root, out, counted))
+    S.run_to_end(D.start_day_ranks(spark, out, ranked))
+    return D.day_ranks_result(spark, out)
