@@ -119,6 +119,26 @@ def median_absolute_deviation(spark: SparkSession, root: str) -> DataFrame:
     return medians.join(mads, "attribute").select("attribute", "n", "median", "mad")
 
 
+#: Scores beyond this are outliers; a normal distribution has 0.05 % of its values there.
+OUTLIER_SCORE = 3.5
+
+
+def outlier_readings(spark: SparkSession, root: str) -> DataFrame:
+    """(reading_id, panda_id, attribute, value, score): readings implausibly far from the attribute's median.
+
+    The score is the distance in median absolute deviations, scaled so that it compares to standard
+    deviations. It is infinite for infinite values, and beside a median that most readings share.
+    """
+    cells = clean_readings(spark, root, ("panda_id", "attribute", "value")).where(~F.isnan("value"))
+    # One row for each attribute.
+    away = cells.join(median_absolute_deviation(spark, root), "attribute")
+    apart = F.col("value") - F.col("median")
+    endless = F.signum(apart) * float("inf")
+    score = F.when(apart == 0, 0.0).when(F.col("mad") == 0, endless).otherwise(0.6745 * apart / F.nullif(F.col("mad"), F.lit(0.0)))
+    rated = away.withColumn("score", score).where(F.abs("score") > OUTLIER_SCORE)
+    return rated.select("reading_id", "panda_id", "attribute", "value", "score")
+
+
 def iterative_rank_selection(spark: SparkSession, root: str, settle_rows: int = 100_000) -> DataFrame:
     """(attribute, rank, value, rounds): ranks ceil(N/100), ceil(N/2), ceil(99N/100) by repeated narrowing."""
     cells = clean_readings(spark, root, ("attribute", "value"))
