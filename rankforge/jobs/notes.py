@@ -6,16 +6,22 @@ buckets and :class:`BernoulliNaiveBayes`, trained on notes whose labels agree.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankforge.functions.text import non_empty
+from rankforge.operators.cross_validation import held_out_predictions
 from rankforge.operators.naive_bayes import BernoulliNaiveBayes, plain_predictions
 from rankforge.operators.positions import top_k_rows
 from rankforge.operators.text_features import NoteTokenizer, hashed_counts, tokens_of, vector_entries, vector_struct
+from rankforge.plans.reuse import materialize
 from rankforge.plans.selection import select_ranks
+from rankforge.plans.writes import write_version
+from rankforge.session import run_folder
 from rankforge.sources.tables import read_table
 
 CLASSIFIER_FEATURES = 1024
@@ -64,13 +70,13 @@ def training_notes(spark: SparkSession, root: str) -> DataFrame:
     return notes(spark, root).join(moods, "note_id")
 
 
-def mood_pipeline() -> Pipeline:
-    """Tokenize, hash to 1,024 features, fit Bernoulli naive Bayes on ``mood``."""
+def mood_pipeline(num_features: int = CLASSIFIER_FEATURES) -> Pipeline:
+    """Tokenize, hash to ``num_features``, fit Bernoulli naive Bayes on ``mood`` as wide as the vectors are."""
     return Pipeline(
         stages=[
             NoteTokenizer(inputCol="body", outputCol="tokens"),
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=CLASSIFIER_FEATURES),
-            BernoulliNaiveBayes(labelCol="mood", featuresCol="features", numFeatures=CLASSIFIER_FEATURES),
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
+            BernoulliNaiveBayes(labelCol="mood", featuresCol="features"),
         ]
     )
 
@@ -105,6 +111,70 @@ def note_classifier_evaluate(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def id_digit(note_id: str = "note_id") -> Column:
+    """A number from 0 to 15 that depends on the id alone, to split notes the same way every time."""
+    return F.conv(F.substring(F.md5(F.col(note_id).cast("string").cast("binary")), 1, 1), 16, 10).cast("int")
+
+
+def note_classifier_holdout(spark: SparkSession, root: str) -> DataFrame:
+    """(split, n, n_correct, accuracy): the mood classifier on notes it was trained on and on others.
+
+    Three sixteenths of the labelled notes are held out.
+    """
+    labelled = training_notes(spark, root).withColumn("split", F.when(id_digit() < 3, "holdout").otherwise("train"))
+    model = mood_pipeline().fit(labelled.where("split = 'train'"))
+    return _accuracy(model.transform(labelled), "split")
+
+
+def _accuracy(scored: DataFrame, *keys: str) -> DataFrame:
+    counted = scored.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == F.col("mood")).alias("n_correct")
+    )
+    return counted.withColumn("accuracy", F.col("n_correct") / F.nullif(F.col("n"), F.lit(0)))
+
+
+# Numbers of hash buckets to choose from, and the folds that judge them.
+CANDIDATE_FEATURES = [64, 256, 1024, 4096, 262_144]
+FOLDS = 4
+
+
+def compare_widths(spark: SparkSession, root: str, candidates=CANDIDATE_FEATURES) -> DataFrame:
+    """(num_features, n, n_correct, accuracy, chosen): cross-validated accuracy of each number of buckets.
+
+    Every note is predicted by a model that has not seen its fold. The most accurate candidate is
+    chosen, the smallest on ties.
+    """
+    labelled = tokens_of(training_notes(spark, root)).select("mood", "tokens", (id_digit() % FOLDS).alias("fold"))
+    labelled = materialize(labelled, "labelled-notes")
+    results = []
+    for width in candidates:
+        hashed = hashed_counts(labelled, out="features", num_features=width).drop("tokens")
+        scored = held_out_predictions(hashed, "fold", FOLDS, label="mood")
+        results.append(_accuracy(scored.withColumn("num_features", F.lit(width)), "num_features"))
+    table = materialize(reduce(DataFrame.union, results), "accuracies")
+    best = table.orderBy(F.desc("n_correct"), "num_features").first()
+    return table.withColumn("chosen", F.col("num_features") == F.lit(best["num_features"] if best else None))
+
+
+def note_classifier_model_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Choose the number of hash buckets, refit with it, save the model and predict every note with it.
+
+    Returns the comparison of :func:`compare_widths`. The model and the predictions are written below
+    ``spark.checkpoint.dir``; use :func:`refit_and_predict` to write them elsewhere.
+    """
+    compared = compare_widths(spark, root)
+    chosen = compared.where("chosen").first()["num_features"]
+    folder = run_folder(spark, "mood-classifier")
+    refit_and_predict(spark, root, chosen, f"{folder}/model", f"{folder}/predictions")
+    return compared
+
+
+def refit_and_predict(spark: SparkSession, root: str, num_features: int, model: str, predictions: str) -> None:
+    """Fit on all labelled notes, save the whole pipeline in ``model``, load it and write ``predictions``."""
+    mood_pipeline(num_features).fit(training_notes(spark, root)).save(model)
+    write_version(predict_moods(PipelineModel.load(model), notes(spark, root)), predictions)
+
+
 def _note_tokens(spark: SparkSession, root: str, columns=("note_id", "body")) -> DataFrame:
     return tokens_of(notes(spark, root, columns))
 

@@ -22,6 +22,8 @@ densified and nothing is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark import keyword_only
@@ -140,8 +142,8 @@ def class_table(train: DataFrame, label: str) -> DataFrame:
 CLASS_ROW = -1
 
 
-def sufficient_statistics(train: DataFrame, label: str, features: str) -> DataFrame:
-    """(label int, feature int, n): the model's counts in one aggregation.
+def sufficient_statistics(train: DataFrame, label: str, features: str, keys: Sequence[str] = ()) -> DataFrame:
+    """(keys..., label int, feature int, n): the model's counts, for each key its own, in one aggregation.
 
     Each training row contributes one row per active feature and one row with feature
     :data:`CLASS_ROW`, so n is m(c, j) for features and n(c) for the class rows. The result has
@@ -149,8 +151,8 @@ def sufficient_statistics(train: DataFrame, label: str, features: str) -> DataFr
     """
     dtype = train.schema[features].dataType
     entries = F.concat(F.array(F.lit(CLASS_ROW)), active_indices(features, dtype))
-    rows = train.select(F.col(label).cast("int").alias("label"), F.explode(entries).alias("feature"))
-    return rows.groupBy("label", "feature").agg(F.count(F.lit(1)).alias("n"))
+    rows = train.select(*keys, F.col(label).cast("int").alias("label"), F.explode(entries).alias("feature"))
+    return rows.groupBy(*keys, "label", "feature").agg(F.count(F.lit(1)).alias("n"))
 
 
 def parameters_from_counts(counts: DataFrame, width: int) -> DataFrame:

@@ -1,11 +1,13 @@
 """Notes jobs against plain-Python references over the same table."""
 
+import hashlib
 import math
 
 import pyarrow.parquet as pq
 import pytest
 
 from rankforge.jobs import notes
+from rankforge.plans.writes import read_latest
 from tests import textref
 
 
@@ -167,3 +169,52 @@ def test_note_length_ranks(spark, folder):
             if rank <= len(lengths):
                 want[(lang, rank)] = lengths[rank - 1]
     assert got == want
+
+
+def _digit(note_id):
+    return int(hashlib.md5(str(note_id).encode()).hexdigest()[0], 16)
+
+
+def _right(train, others, width):
+    """How many of ``others`` a directly fitted model predicts right."""
+    model = textref.fit_bernoulli(train, width)
+    scores = [(m, textref.score(model, a)) for m, a in others]
+    return sum(s.index(max(s)) == m for m, s in scores)
+
+
+def _labelled(folder, width):
+    notes_of, labels = (pq.read_table(f"{folder}/{t}.parquet").to_pylist() for t in ("keeper_notes", "note_labels"))
+    moods = {}
+    for row in labels:
+        if row["mood"] is not None:
+            moods.setdefault(row["note_id"], set()).add(row["mood"])
+    return [
+        (r["note_id"], next(iter(moods[r["note_id"]])), set(textref.term_counts(textref.tokenize(r["body"]), width)))
+        for r in notes_of
+        if len(moods.get(r["note_id"], ())) == 1
+    ]
+
+
+def test_accuracy_on_notes_kept_out_of_training(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    rows = _labelled(folder, 1024)
+    splits = {"holdout": [(m, a) for i, m, a in rows if _digit(i) < 3], "train": [(m, a) for i, m, a in rows if _digit(i) >= 3]}
+    got = {r.split: r for r in notes.note_classifier_holdout(spark, folder).collect()}
+    for name, own in splits.items():
+        right = _right(splits["train"], own, 1024)
+        assert (got[name].n, got[name].n_correct, got[name].accuracy) == (len(own), right, right / len(own))
+
+
+def test_widths_compared_by_models_that_have_not_seen_the_fold(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    got = {r.num_features: r for r in notes.compare_widths(spark, folder, [16, 64]).collect()}
+    for width in (16, 64):
+        rows = _labelled(folder, width)
+        right = sum(
+            _right([(m, a) for i, m, a in rows if _digit(i) % 4 != fold], [(m, a) for i, m, a in rows if _digit(i) % 4 == fold], width)
+            for fold in range(4)
+        )
+        assert (got[width].n, got[width].n_correct) == (len(rows), right)
+    assert [w for w, r in got.items() if r.chosen] == [max(got, key=lambda w: (got[w].n_correct, -w))]
+    notes.refit_and_predict(spark, folder, 64, f"{tmp_path}/model", f"{tmp_path}/moods")
+    assert read_latest(spark, f"{tmp_path}/moods").count() == pq.read_table(f"{folder}/keeper_notes.parquet").num_rows
