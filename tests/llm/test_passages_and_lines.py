@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -57,47 +58,77 @@ def test_no_benchmark_leaves_all_documents_clean(spark):
     assert [r.doc_id for r in drop_contaminated(docs, full).collect()] == [2]
 
 
+def cut(spark, rows, **sizes):
+    """The text that is left of each (id, text)."""
+    out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), **sizes).collect()
+    return {r.doc_id: r.text for r in out}
+
+
 def test_repeated_runs_go_and_first_places_stay(spark):
     long_line = " ".join(f"word{i}" for i in range(60))
+    one, two, six = "one line that has more than ten words in it for sure", "and another one that is about as long as the first was", "six words are not so many"
     rows = [
-        (1, "alpha\nbeta\ngamma\ndelta"),
-        (2, "new\nbeta\ngamma\nother"),  # a run of two lines
-        (3, "beta\nown\ngamma"),  # single short lines are no run
+        (1, f"alpha\n{one}\n{two}\ndelta"),
+        (2, f"new\n{one}\n\n  {two} \nother"),  # blank lines and indents do not matter
+        (3, f"{one}\nown\n{two}"),  # one span alone is no run
         (4, f"start\n{long_line}\nend"),
         (5, f"different\n  {long_line} \nlast"),  # one long line is a run
-        (6, "x\ny\nz\nx\ny\nw"),  # a run repeated in its own text
-        (7, "alpha\nbeta\ngamma\ndelta"),
+        (6, f"x\n{one}\n{six}\n{six}\ny\n{one}\n{six}\n{six}\nw"),  # a run repeated in its own text
         (8, None),
         (9, ""),
         (10, "\n\n\n"),
         (10, "\n\n\n"),
-        (None, "beta\ngamma"),
+        (None, f"{one}\n{two}"),
         (11, "\n".join(["same"] * 3000)),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'kept' AS id", "0 AS lines")
     out = drop_repeated_lines(docs)
     assert out.columns == ["doc_id", "text", "id", "lines", "n_removed_lines"]
     got = sorted(((r.doc_id, r.text, r.n_removed_lines) for r in out.collect()), key=str)
-    want = [(d, t, 0) for d, t in rows if d not in (2, 5, 6, 7, 11)]
-    want += [(2, "new\nother", 2), (5, "different\nlast", 1), (6, "x\ny\nz\nw", 2), (7, "", 4), (11, "same", 2999)]
+    want = [(d, t, 0) for d, t in rows if d not in (2, 5, 6, 11)]
+    want += [(2, "new\nother", 3), (5, "different\nlast", 1), (6, f"x\n{one}\n{six}\n{six}\ny\nw", 3), (11, "\n".join(["same"] * 10), 2990)]
     assert got == sorted(want, key=str)
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
-def test_every_repeated_run_in_a_hot_group_is_cut(spark):
-    shared = ["common one", "common two", "common three"]
-    rows = [(i, "\n".join([f"head {i}", *shared, f"tail {i}"])) for i in range(400)]
-    out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.n_removed_lines for r in out} == {i: 3 * (i > 0) for i in range(400)}
-
-
-def test_run_goes_though_its_lines_first_stood_apart(spark):
-    rows = [(1, "beta\nx"), (2, "y\ngamma"), (3, "beta\ngamma"), (4, "new\nbeta\ngamma\nend")]
-    out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.text for r in out} == {**dict(rows[:3]), 4: "new\nend"}
+def test_code_and_table_rows_stay(spark):
+    rows = [(1, "int f() {\n  while (x) {\n    go();\n  }\n}"), (2, "int g() {\n  while (y) {\n    stop();\n  }\n}"), (3, "a,1\n0\n0\n0\nb,2")]
+    assert cut(spark, rows) == dict(rows)
 
 
-def test_blank_lines_do_not_break_a_run(spark):
-    rows = [(1, "head\n\nbeta\n\ngamma"), (2, "new\n\nbeta\n \n\ngamma\n\nend"), (3, "beta\ngamma\nlast"), (4, "\n\n")]
-    out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.text for r in out} == {1: rows[0][1], 2: "new\n\n\nend", 3: "last", 4: "\n\n"}
+def test_every_repeated_run_in_a_hot_group_is_cut(spark):
+    shared = [f"common line number {i} that every one of the documents has" for i in range(3)]
+    rows = [(i, "\n".join([f"head {i}", *shared, f"tail {i}"])) for i in range(400)]
+    assert cut(spark, rows) == {i: t if i == 0 else f"head {i}\ntail {i}" for i, t in rows}
+
+
+def test_cuts_lie_between_what_must_and_what_may_go(spark):
+    rng = random.Random(6)
+    words, window = 4, 3
+    rows = [(i, "\n".join(rng.choice(["a", "b", "c d", "e f g", "h i j k", ""]) for _ in range(rng.randint(0, 14)))) for i in range(120)]
+
+    def spans(text):
+        lines = [(i, line) for i, line in enumerate(text.split("\n")) if line]
+        for at in range(len(lines)):
+            for end in range(at + 1, len(lines) + 1):
+                if sum(len(line.split()) for _, line in lines[at:end]) >= words:
+                    yield tuple(line for _, line in lines[at:end]), {i for i, _ in lines[at:end]}
+                    break
+
+    got = cut(spark, rows, span_words=words, window=window)
+    seen, seen_runs = set(), set()
+    for i, text in rows:
+        own = list(spans(text))
+        may, must = set(), set()
+        for at, (span, lines) in enumerate(own):
+            earlier = span in seen or any(span == other for other, _ in own[:at])
+            may |= lines if earlier else set()
+            run = own[at : at + window]
+            if len(run) == window and tuple(s for s, _ in run) in seen_runs:
+                must |= set().union(*(lines for _, lines in run))
+        least, most = ([line for at, line in enumerate(text.split("\n")) if line and at not in cuts] for cuts in (may, must))
+        left = [line for line in got[i].split("\n") if line]
+        assert len(least) <= len(left) <= len(most)
+        assert Counter(least) <= Counter(left) <= Counter(most)
+        seen |= {span for span, _ in own}
+        seen_runs |= {tuple(s for s, _ in own[at : at + window]) for at in range(len(own) - window + 1)}
