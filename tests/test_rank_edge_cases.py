@@ -11,47 +11,34 @@ from rankforge.plans.selection import STRATEGIES, select_ranks
 
 WIDE = ["window", "per_column", "grouped_array", "secondary_sort", "range_sort", "distinct", "bucketed", "auto"]
 
-# A small example table: a name column and four measures.
-EXAMPLE = [
-    ("row one", 15.0, 0.25, 2467.0, 0.0),
-    ("row two", 2.0, 1000.0, 35.4, 0.0),
-    ("row three", 10.0, 2.0, 50.0, 0.0),
-    ("row four", 3.0, 8.5, 0.2, 98.0),
-]
+# Made up for the test: daily visits, water temperature and net change in stock at six feeding places.
+PLACES = {
+    "visits": [41.0, 7.0, 7.0, 112.0, 63.0, 7.0],
+    "temperature": [11.25, 12.5, 9.75, 11.25, 14.0, 10.5],
+    "change": [-6.0, 0.0, 31.0, -18.5, 4.25, -0.5],
+}
 
 
 def _pairs(df, key="col_index"):
     return sorted((r[key], r["rank"], r["value"]) for r in df.collect())
 
 
-@pytest.fixture(scope="module")
-def example(spark):
-    return spark.createDataFrame(EXAMPLE, "name string, m1 double, m2 double, m3 double, m4 double")
+@pytest.mark.parametrize("strategy", WIDE)
+def test_ranks_of_every_column(spark, strategy):
+    places = spark.createDataFrame(list(zip(*PLACES.values(), strict=True)), [*PLACES])
+    out = rank_statistics(places, [1, 3, 6], strategy=strategy, bucket_rows=1)
+    want = [(i, r, sorted(column)[r - 1]) for i, column in enumerate(PLACES.values()) for r in (1, 3, 6)]
+    assert _pairs(out) == want
+    assert {r["col_name"] for r in out.collect()} == set(PLACES)
 
 
-@pytest.mark.parametrize("strategy", WIDE)
-def test_example_ranks_two_and_four(spark, example, strategy):
-    out = rank_statistics(example, [2, 4], strategy=strategy, bucket_rows=1)
-    assert _pairs(out) == [
-        (0, 2, 3.0), (0, 4, 15.0), (1, 2, 2.0), (1, 4, 1000.0),
-        (2, 2, 35.4), (2, 4, 2467.0), (3, 2, 0.0), (3, 4, 98.0),
-    ]
-    assert {r["col_name"] for r in out.collect()} == {"m1", "m2", "m3", "m4"}
-
-
-@pytest.mark.parametrize("ascending,want", [
-    (False, {1: [15, 10, 3], 2: [1000, 8.5, 2], 3: [2467, 50, 35.4], 4: [98, 0, 0]}),
-    (True, {1: [2, 3, 10], 2: [0.25, 2, 8.5], 3: [0.2, 35.4, 50], 4: [0, 0, 0]}),
-])
-@pytest.mark.parametrize("strategy", [s for s in STRATEGIES])
-def test_keyed_pairs(spark, ascending, want, strategy):
-    rows = [(k + 1, float(v)) for _, *vals in EXAMPLE for k, v in enumerate(vals)]
-    df = spark.createDataFrame(rows, "key int, value double")
-    out = keyed_rank_statistics(df, ["key"], "value", [1, 2, 3], ascending=ascending, strategy=strategy, bucket_rows=1)
-    got = {}
-    for key, rank, value in _pairs(out, "key"):
-        got.setdefault(key, []).append(value)
-    assert got == {k: [float(x) for x in v] for k, v in want.items()}
+@pytest.mark.parametrize("ascending", [False, True])
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_ranks_of_every_key(spark, ascending, strategy):
+    long = spark.createDataFrame([(k, v) for k, column in PLACES.items() for v in column], "key string, value double")
+    out = keyed_rank_statistics(long, ["key"], "value", [2, 4, 5], ascending=ascending, strategy=strategy, bucket_rows=1)
+    want = [(k, r, sorted(column, reverse=not ascending)[r - 1]) for k, column in PLACES.items() for r in (2, 4, 5)]
+    assert _pairs(out, "key") == sorted(want)
 
 
 def _one_column(spark, values, dtype="double"):
@@ -159,10 +146,10 @@ def test_iterative_selection_matches_sorting(spark):
         assert r["rounds"] >= 2
 
 
-def test_values_by_column_orders_by_rank(spark, example):
-    stats = rank_statistics(example, [4, 2, 2, 99])
-    lists = {r["col_index"]: r["values"] for r in values_by_column(stats).collect()}
-    assert lists[0] == [3.0, 15.0] and lists[3] == [0.0, 98.0]
+def test_values_by_column_orders_by_rank(spark):
+    places = spark.createDataFrame(list(zip(*PLACES.values(), strict=True)), [*PLACES])
+    lists = {r["col_name"]: r["values"] for r in values_by_column(rank_statistics(places, [5, 2, 2, 99])).collect()}
+    assert lists == {name: [sorted(column)[1], sorted(column)[4]] for name, column in PLACES.items()}
 
 
 def test_positions_for_many_keys_match_sorting(spark):
