@@ -10,7 +10,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -31,12 +31,13 @@ _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Elements whose content is no markup and no text of the page: it ends only at their end tag.
 _RAW = frozenset("script style iframe title textarea".split())
 # Elements with markup inside that is no text of the page; they end with their parent at the latest.
-_HIDDEN = frozenset("noscript template svg math select optgroup option button object video audio canvas".split())
+_HIDDEN = frozenset("noscript template svg annotation annotation-xml select optgroup option button object video audio canvas".split())
 # Elements without content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements inside a line of text.
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var"
+    " math mfrac mi mn mo mover mroot mrow ms msqrt mstyle msub msubsup msup mtext munder munderover semantics".split()
 )
 # Open elements that a start tag ends, and the elements that limit the search for them.
 _ENDS = {"option": {"option"}, "optgroup": {"option", "optgroup"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -61,6 +62,8 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
     blocks = [Block(-1, "page", [], None)]
     lines: list[tuple[int, str]] = []
     stack = [(0, "page")]  # open elements; an inline one has the place of the block around it
+    # Names of open elements: all, those since the last one that limits a search, inline ones since the last block.
+    names_open, in_scope, in_block = Counter(), [Counter()], [Counter()]
     line: list[str] = []
     links = hidden = at = 0
 
@@ -72,11 +75,29 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
             blocks[stack[-1][0]].size += len(text)
         line = []
 
+    def open_element(place: int, name: str) -> None:
+        nonlocal links, hidden
+        stack.append((place, name))
+        links += name == "a"
+        hidden += name in _HIDDEN
+        if name in _LIMITS or name in _HIDDEN:
+            in_scope.append(Counter())
+        if name not in _INLINE:
+            in_block.append(Counter())
+        for names in (names_open, in_scope[-1], in_block[-1]):
+            names[name] += 1
+
     def close_elements(depth: int) -> None:
         nonlocal links, hidden
-        for _, name in stack[depth:]:
+        for _, name in reversed(stack[depth:]):
             links -= name == "a"
             hidden -= name in _HIDDEN
+            for names in (names_open, in_scope[-1], in_block[-1]):
+                names[name] -= 1
+            if name in _LIMITS or name in _HIDDEN:
+                in_scope.pop()
+            if name not in _INLINE:
+                in_block.pop()
         del stack[depth:]
 
     while at < len(page):
@@ -104,8 +125,9 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
             continue
         inline = tag in _INLINE
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][1] == tag or inline and stack[i][1] not in _INLINE), 0)
-            found_open = depth and stack[depth][1] == tag
+            # An inline element ends in its own block. The search passes only elements that end with it.
+            found_open = (in_block[-1] if inline else names_open)[tag] > 0
+            depth = next(i for i in range(len(stack) - 1, 0, -1) if stack[i][1] == tag) if found_open else 0
             # the end of an element around the hidden ones ends a line, theirs and those inside do not
             inside = hidden and not (found_open and all(name not in _HIDDEN for _, name in stack[:depth]))
             if not inline and tag not in _HIDDEN and not inside:
@@ -119,19 +141,13 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
             if not hidden and tag not in _HIDDEN:
                 close_line()
             ends = _ENDS.get(tag, set()) | (set() if tag in _HIDDEN else {"p"})
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][1] in ends:
-                    close_elements(depth)
-                elif stack[depth][1] in _LIMITS or stack[depth][1] in _HIDDEN:
-                    break
+            while any(in_scope[-1][name] for name in ends):
+                close_elements(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][1] in ends))
         if hidden or tag in _HIDDEN:
-            links += tag == "a"
-            hidden += tag in _HIDDEN
-            stack.append((stack[-1][0], tag))
+            open_element(stack[-1][0], tag)
             continue
         if inline:
-            links += tag == "a"
-            stack.append((stack[-1][0], tag))
+            open_element(stack[-1][0], tag)
             continue
         names, mark = [], None
         for name, *values in _NAMES.findall(found[3]):
@@ -141,10 +157,10 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
             else:
                 names += [part.lower() for part in _PARTS.findall(value)]
         if tag == "div" and not names and mark is None:  # says nothing: its parts belong to the block around it
-            stack.append((stack[-1][0], tag))
+            open_element(stack[-1][0], tag)
             continue
         blocks.append(Block(stack[-1][0], tag, names, mark))
-        stack.append((len(blocks) - 1, tag))
+        open_element(len(blocks) - 1, tag)
     close_line()
     for block in blocks:
         size = min(len(str(block.size)), 4) if block.size else 0

@@ -84,7 +84,7 @@ def find_repeated_lines(
     ``span_words`` words, or is one line of ``long_line`` words.
     """
     named = docs.select(F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).alias("text"))
-    whole = named.where("id IS NOT NULL AND text IS NOT NULL").dropDuplicates(["id", "text_hash"])
+    whole = named.where("id IS NOT NULL AND text IS NOT NULL")
     spans = let(_lines(F.col("text")), lambda x: _spans(x, span_words, long_line))
     texts = materialize(whole.select("id", "text_hash", spans.alias("spans")).where(F.size("spans") > 0), "spans")
 
@@ -101,7 +101,7 @@ def find_repeated_lines(
     own = (F.col("first.id") == F.col("id")) & (F.col("first.text_hash") == F.col("text_hash"))
     begin = F.when(own, F.greatest("start", F.col("first.end") + 1)).otherwise(F.col("start"))
     repeated = again.groupBy("id", "text_hash").agg(
-        F.array_sort(F.collect_list(F.struct("at", begin.alias("start"), "end", "long"))).alias("found")
+        F.array_sort(F.collect_set(F.struct("at", begin.alias("start"), "end", "long"))).alias("found")
     )
     return repeated.select("id", "text_hash", _covered(F.col("found"), window).alias("lines")).where(F.size("lines") > 0)
 

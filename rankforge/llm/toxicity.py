@@ -23,7 +23,7 @@ from rankforge.llm.batches import add_columns
 
 #: Labelled documents of each kind that a model is fitted on at most, chosen by the hash of their ids.
 SAMPLE_ROWS = 1_500
-#: Tokens in a training segment.
+#: Most tokens in a training segment. Every token of the fitted documents lies in one.
 SEGMENT = 32
 _BUCKETS = 1 << 18
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -79,8 +79,8 @@ class ToxicityModel:
         return float(np.clip(self.weights[_features(word)].sum(), -20, 20))
 
 
-def marginals(evidence: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Probability of the toxic state of every token, by the forward and backward recursion.
+def messages(evidence: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the tokens up to each one, and those behind it, say for its toxic state, as odds.
 
     ``evidence`` has the sequences one after another. All sequences take a step at once; what is
     carried is the ratio of the two states, so nothing under- or overflows.
@@ -103,14 +103,23 @@ def marginals(evidence: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> n
         after = odds[at[:more] + 1] * state[:more]
         now[:more] = (m[1, 0] + m[1, 1] * after) / (m[0, 0] + m[0, 1] * after)
         back[at] = state = now
+    return ahead, back
+
+
+def marginals(evidence: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Probability of the toxic state of every token, by the forward and backward recursion."""
+    ahead, back = messages(evidence, lengths, moves)
     both = ahead * back
     return both / (1 + both)
 
 
-def _pair_counts(p: np.ndarray, odds: np.ndarray, moves: np.ndarray, size: int) -> np.ndarray:
-    """Expected transitions of segments of equal ``size`` (state probabilities from neighbours)."""
-    a, b = p.reshape(-1, size)[:, :-1].ravel(), p.reshape(-1, size)[:, 1:].ravel()
-    return np.array([[((1 - a) * (1 - b)).sum(), ((1 - a) * b).sum()], [(a * (1 - b)).sum(), (a * b).sum()]])
+def expected_moves(evidence: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Expected number of moves between each two states, from the joint probability of neighbours."""
+    ahead, back = messages(evidence, lengths, moves)
+    first = np.delete(np.arange(len(evidence)), np.cumsum(lengths[lengths > 0]) - 1)
+    before, after = ahead[first], (np.exp(evidence) * back)[first + 1]
+    joint = np.exp(moves)[:, :, None] * np.array([[np.ones_like(before), after], [before, before * after]])
+    return (joint / joint.sum(axis=(0, 1))).sum(axis=2)
 
 
 def train(texts: Sequence[str | None], toxic: Sequence[bool], passes: int = 25) -> ToxicityModel:
@@ -123,26 +132,23 @@ def train(texts: Sequence[str | None], toxic: Sequence[bool], passes: int = 25)
     telling = {w for w, own in stems.items() if not found.isdisjoint(own)}
     if not telling:
         return model
-    segments = []
-    for number, words in enumerate(documents):
-        cuts = [words[i : i + SEGMENT] for i in range(0, len(words) - SEGMENT + 1, SEGMENT)]
-        hits = [c for c in cuts if not telling.isdisjoint(c)]
-        segments += hits[:4] + cuts[number % max(len(cuts), 1) :][:1]
-    words = [w for s in segments for w in s] or [w for d in documents for w in d][: SEGMENT * 100]
-    words = words[: len(words) // SEGMENT * SEGMENT] or (sorted(telling) * SEGMENT)[:SEGMENT]
+    segments = [words[i : i + SEGMENT] for words in documents for i in range(0, len(words), SEGMENT)]
+    lengths = np.array([len(s) for s in segments], np.int64)
+    words = [w for s in segments for w in s]
     names, place = np.unique(np.array(words, object), return_inverse=True)
     features = np.array([_features(w) for w in names])
     truth = np.array([w in telling for w in names], float)[place]
-    lengths = np.full(len(words) // SEGMENT, SEGMENT)
-    seen = _pair_counts(truth, truth, model.moves, SEGMENT)
+    first = np.delete(np.arange(len(words)), np.cumsum(lengths) - 1)
+    seen = np.bincount((2 * truth[first] + truth[first + 1]).astype(int), minlength=4).reshape(2, 2)
     squares, move_squares = np.full(_BUCKETS, 1e-6), np.full((2, 2), 1e-6)
     for _ in range(passes):
-        p = marginals(np.clip(model.weights[features].sum(axis=1), -20, 20)[place], lengths, model.moves)
+        evidence = np.clip(model.weights[features].sum(axis=1), -20, 20)[place]
+        p = marginals(evidence, lengths, model.moves)
         errors = np.bincount(place, truth - p, len(names))
         slope = np.bincount(features.ravel(), np.repeat(errors, features.shape[1]), _BUCKETS) - 0.01 * model.weights
         squares += slope**2
         model.weights += 0.5 * slope / np.sqrt(squares)
-        turn = seen - _pair_counts(p, p, model.moves, SEGMENT) - 0.01 * model.moves
+        turn = seen - expected_moves(evidence, lengths, model.moves) - 0.01 * model.moves
         move_squares += turn**2
         model.moves += 0.1 * turn / np.sqrt(move_squares)
     peaks = np.array([highest for highest, _ in score_documents(documents, model, {})])
@@ -190,14 +196,16 @@ def _spans(text: str, places: list[int]) -> list[dict[str, int]]:
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic", sample: int = SAMPLE_ROWS) -> ToxicityModel:
-    """A model from at most ``sample`` toxic and as many clean documents; other labels are ignored."""
+    """A model from at most ``sample`` toxic and as many clean documents; other labels are ignored.
+
+    Every labelled row counts with its own label, also where texts are equal.
+    """
     known = labels.filter(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("labelled_id"), F.col(toxic).alias("toxic"))
     first = [known.filter(F.col("toxic") == kind).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(sample) for kind in (0, 1)]
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     rows = texts.join(F.broadcast(first[0].union(first[1])), F.col("doc_id") == F.col("labelled_id"))
-    found = {r["text"]: bool(r["toxic"]) for r in rows.select("doc_id", "text", "toxic").collect()}
-    ordered = sorted(found.items(), key=lambda x: x[0] or "")
-    return train([t for t, _ in ordered], [bad for _, bad in ordered])
+    found = rows.select("doc_id", "text", "toxic").orderBy("doc_id", "text", "toxic").collect()
+    return train([r["text"] for r in found], [bool(r["toxic"]) for r in found])
 
 
 _FIELDS = [

@@ -3,12 +3,13 @@
 import itertools
 import math
 import random
+import time
 
 import numpy as np
 import pytest
 
 from rankforge.llm.html_text import EXAMPLES, example_model, extract_main_text, parse
-from rankforge.llm.toxicity import fit, marginals, score_toxicity
+from rankforge.llm.toxicity import expected_moves, fit, marginals, score_toxicity
 
 # Made-up pages: (html, main text).
 PAGES = [
@@ -16,6 +17,7 @@ PAGES = [
     ("<DIV CLASS=ad>Buy.</DIV><MAIN><P>Kept &lt;text&gt; here, as it is.</P><SCRIPT>var a='</p>';</SCRIPT></MAIN><FOOTER>Foot</FOOTER>", "Kept <text> here, as it is."),
     ("<article><p>The text of the article, a sentence long.</p><div class='comments'><p>A reader says that it is good, and says it at length.</p></div></article>", "The text of the article, a sentence long."),
     ("<article><p>Open to the end <b>of the page, without any end tag", "Open to the end of the page, without any end tag"),
+    ("<article><p>The sum <math><mi>a</mi><mo>+</mo><mn>2</mn></math> is even in all of these cases.</p></article>", "The sum a+2 is even in all of these cases."),
     ("<style>p{}</style><!-- <p>no</p> --><form><p>Name</p></form>", ""),
     ("<article>" + "<div>" * 20 + "deep", "deep"),
     ("<", ""),
@@ -98,3 +100,28 @@ def test_no_labels_score_all_alike(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id int, text string")
     model = fit(docs, spark.createDataFrame([], "doc_id int, toxic int"))
     assert {r.toxicity for r in score_toxicity(docs, model).collect()} == {0.5}
+
+
+def test_pages_with_many_open_elements_take_linear_time():
+    for page in ("<span>" * 50_000 + "<p>x" * 50_000, "<p><div>" + "<span>" * 50_000 + "<p>x</b></i>" * 50_000, "<b><div>" * 20_000 + "</b></li></td>" * 50_000):
+        start = time.process_time()
+        parse(page)
+        assert time.process_time() - start < 20
+
+
+def test_expected_moves_equal_sums_over_all_states():
+    rng = np.random.default_rng(2)
+    lengths, moves = np.array([4, 1, 0, 3]), rng.normal(size=(2, 2))
+    evidence = rng.normal(size=8)
+    want, start = np.zeros((2, 2)), 0
+    for length in lengths:
+        part, total = np.zeros((2, 2)), 0.0
+        for states in itertools.product((0, 1), repeat=int(length)):
+            pairs = list(zip(states, states[1:]))
+            weight = math.exp(sum(evidence[start + i] for i, s in enumerate(states) if s) + sum(moves[p] for p in pairs))
+            total += weight
+            for p in pairs:
+                part[p] += weight
+        want += part / total
+        start += length
+    assert np.allclose(expected_moves(evidence, lengths, moves), want)
