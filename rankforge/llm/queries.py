@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,9 +116,12 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with personal data and keys replaced; the secret is read from SURROGATE_KEY."""
+    """Documents with personal data and keys replaced; the secret is read from SURROGATE_KEY.
+
+    Without one, the run draws a secret of its own, and its surrogates differ from those of other runs.
+    """
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    return surrogates.replace_entities(docs, os.environ.get("SURROGATE_KEY", "development"))
+    return surrogates.replace_entities(docs, os.environ.get("SURROGATE_KEY") or secrets.token_hex(32))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,20 +16,20 @@ from rankforge.llm.expressions import let
 from rankforge.plans.reuse import materialize
 
 # Titles before a name: script, gender, words.
-TITLES = [("latin", "f", "Mrs|Ms|Frau|Madame|Mme|Señora"), ("latin", "m", "Mr|Herr|Monsieur|Señor"), ("cyrillic", "f", "Г-жа|г-жа"), ("cyrillic", "m", "Г-н|г-н")]
+TITLES = [("latin", "f", "Mrs|Ms|Frau|Madame|Mme|Señora"), ("latin", "m", "Mr|Herr|Monsieur|Señor"), ("latin", "any", "Dr|Prof"), ("cyrillic", "f", "Г-жа|г-жа"), ("cyrillic", "m", "Г-н|г-н")]
 # Syllables of invented names, and their endings by gender.
 SYLLABLES = {"latin": "ba be do ga ka le li ma mi no ra ri sa te to vi".split(), "cyrillic": "ба бе до га ка ле ли ма ми но ра ри са те то ви".split()}
-ENDINGS = {("latin", "f"): "na", ("latin", "m"): "n", ("cyrillic", "f"): "на", ("cyrillic", "m"): "н"}
+ENDINGS = {("latin", "f"): "na", ("latin", "m"): "n", ("latin", "any"): "l", ("cyrillic", "f"): "на", ("cyrillic", "m"): "н"}
 #: Draws of a surrogate before it gets one more syllable, letter or digit.
 DRAWS = 4
 _TITLE = "|".join(words for _, _, words in TITLES)
 _KINDS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "phone": r"\+\d{1,3}[ -]?(?:\(\d{2,4}\)|\d{2,4})[ -]?\d{3,4}[ -]?\d{3,4}(?!\d)",
+    "phone": r"(?<![\w.+])(?:\+(?=(?:[ .()-]{0,2}\d){8,15}(?!\d))\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,6}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4})(?!\d)",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "card": r"(?<![\w.])\d{13,19}(?!\w)",
+    "card": r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
     "key": r"(?<!\w)(?:AKIA[0-9A-Z]{16}|(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{16,64})(?!\w)",
-    "name": rf"(?<!\p{{L}})(?:{_TITLE})\.? \p{{Lu}}\p{{L}}+",
+    "name": rf"(?<!\p{{L}})(?:{_TITLE})\.?(?: \p{{Lu}}(?:[\p{{L}}'’-]*\p{{L}})){{1,2}}",
 }
 ENTITY = "|".join(_KINDS.values())
 
@@ -42,11 +42,11 @@ def _kind(value: Column) -> Column:
 
 
 def _canonical(value: Column, kind: Column) -> Column:
-    """What mentions of one entity share: digits of numbers, lower case of addresses, name without title."""
+    """What mentions of one entity share: digits of numbers, lower case of addresses, the surname."""
     return (
         F.when(kind.isin("phone", "card"), F.regexp_replace(value, r"\D", ""))
         .when(kind == "email", F.lower(value))
-        .when(kind == "name", F.regexp_replace(value, r"^\S+ ", ""))
+        .when(kind == "name", F.substring_index(value, " ", -1))
         .otherwise(value)
     )
 
@@ -108,7 +108,7 @@ def _formatted(value: Column, kind: Column, surrogate: Column) -> Column:
         lambda c, i: F.when(c.rlike("[0-9]"), F.substr(surrogate, F.length(F.regexp_replace(F.substr(value, F.lit(1), i + 1), r"\D", "")), F.lit(1))).otherwise(c),
     )
     return (
-        F.when(kind == "phone", F.concat(F.array_join(digits, ""), F.substr(surrogate, F.length(F.regexp_replace(value, r"\D", "")) + 1)))
+        F.when(kind.isin("phone", "card"), F.concat(F.array_join(digits, ""), F.substr(surrogate, F.length(F.regexp_replace(value, r"\D", "")) + 1)))
         .when(kind == "name", F.concat(F.regexp_extract(value, r"^\S+ ", 0), surrogate))
         .when((kind == "email") & (value == F.upper(value)), F.upper(surrogate))
         .otherwise(surrogate)
@@ -138,6 +138,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with every entity in ``text`` replaced, and their number in ``n_replaced``.
 
+    A person is known by the surname after a title. The given name goes, and later mentions of the
+    surname in the same text get the same surrogate; they don't count in ``n_replaced``.
     Null and empty texts stay as they are, and so do repeated rows; a column ``n_replaced`` is
     replaced. ``key`` must be kept secret: with it, a guess of the original can be checked.
     """
@@ -148,15 +150,26 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     known = known.withColumns({"canonical": _canonical(F.col("value"), F.col("kind")), "group": _group(F.col("value"), F.col("kind"))})
     known = materialize(known, "entities")
     assigned = assign_surrogates(known.select("kind", "group", "canonical").distinct(), key)
-    written = known.join(assigned, ["kind", "group", "canonical"]).select("value", _formatted(F.col("value"), F.col("kind"), F.col("surrogate")).alias("written"))
+    written = known.join(assigned, ["kind", "group", "canonical"]).select(
+        "value",
+        _formatted(F.col("value"), F.col("kind"), F.col("surrogate")).alias("written"),
+        F.when(F.col("kind") == "name", F.struct("canonical", "surrogate")).alias("person"),
+    )
     # texts with the same content get the same replacements, so their hashes are the key
     hashes = [F.xxhash64(body), F.xxhash64(F.lit("entity"), body)]
     places = docs.select(*(h.alias(n) for h, n in zip(hashes, "ab")), F.posexplode(F.regexp_extract_all(body, pattern, F.lit(0))).alias("place", "value"))
-    filled = places.distinct().join(written, "value").groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("place", "written"))).alias("_written"))
+    filled = places.distinct().join(written, "value").groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("place", "written", "person"))).alias("_written"))
     filled = filled.withColumnsRenamed({"a": "_a", "b": "_b"})
     joined = docs.join(filled, (hashes[0] == F.col("_a")) & (hashes[1] == F.col("_b")), "left")
     rest = F.split(body, ENTITY, -1)
     woven = F.array_join(F.zip_with(rest, "_written", lambda r, w: F.concat(r, F.coalesce(w["written"], F.lit("")))), "")
+    people = F.array_compact(F.array_distinct(F.transform("_written", lambda w: w["person"])))
+
+    def without(all_text: Column, person: Column) -> Column:
+        alone = F.concat(F.lit(r"(?<!\p{L})"), person["canonical"], F.lit(r"(?!\p{L})"))
+        return F.regexp_replace(all_text, alone, person["surrogate"])
+
+    woven = F.aggregate(people, woven, without)
     return joined.withColumns(
         {text: F.when(F.col("_written").isNull(), body).otherwise(woven), "n_replaced": F.coalesce(F.array_size("_written"), F.lit(0))}
     ).drop("_a", "_b", "_written")
