@@ -25,9 +25,9 @@ DRAWS = 4
 _TITLE = "|".join(words for _, _, words in TITLES)
 _KINDS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "phone": r"(?<![\w.+])(?:\+(?=(?:[ .()-]{0,2}\d){8,15}(?!\d))\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,6}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4})(?!\d)",
-    "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "card": r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
+    "phone": r"(?=[+(\d])(?<![\w.+])(?:\+(?=(?:[ .()-]{0,2}\d){8,15}(?!\d))\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,6}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4})(?!\d)",
+    "address": r"(?=\d)(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
+    "card": r"(?=\d)(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
     "key": r"(?<!\w)(?:AKIA[0-9A-Z]{16}|(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{16,64})(?!\w)",
     "name": rf"(?<!\p{{L}})(?:{_TITLE})\.?(?: \p{{Lu}}(?:[\p{{L}}'’-]*\p{{L}})){{1,2}}",
 }
