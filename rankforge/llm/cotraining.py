@@ -1,8 +1,9 @@
 """Quality scores by co-training of two views: what a text says, and what its record says about it.
 
-Each view has a classifier. In every round each one labels the texts it is surest about for the
-other, so labels spread to texts that nobody has labelled. In the end both are calibrated on
-labelled texts kept aside, and their log-odds are added. Scores are plain Spark expressions.
+The content view is a logistic regression over words and text statistics. The record view is a
+naive Bayes classifier with a weight for every value of columns such as the source. In every round
+each view labels the documents it is sure about for the other, among all that nobody has labelled.
+Both are calibrated on labelled documents kept aside, and their evidence is added.
 """
 
 from __future__ import annotations
@@ -10,109 +11,145 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankforge.llm.expressions import words
 from rankforge.llm.quality_rules import FEATURES, text_statistics
+from rankforge.plans.reuse import materialize
 
-#: Labelled and unlabelled texts a model is fitted on at most, of each; chosen by the hash of their ids.
-SAMPLE_ROWS = 5_000
-#: Buckets for the values of each categorical column.
-BUCKETS = 32
+#: Width of the hashed word features.
+WORD_FEATURES = 1 << 15
+#: Log-odds from which on a view is sure, with and without the share of good documents.
+SURE = 2.0
+#: Documents that the overall share of good ones counts for in the weight of a record's value.
+PRIOR_ROWS = 10
+#: Labelled documents kept aside that calibrate the views, at most; chosen by the hash of their ids.
+CALIBRATION_ROWS = 20_000
 
 
 @dataclass
 class CoTrained:
-    """Weights (the last one is the offset) and calibration (slope, offset) of both views."""
-
-    content: list[float]
-    record: list[float]
-    calibration: list[tuple[float, float]]
-
-
-def content_features(statistics: Column) -> list[Column]:
-    """Shares and logarithms of counts from the text alone."""
-    shares = [F.sqrt(statistics[name]) for name in FEATURES if name.endswith("share")]
-    return [*shares, F.log1p(statistics["n_words"]) / 10, F.least(statistics["mean_word"], F.lit(50.0)) / 10]
+    """Both views, the log-odds of a good document, and (slope, offset) of each view.
 
+    ``content`` is missing if the labels have not both kinds; ``record`` has (place, value, evidence)
+    for each value of the record's columns, which are counted from 0.
+    """
 
-def record_buckets(names: list[str]) -> list[Column]:
-    """For each categorical column the bucket of its value; null is a value like any other."""
-    return [(F.pmod(F.xxhash64(F.coalesce(F.col(n).cast("string"), F.lit("")), F.lit(n)), F.lit(BUCKETS))).cast("int") for n in names]
+    content: LogisticRegressionModel | None
+    record: DataFrame | None
+    prior: float
+    calibration: tuple[tuple[float, float], tuple[float, float]] = ((1.0, 0.0), (1.0, 0.0))
 
 
-def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Logistic regression by Newton steps; the last column of ``x`` is constant."""
-    weights = np.zeros(x.shape[1])
+def add_content(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with the vector ``content`` of its text instead of ``text``; null counts as empty."""
+    statistics = text_statistics(F.col(text))
+    shares = [F.sqrt(F.col("_statistics")[name]) for name in FEATURES if name.endswith("share")]
+    sizes = [F.log1p(F.col("_statistics")[name]) / 10 for name in ("n_words", "mean_word")]
+    parts = docs.drop("content").withColumns({"_statistics": statistics, "_words": words(F.lower(text))})
+    parts = parts.withColumn("_shape", array_to_vector(F.array(*shares, *sizes)))
+    parts = HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="_words", outputCol="_hashed").transform(parts)
+    joined = VectorAssembler(inputCols=["_shape", "_hashed"], outputCol="content").transform(parts)
+    return joined.drop("_statistics", "_words", "_shape", "_hashed", text)
+
+
+def _platt(odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Slope (not below zero) and offset that turn ``odds`` into log-odds of the labels, by Newton steps."""
+    if not len(odds):
+        return 1.0, 0.0
+    x, weights = np.stack([odds, np.ones_like(odds)], axis=1), np.zeros(2)
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        curve = (x * (p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(weights))
-        weights += np.clip(np.linalg.solve(curve, x.T @ (y - p) - penalty * weights), -3, 3)
-    return weights
-
-
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = 4, share: float = 0.05) -> CoTrained:
-    """Train both views; ``labels`` has 0, 1, or -1 for unlabelled rows."""
-    known = np.flatnonzero(labels >= 0)
-    aside, taught = known[::4], np.setdiff1d(known, known[::4])
-    own = [{int(i): int(labels[i]) for i in taught} for _ in views]
-    weights = [np.zeros(v.shape[1]) for v in views]
-    for _ in range(rounds + 1):
-        for k, view in enumerate(views):
-            rows = np.fromiter(own[k], int, len(own[k]))
-            if len(rows):
-                weights[k] = _fit(view[rows], np.fromiter(own[k].values(), float, len(rows)))
-        free = np.flatnonzero(labels < 0)
-        count = int(share * len(free))
-        for k, view in enumerate(views):
-            odds = view[free] @ weights[k]
-            order = np.argsort(odds, kind="stable")
-            sure = [(i, 0) for i in order[:count] if odds[i] < -2] + [(i, 1) for i in order[len(order) - count :] if odds[i] > 2]
-            for i, label in sure:
-                own[1 - k].setdefault(int(free[i]), label)
-    calibration = []
-    for k, view in enumerate(views):
-        odds = view[aside] @ weights[k]
-        slope, offset = _fit(np.stack([odds, np.ones_like(odds)], axis=1), labels[aside].astype(float), 0.1) if len(aside) else (0.0, 0.0)
-        calibration.append((max(float(slope), 0.0), float(offset)))
-    return CoTrained(weights[0].tolist(), weights[1].tolist(), calibration)
-
-
-def fit(docs: DataFrame, labels: DataFrame, record: list[str], doc_id: str = "doc_id", text: str = "text", quality: str = "quality", sample: int = SAMPLE_ROWS) -> CoTrained:
-    """A model from at most ``sample`` labelled and as many unlabelled documents."""
-    marks = labels.filter(F.col(quality).isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(quality).alias("label"))
-    ids = docs.select(F.col(doc_id).alias("id")).filter("id IS NOT NULL").join(marks, "id", "left").withColumn("label", F.coalesce("label", F.lit(-1)))
-    parts = [ids.filter(test).orderBy(F.xxhash64("id"), "id").limit(sample) for test in ("label >= 0", "label < 0")]
-    chosen = parts[0].union(parts[1]).withColumnRenamed("id", "chosen_id")
-    rows = docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("chosen_id")).select(
-        "chosen_id", "label", F.array(*record_buckets(record)).alias("r"), text_statistics(F.col(text)).alias("s")
-    )
-    found = sorted(rows.select("chosen_id", "label", F.array(*content_features(F.col("s"))), "r").collect())
-    if not found:
-        return CoTrained([], [], [(0.0, 0.0), (0.0, 0.0)])
-    content = np.array([[*r[2], 1.0] for r in found]).reshape(len(found), -1)
-    buckets = np.array([r[3] for r in found], int).reshape(len(found), len(record))
-    flags = np.zeros((len(found), len(record) * BUCKETS + 1))
-    flags[:, -1] = 1
-    for k in range(len(record)):
-        flags[np.arange(len(found)), k * BUCKETS + buckets[:, k]] = 1
-    return co_train((content, flags), np.array([r[1] for r in found]))
-
-
-def score_quality(docs: DataFrame, model: CoTrained, record: list[str], text: str = "text") -> DataFrame:
-    """``docs`` with ``quality_score`` (0 to 1), ``content_odds`` and ``record_odds`` (log-odds of each view).
-
-    Columns of these names are replaced. A null text counts as empty.
+        curve = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2)
+        weights += np.clip(np.linalg.solve(curve, x.T @ (labels - p) - 0.1 * weights), -3, 3)
+    return max(float(weights[0]), 0.0), float(weights[1])
+
+
+def _fit_content(rows: DataFrame, label: Column) -> LogisticRegressionModel:
+    taught = rows.select("content", label.cast("double").alias("label")).where("label IS NOT NULL")
+    learner = LogisticRegression(featuresCol="content", maxIter=20, regParam=0.01, standardization=False)
+    return learner.fit(taught).setPredictionCol("").setProbabilityCol("").setRawPredictionCol("_raw")
+
+
+def _fit_record(rows: DataFrame, label: Column, record: list[str], prior: float) -> DataFrame:
+    """Evidence of every value: log-odds of its documents, less those of all."""
+    share = 1 / (1 + np.exp(-prior))
+    values = [F.struct(F.lit(i).alias("place"), F.col(c).cast("string").alias("value")) for i, c in enumerate(record)]
+    taught = rows.select(label.alias("label"), F.inline(F.array(*values))).where("label IS NOT NULL")
+    counts = taught.groupBy("place", "value").agg(F.sum("label").alias("good"), F.count(F.lit(1)).alias("n"))
+    odds = F.log((F.col("good") + PRIOR_ROWS * share) / (F.col("n") - F.col("good") + PRIOR_ROWS * (1 - share)))
+    return materialize(counts.select("place", "value", (odds - prior).alias("evidence")), "record-evidence")
+
+
+def _add_odds(rows: DataFrame, model: CoTrained, record: list[str]) -> DataFrame:
+    """``rows`` with the calibrated ``content_odds`` and ``record_odds``; unseen values are no evidence."""
+    odds = [F.lit(model.prior), F.lit(model.prior)]
+    if model.content is not None:
+        rows = model.content.transform(rows)
+        odds[0] = vector_to_array("_raw")[1]
+    for i, column in enumerate(record if model.record is not None else []):
+        weights = model.record.where(F.col("place") == i).select(F.col("value").alias("_value"), F.col("evidence").alias(f"_evidence{i}"))
+        rows = rows.join(weights, rows[column].cast("string").eqNullSafe(F.col("_value")), "left").drop("_value")
+        odds[1] = odds[1] + F.coalesce(f"_evidence{i}", F.lit(0.0))
+    scaled = [o * slope + offset for o, (slope, offset) in zip(odds, model.calibration, strict=True)]
+    found = rows.withColumns({"content_odds": scaled[0], "record_odds": scaled[1]})
+    return found.drop("_raw", *(f"_evidence{i}" for i in range(len(record))))
+
+
+def _sure(odds: str, prior: float) -> Column:
+    """1 or 0 where a view is sure, both of the label and that it is not just the more common one."""
+    alone = F.col(odds) - prior
+    return F.when(F.least(odds, alone) >= SURE, 1).when(F.greatest(odds, alone) <= -SURE, 0)
+
+
+def fit(docs: DataFrame, labels: DataFrame, record: list[str], doc_id: str = "doc_id", quality: str = "quality", rounds: int = 3) -> CoTrained:
+    """Both views from ``docs`` with ``content`` (see :func:`add_content`) and ``labels`` (id, 0 or 1).
+
+    Every labelled document takes part, and every other one that a view is sure about. A document
+    with several labels counts once for each; other labels are ignored. The rounds end early when
+    the record view has the same labels to give as before.
     """
-    statistics = text_statistics(F.col(text))
-    with_statistics = docs.withColumn("quality_score", statistics)
-
-    def line(weights: list[float], values: list[Column]) -> Column:
-        return sum((v * w for v, w in zip(values, weights)), F.lit(weights[-1] if weights else 0.0))
-
-    tables = [F.array(*map(F.lit, model.record[k * BUCKETS : (k + 1) * BUCKETS])) for k in range(len(record))] if model.record else []
-    flags = [F.get(table, bucket) for table, bucket in zip(tables, record_buckets(record))]
-    odds = [line(model.content, content_features(F.col("quality_score"))), line([1.0] * len(flags) + model.record[-1:], flags)]
-    odds = [o * slope + offset for o, (slope, offset) in zip(odds, model.calibration)]
-    scored = with_statistics.withColumns({"content_odds": odds[0], "record_odds": odds[1]})
-    return scored.withColumn("quality_score", 1 / (1 + F.exp(-(F.col("content_odds") + F.col("record_odds")))))
+    marks = labels.where(F.col(quality).isin(0, 1)).select(F.col(doc_id).alias("_marked"), F.col(quality).cast("int").alias("_label"))
+    rows = docs.select(doc_id, "content", *record).join(marks, F.col(doc_id) == F.col("_marked"), "left").drop("_marked")
+    aside = F.pmod(F.xxhash64(doc_id), F.lit(4)) == 0
+    rows = materialize(rows.withColumn("_aside", aside & F.col("_label").isNotNull()), "co-training")
+    good, n = rows.where("NOT _aside").agg(F.coalesce(F.sum("_label"), F.lit(0)), F.count("_label")).first()
+    prior = float(np.log((good + 1) / (n - good + 1)))
+    if good in (0, n):
+        return CoTrained(None, None, prior)
+
+    def calibrated(content: LogisticRegressionModel, evidence: DataFrame) -> CoTrained:
+        model = CoTrained(content, evidence, prior)
+        kept = rows.where("_aside").orderBy(F.xxhash64(doc_id), doc_id).limit(CALIBRATION_ROWS)
+        found = np.array(_add_odds(kept, model, record).select("content_odds", "record_odds", "_label").collect(), float).reshape(-1, 3)
+        model.calibration = (_platt(found[:, 0], found[:, 2]), _platt(found[:, 1], found[:, 2]))
+        return model
+
+    taught = rows.where("NOT _aside")
+    own = F.col("_label")
+    model = calibrated(_fit_content(taught, own), _fit_record(taught, own, record, prior))
+    given = (0, 0)
+    for _ in range(rounds):
+        judged = _add_odds(taught, model, record)
+        by_content, by_record = (F.coalesce(own, _sure(odds, prior)) for odds in ("content_odds", "record_odds"))
+        new = tuple(judged.where("_label IS NULL").agg(F.count_if(by_record == 1), F.count_if(by_record == 0)).first())
+        evidence = _fit_record(judged, by_content, record, prior)
+        content = model.content if new == given else _fit_content(judged, by_record)
+        model, done, given = calibrated(content, evidence), new == given, new
+        if done:
+            break
+    return model
+
+
+def score_quality(docs: DataFrame, model: CoTrained, record: list[str]) -> DataFrame:
+    """``docs`` with ``quality_score`` (0 to 1) and the log-odds of each view, without ``content``.
+
+    Columns named ``quality_score``, ``content_odds`` or ``record_odds`` are replaced.
+    """
+    scored = _add_odds(docs, model, record)
+    together = F.col("content_odds") + F.col("record_odds") - model.prior
+    return scored.withColumn("quality_score", 1 / (1 + F.exp(-together))).drop("content")

@@ -21,6 +21,7 @@ from rankforge.llm import (
     surrogates,
     toxicity,
 )
+from rankforge.plans.reuse import materialize
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -128,8 +129,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Co-trained quality score of each document, from its text and from its language and source."""
     docs = read(spark, folder, "documents").select("doc_id", "text", "lang", "source")
     record = ["lang", "source"]
-    model = cotraining.fit(docs, read(spark, folder, "labels"), record)
-    return cotraining.score_quality(docs, model, record).drop("text")
+    seen = materialize(cotraining.add_content(docs), "content-features")
+    return cotraining.score_quality(seen, cotraining.fit(seen, read(spark, folder, "labels"), record), record)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
