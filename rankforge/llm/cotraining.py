@@ -12,12 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankforge.llm.expressions import words
+from rankforge.llm.expressions import let, words
 from rankforge.llm.quality_rules import FEATURES, text_statistics
 from rankforge.plans.reuse import materialize
 
@@ -47,14 +47,16 @@ class CoTrained:
 
 def add_content(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the vector ``content`` of its text instead of ``text``; null counts as empty."""
-    statistics = text_statistics(F.col(text))
-    shares = [F.sqrt(F.col("_statistics")[name]) for name in FEATURES if name.endswith("share")]
-    sizes = [F.log1p(F.col("_statistics")[name]) / 10 for name in ("n_words", "mean_word")]
-    parts = docs.drop("content").withColumns({"_statistics": statistics, "_words": words(F.lower(text))})
-    parts = parts.withColumn("_shape", array_to_vector(F.array(*shares, *sizes)))
+    shares, sizes = [n for n in FEATURES if n.endswith("share")], ("n_words", "mean_word")
+    shape = let(
+        text_statistics(F.col(text)),
+        lambda s: F.array(*(F.sqrt(s[n]) for n in shares), *(F.log1p(s[n]) / 10 for n in sizes)),
+    )
+    parts = docs.drop("content").withColumns({"_shape": array_to_vector(shape), "_words": words(F.lower(text))})
     parts = HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="_words", outputCol="_hashed").transform(parts)
+    parts = VectorSizeHint(inputCol="_shape", size=len(shares) + len(sizes)).transform(parts)  # else it looks for a first row
     joined = VectorAssembler(inputCols=["_shape", "_hashed"], outputCol="content").transform(parts)
-    return joined.drop("_statistics", "_words", "_shape", "_hashed", text)
+    return joined.drop("_words", "_shape", "_hashed", text)
 
 
 def _platt(odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
