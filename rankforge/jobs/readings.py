@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rankforge.functions.dates import utc_date
 from rankforge.functions.keys import normalize_name
 from rankforge.functions.numeric import whole_part, zero_normalized
+from rankforge.operators.asof import latest_known
 from rankforge.operators.dedup import first_arrivals, latest_per_key, upsert_latest
 from rankforge.operators.profiles import keyed_value_frequencies
 from rankforge.plans.iterative import iterative_select
@@ -274,3 +275,18 @@ def upsert_latest_readings(spark: SparkSession, root: str, state: str) -> DataFr
         current = spark.createDataFrame([], updates.schema)
     write_version(upsert_latest(current, updates, keys, order, columns), state)
     return read_latest(spark, state).drop("earliness")
+
+
+def readings_known_at_survey(spark: SparkSession, root: str) -> DataFrame:
+    """(score_id, attribute, reading_id, value, read_at): what was known of an animal when it was surveyed.
+
+    The newest reading of each attribute that had been taken and had arrived by then, so that a
+    model trained on surveys sees nothing from their future.
+    """
+    known = clean_readings(spark, root, ("panda_id", "attribute", "value", "read_at", "ingested_at"))
+    known = known.where("panda_id IS NOT NULL AND read_at IS NOT NULL AND ingested_at IS NOT NULL")
+    known = materialize(known.withColumn("known_at", F.greatest("read_at", "ingested_at")).drop("ingested_at"), "known-readings")
+    surveys = read_table(spark, root, "panda_scores", ["score_id", "panda_id", "surveyed_at"])
+    asks = surveys.join(known.select("panda_id", "attribute").distinct(), "panda_id")
+    found = latest_known(asks, known, ["panda_id", "attribute"], "surveyed_at", "known_at", ["read_at", "reading_id"])
+    return found.select("score_id", "attribute", "reading_id", "value", "read_at")
