@@ -156,6 +156,29 @@ def compare_widths(spark: SparkSession, root: str, candidates=CANDIDATE_FEATURES
     return table.withColumn("chosen", F.col("num_features") == F.lit(best["num_features"] if best else None))
 
 
+def suspect_labels(labelled: DataFrame, num_features: int = CLASSIFIER_FEATURES) -> DataFrame:
+    """(note_id, mood, suggested_mood, margin) of the notes whose ``mood`` a model finds unlikely.
+
+    ``labelled`` has note_id, body and mood. The model of a note has not seen its fold, so a wrong
+    label cannot confirm itself. ``margin`` is how far the suggested mood scores above the label; it is
+    infinite where no other fold has that label. Notes without labelled ones in other folds are left out.
+    """
+    tokens = tokens_of(labelled).select("note_id", "mood", "tokens", (id_digit() % FOLDS).alias("fold"))
+    hashed = materialize(hashed_counts(tokens, out="features", num_features=num_features).drop("tokens"), "labelled-notes")
+    if hashed.isEmpty():
+        return hashed.select("note_id", "mood", F.col("mood").alias("suggested_mood"), F.lit(0.0).alias("margin"))
+    scored = plain_predictions(held_out_predictions(hashed, "fold", FOLDS, label="mood"), "note_id", "mood")
+    scores = F.col("raw_prediction")
+    margin = F.array_max(scores) - F.coalesce(F.get(scores, F.col("mood")), F.lit(float("-inf")))
+    wrong = scored.where(F.col("prediction") != F.col("mood"))
+    return wrong.select("note_id", "mood", F.col("prediction").alias("suggested_mood"), margin.alias("margin"))
+
+
+def suspect_note_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Mood labels that are probably wrong, to be checked before the classifier is trained on them."""
+    return suspect_labels(training_notes(spark, root))
+
+
 def note_classifier_model_selection(spark: SparkSession, root: str) -> DataFrame:
     """Choose the number of hash buckets, refit with it, save the model and predict every note with it.
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +22,10 @@ from rankforge.operators.naive_bayes import (
 
 
 def held_out_predictions(rows: DataFrame, fold: str, folds: int, label: str = "label", features: str = "features") -> DataFrame:
-    """``rows`` with ``prediction`` by a model fitted on all rows of the other folds.
+    """``rows`` with ``rawPrediction`` and ``prediction`` by a model fitted on all rows of the other folds.
 
     ``fold`` is a column of whole numbers from 0 to ``folds`` - 1. Only the counts of the models reach
-    the driver; fitting fails where a fold holds every row that trains.
+    the driver. Where a fold holds every row that trains, its rows have no prediction.
     """
     width = widest_features(rows, label, features)
     train = training_rows(rows, label, features, width)
@@ -36,7 +37,11 @@ def held_out_predictions(rows: DataFrame, fold: str, folds: int, label: str = "l
     for i in range(folds):
         own = counts[counts[fold] == i].set_index(["label", "feature"]).n
         others = total.sub(own, fill_value=0)
-        model = BernoulliNaiveBayesModel.from_counts(others[others > 0].rename("n").reset_index(), width)
+        others, kept = others[others > 0], rows.where(F.col(fold) == i)
+        if others.empty:
+            scored.append(kept.withColumns({"rawPrediction": F.lit(None).cast(VectorUDT()), "prediction": F.lit(None).cast("double")}))
+            continue
+        model = BernoulliNaiveBayesModel.from_counts(others.rename("n").reset_index(), width)
         model._set(featuresCol=features, labelCol=label)
-        scored.append(model.transform(rows.where(F.col(fold) == i)))
+        scored.append(model.transform(kept))
     return reduce(DataFrame.unionByName, scored)

@@ -218,3 +218,26 @@ def test_widths_compared_by_models_that_have_not_seen_the_fold(spark, data_root,
     assert [w for w, r in got.items() if r.chosen] == [max(got, key=lambda w: (got[w].n_correct, -w))]
     notes.refit_and_predict(spark, folder, 64, f"{tmp_path}/model", f"{tmp_path}/moods")
     assert read_latest(spark, f"{tmp_path}/moods").count() == pq.read_table(f"{folder}/keeper_notes.parquet").num_rows
+
+
+def test_suspect_labels_by_models_that_have_not_seen_the_fold(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    rows, wanted = _labelled(folder, 1024), {}
+    for fold in range(4):
+        model = textref.fit_bernoulli([(m, a) for i, m, a in rows if _digit(i) % 4 != fold], 1024)
+        for note, mood, active in rows:
+            scores = textref.score(model, active)
+            if _digit(note) % 4 == fold and scores.index(max(scores)) != mood:
+                wanted[note] = (mood, scores.index(max(scores)), pytest.approx(max(scores) - scores[mood]))
+    found = {r.note_id: (r.mood, r.suggested_mood, r.margin) for r in notes.suspect_note_labels(spark, folder).collect()}
+    assert found == wanted and wanted
+
+
+def test_suspect_labels_that_other_folds_lack(spark):
+    # Made-up notes; only one has mood 2, so no model that judges it knows that mood.
+    rows = [(i, "runs and plays" if i % 2 else "sleeps all day", i % 2) for i in range(40)]
+    schema = "note_id long, body string, mood int"
+    found = notes.suspect_labels(spark.createDataFrame([*rows, (41, "runs and plays", 2)], schema)).collect()
+    assert [tuple(r) for r in found] == [(41, 2, 1, math.inf)]
+    assert notes.suspect_labels(spark.createDataFrame(rows[:1], schema)).count() == 0
+    assert notes.suspect_labels(spark.createDataFrame([], schema)).count() == 0
