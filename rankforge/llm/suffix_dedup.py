@@ -62,7 +62,7 @@ def _by_bucket(buckets: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarra
 
 
 def _batch(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+    return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], k) for i, k in enumerate(kinds)], names=names)
 
 
 def _encoded(text: str | None) -> bytes:
