@@ -121,16 +121,17 @@ def read_table(
     return df
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, batch_bytes: int = 1 << 30) -> DataFrame:
     """Read table ``name`` as a stream of the files arriving in or below the folder ``root``.
 
     The table may be a file ``<name>.parquet``, a folder of that name with part files, or several
     of either with something after the name (``readings.parquet.0001``, ...). Files are picked up
-    in arrival order, ``max_files_per_trigger`` per micro-batch; the schema is the declared one, so
-    the stream never infers it. A table of which there is nothing yet is an error.
+    in arrival order, as many per micro-batch as make up ``batch_bytes``, so that many small files
+    don't cost a batch each; the schema is the declared one, so the stream never infers it. A table of
+    which there is nothing yet is an error.
     """
     if name not in SCHEMAS:
         raise ValueError(f"unknown table {name!r}")
     files = f"{table_path(root, name)}*"
     spark.read.schema(SCHEMAS[name]).parquet(files)  # fails if nothing is there
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(files)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(files)

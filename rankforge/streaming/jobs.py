@@ -14,7 +14,8 @@ The ``*_result`` functions read what a query has written as a batch DataFrame, a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,11 +38,34 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+#: State lives in RocksDB on the executors' disks: it outgrows their memory, each batch saves only what it
+#: changed, and timers need it. The memory of all state partitions of an executor is bounded together.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Set the state store, which a query takes from the session when it starts."""
+    before = {name: spark.conf.get(name, None) for name in _STATE_STORE}
+    try:
+        for name, value in _STATE_STORE.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def start(stream: DataFrame, handler: Callable, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
     """Start a query that hands every micro-batch to ``handler``."""
     writer = stream.writeStream.foreachBatch(handler).outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with _state_on_disk(stream.sparkSession):
+        return writer.start()
 
 
 # --- first arrivals -------------------------------------------------------------------------

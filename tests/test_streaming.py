@@ -10,6 +10,7 @@ from rankforge.jobs import notes, readings
 from rankforge.jobs.reference import reference_sql
 from rankforge.streaming import jobs as S
 from rankforge.streaming import queries as Q
+from rankforge.streaming.epochs import committed_epochs
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -80,6 +81,16 @@ def test_dedup_resumes_without_duplicates_or_losses(spark, folder):
         shutil.rmtree(work)
 
 
+def test_small_files_share_a_batch(spark, folder, tmp_path):
+    table = pq.read_table(f"{folder}/attribute_readings.parquet").slice(0, 1000)
+    (tmp_path / "source").mkdir()
+    for i in range(5):
+        pq.write_table(table.slice(200 * i, 200), tmp_path / f"source/attribute_readings.parquet.{i}")
+    S.run_to_end(S.start_dedup_readings(spark, f"{tmp_path}/source", f"{tmp_path}/out", f"{tmp_path}/ckpt"))
+    assert committed_epochs(spark, f"{tmp_path}/out") == [0]
+    assert S.dedup_readings_result(spark, f"{tmp_path}/out").count() == len(set(table["reading_id"].to_pylist()))
+
+
 def test_counts_and_tallies_resume(spark, folder):
     work = tempfile.mkdtemp(prefix="rankforge-run-")
     srcs = []
