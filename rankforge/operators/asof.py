@@ -11,7 +11,7 @@ from rankforge.plans.reuse import materialize
 
 
 def latest_known(
-    asks: DataFrame, facts: DataFrame, keys: Sequence[str], asked_at: str, known_at: str, order: Sequence[str], period: str = "day"
+    asks: DataFrame, facts: DataFrame, keys: Sequence[str], asked_at: str, known_at: str, order: Sequence[str], period: str = "year"
 ) -> DataFrame:
     """``asks`` with the columns of the fact that is largest in ``order`` among those known by then.
 
@@ -21,7 +21,8 @@ def latest_known(
 
     Facts and questions are put in one sequence by time, and the largest fact so far is carried
     along. To spread keys with very many rows over tasks, every ``period`` is a sequence of its own
-    that begins with the largest fact of all earlier ones.
+    that begins with the largest fact of all earlier ones. Short periods add such a beginning for
+    nearly every row, and all of them are shuffled.
     """
     keys = list(keys)
     given = [c for c in asks.columns if c not in keys]

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from rankforge.operators import asof
 from rankforge.operators.asof import latest_known
 
 START = dt.datetime(2024, 3, 1)
@@ -50,3 +51,12 @@ def test_equals_a_search_of_all_facts(spark, period):
         known = [(seen, fact, value) for who, at, seen, fact, value in facts if who == animal and at <= asked]
         wanted += [(ask, *max(known)[1:])] if known else []
     assert answers(spark, asks, facts, period) == sorted(wanted)
+
+
+def test_beginnings_are_few(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(asof, "materialize", lambda df, name: kept.append(df) or df)
+    days = [START + dt.timedelta(days=n) for n in range(200)]
+    facts, asks = [(1, day, day, i, 1.0) for i, day in enumerate(days)], [(i, 1, day) for i, day in enumerate(days)]
+    latest_known(spark.createDataFrame(asks, ASKS), spark.createDataFrame(facts, FACTS), ["animal"], "asked", "known", ["seen", "fact"])
+    assert kept[0].select("animal", "period").distinct().count() < 10
