@@ -3,8 +3,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from rankforge.llm.suffix_dedup import cut_repeated_strings
+from rankforge.llm.suffix_dedup import _send_runs, cut_repeated_strings
 from rankforge.llm.suffixes import equal_suffixes
 
 
@@ -56,3 +57,12 @@ def test_suffixes_are_in_order():
     strings = [data[s : s + 32].tobytes() for s in starts[order]]
     assert strings == sorted(strings)
     assert new.tolist() == [True] + [a != b for a, b in zip(strings, strings[1:])]
+
+
+def test_ids_sent_with_runs_compress_well():
+    rng = random.Random(1)
+    texts = ["".join(rng.choices("abcdefgh ", k=2000)) for _ in range(500)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(7_000_000, 7_000_500), pa.int64()), pa.array(texts)], names=["id", "text"])
+    sent = [row for part in _send_runs(50, 200)(iter([batch])) for row in part.to_pylist()]
+    runs = sum(len(row["runs"]) // 8 for row in sent)
+    assert sum(len(pa.compress(row["ids"], "lz4", asbytes=True)) for row in sent) < 3 * runs
