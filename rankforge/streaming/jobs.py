@@ -39,11 +39,15 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 #: State lives in RocksDB on the executors' disks: it outgrows their memory, each batch saves only what it
-#: changed, and timers need it. The memory of all state partitions of an executor is bounded together.
+#: changed, and timers need it. Every state partition has small write buffers of its own. With one pool for
+#: an executor, idle partitions fill it, and the busy ones write a file for every few rows. Rows are not
+#: counted, as that looks up every key once more.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "false",
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "8",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -56,6 +56,19 @@ def test_stream_windowed_medians_runs(spark, folder):
     assert out and all(r["n"] >= 1 and r["median"] is not None for r in out)
 
 
+def test_stream_state_partitions_keep_their_own_write_buffers(spark, folder, tmp_path):
+    pool = "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB"
+    spark.conf.set(pool, "1")  # a shared pool this small would be full at once
+    try:
+        query = S.start_dedup_readings(spark, folder, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+        S.run_to_end(query)
+    finally:
+        spark.conf.unset(pool)
+    states = [state for progress in query.recentProgress for state in progress["stateOperators"]]
+    assert sum(state["numRowsUpdated"] for state in states) > 0
+    assert sum(state["customMetrics"]["rocksdbTotalBytesWrittenByFlush"] for state in states) == 0
+
+
 def _split_source(folder, name, parts):
     """A scratch source folder receiving the table in ``parts`` slices, in file order."""
     table = pq.read_table(f"{folder}/{name}.parquet")
