@@ -108,17 +108,33 @@ def _sure(odds: str, prior: float) -> Column:
     return F.when(F.least(odds, alone) >= SURE, 1).when(F.greatest(odds, alone) <= -SURE, 0)
 
 
+def add_labels(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", quality: str = "quality") -> DataFrame:
+    """``docs`` with ``n_good`` and ``n_bad``, how many of its ``labels`` (id, 0 or 1) say so; others are ignored.
+
+    Labels grow with the documents, so they are never sent whole to every executor.
+    """
+    marks = labels.where(F.col(quality).isin(0, 1)).select(F.col(doc_id).alias("_marked"), (F.col(quality) == 1).alias("_good"))
+    counts = marks.groupBy("_marked").agg(F.count_if("_good").alias("n_good"), F.count_if(~F.col("_good")).alias("n_bad"))
+    joined = docs.drop("n_good", "n_bad").join(counts.hint("merge"), F.col(doc_id) == F.col("_marked"), "left").drop("_marked")
+    return joined.fillna(0, ["n_good", "n_bad"])
+
+
 def fit(docs: DataFrame, labels: DataFrame, record: list[str], doc_id: str = "doc_id", quality: str = "quality", rounds: int = 3) -> CoTrained:
-    """Both views from ``docs`` with ``content`` (see :func:`add_content`) and ``labels`` (id, 0 or 1).
+    """Both views from ``docs`` with ``content`` (see :func:`add_content`) and ``labels`` (id, 0 or 1)."""
+    labelled = add_labels(docs.select(doc_id, "content", *record), labels, doc_id, quality)
+    return fit_labelled(materialize(labelled, "co-training"), record, doc_id, rounds)
+
+
+def fit_labelled(docs: DataFrame, record: list[str], doc_id: str = "doc_id", rounds: int = 3) -> CoTrained:
+    """Both views from ``docs`` with ``content`` and the counts of :func:`add_labels`, which are read many times.
 
     Every labelled document takes part, and every other one that a view is sure about. A document
-    with several labels counts once for each; other labels are ignored. The rounds end early when
-    the record view has the same labels to give as before.
+    with several labels counts once for each. The rounds end early when the record view has the
+    same labels to give as before.
     """
-    marks = labels.where(F.col(quality).isin(0, 1)).select(F.col(doc_id).alias("_marked"), F.col(quality).cast("int").alias("_label"))
-    rows = docs.select(doc_id, "content", *record).join(marks, F.col(doc_id) == F.col("_marked"), "left").drop("_marked")
-    aside = F.pmod(F.xxhash64(doc_id), F.lit(4)) == 0
-    rows = materialize(rows.withColumn("_aside", aside & F.col("_label").isNotNull()), "co-training")
+    own_labels = F.concat(*(F.array_repeat(F.lit(i), F.col(n).cast("int")) for i, n in enumerate(("n_bad", "n_good"))))
+    rows = docs.select(doc_id, "content", *record, F.explode_outer(own_labels).alias("_label"))
+    rows = rows.withColumn("_aside", (F.pmod(F.xxhash64(doc_id), F.lit(4)) == 0) & F.col("_label").isNotNull())
     good, n = rows.where("NOT _aside").agg(F.coalesce(F.sum("_label"), F.lit(0)), F.count("_label")).first()
     prior = float(np.log((good + 1) / (n - good + 1)))
     if good in (0, n):

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ SAMPLE_ROWS = 10_000
 #: Words in the windows that must not repeat.
 REPEAT_WINDOW = 8
 
+#: Runs of characters that no statistic counts. Java looks up a class of single characters in a table; with ranges
+#: among them, it tries part after part for every character, which takes many times longer.
+_UNCOUNTED = rf"[^ \t\n\x0B\f\r#*$%&|<>!{ascii_uppercase}]++"
+
 FEATURES = ("n_words", "mean_word", "symbol_share", "capital_share", "mark_share", "repeat_share", "dup_line_share")
 
 
@@ -54,7 +59,7 @@ def text_statistics(text: Column) -> Column:
     """Struct of counts and of the shares the rules look at; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
     # white space, symbols, A-Z and exclamation marks in order; counting goes on in this short rest
-    rest = F.regexp_replace(text, r"[^ \t-\r#*$%&|<>!A-Z]++", "")
+    rest = F.regexp_replace(text, _UNCOUNTED, "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(trimmed(line)) > 0)
 
     def measure(r: Column) -> Column:

@@ -129,8 +129,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Co-trained quality score of each document, from its text and from its language and source."""
     docs = read(spark, folder, "documents").select("doc_id", "text", "lang", "source")
     record = ["lang", "source"]
-    seen = materialize(cotraining.add_content(docs), "content-features")
-    return cotraining.score_quality(seen, cotraining.fit(seen, read(spark, folder, "labels"), record), record)
+    labelled = cotraining.add_labels(cotraining.add_content(docs), read(spark, folder, "labels"))
+    seen = materialize(labelled, "content-features")
+    return cotraining.score_quality(seen.drop("n_good", "n_bad"), cotraining.fit_labelled(seen, record), record)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
